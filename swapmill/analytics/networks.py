@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapmill.operators.graph import both_ways, connected_components, shortest_paths
+from swapmill.operators.graph import both_ways, connected_components, nearest_sources, shortest_paths
 from swapmill.operators.labels import named_addresses
 from swapmill.operators.page_rank import page_rank
 from swapmill.operators.prices import daily_exchanges
@@ -50,10 +50,10 @@ def address_clusters(swaps: DataFrame, labels: DataFrame) -> DataFrame:
 
 def spread_labels(swaps: DataFrame, labels: DataFrame) -> DataFrame:
     """For each unnamed address, the name of the nearest named address that it is linked to."""
-    links = checkpoint(both_ways(private_links(swaps, labels)).withColumn("cost", F.lit(1)))
+    links = checkpoint(both_ways(private_links(swaps, labels)))
     names = named_addresses(labels).withColumnRenamed("address", "source")
     sources = names.join(links.selectExpr("src AS source"), "source", "left_semi")
-    nearest = shortest_paths(links, sources, nearest_only=True).where("hops > 0")
+    nearest = nearest_sources(links, sources).where("hops > 0")
     return nearest.join(names, "source").selectExpr(
         "node AS address", "source AS source_address", "hops AS distance", "label AS suggested_label"
     )

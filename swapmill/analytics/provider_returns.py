@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swapmill.analytics.fee_attribution import IS_CHANGE, earned_fees, pool_history
 from swapmill.functions.amounts import size
 from swapmill.operators.ordered import Ordering
-from swapmill.operators.ranges import cells_covering, cells_holding
 from swapmill.operators.swaps import SWAP_ORDER, two_sided, with_decimals
 from swapmill.scratch import checkpoint, lookup_table
 from swapmill.sources.feed import POSITION_KEY, known_pools, liquidity_changes, valid_swaps
@@ -30,8 +30,6 @@ DEFAULT_FEE_BPS = 30
 # Prices at ticks beyond these do not occur on chain and would overflow a double.
 MAX_TICK = 887_272
 
-_CELL = ["pool_address", "level", "cell"]
-
 
 def provider_returns(
     events: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame
@@ -43,14 +41,13 @@ def provider_returns(
     if neither token has a price.
     """
     terms = lookup_table(_pool_terms(known_pools(pools, events), tokens, prices))
-    swaps = checkpoint(_swap_fees(valid_swaps(events), terms))
-    changes = checkpoint(_with_pool_tick(checkpoint(funded_changes(liquidity_changes(events))), swaps))
-    last_ticks = swaps.groupBy("pool_address").agg(
-        F.max_by("tick", F.struct(*SWAP_ORDER)).alias("last_tick")
-    )
+    changes = funded_changes(liquidity_changes(events))
+    history = pool_history(changes, _swap_fees(valid_swaps(events), terms))
+    last_tick = F.max_by("pool_tick", F.struct(*SWAP_ORDER)).alias("last_tick")
+    last_ticks = lookup_table(history.groupBy("pool_address").agg(last_tick))
     positions = (
-        _token_flows(changes.join(lookup_table(last_ticks), "pool_address", "left"))
-        .join(earned_fees(changes, swaps), list(POSITION_KEY))
+        _token_flows(history.where(IS_CHANGE).join(last_ticks, "pool_address"))
+        .join(earned_fees(history), list(POSITION_KEY))
         .join(terms, "pool_address")
     )
     valued = positions.withColumn("usd", F.expr("coalesce(unit0_usd, unit1_usd * rate)")).selectExpr(
@@ -81,37 +78,6 @@ def funded_changes(changes: DataFrame) -> DataFrame:
     return cut.where("delta <> 0").select(*POSITION_KEY, *SWAP_ORDER, "delta")
 
 
-def earned_fees(changes: DataFrame, swaps: DataFrame) -> DataFrame:
-    """Each position's share of the swaps' ``fee0`` and ``fee1``, as ``fees0`` and ``fees1``.
-
-    Swaps are never paired with positions. Both are filed under tick cells. Summing forwards in
-    time gives the liquidity around each swap, and hence its fee per unit of liquidity. Summing
-    those backwards gives what a unit added or removed by each change went on to earn.
-    """
-    timeline = Ordering.by_time(_CELL, SWAP_ORDER)
-    ranges = checkpoint(cells_covering(changes, "tick_lower", "tick_upper"))
-    funded_cells = lookup_table(ranges.select(_CELL).distinct())
-
-    def among_changes(points: DataFrame) -> DataFrame:
-        filed = cells_holding(points, "tick").join(funded_cells, _CELL, "left_semi")
-        return filed.unionByName(ranges, allowMissingColumns=True)
-
-    per_unit = checkpoint(
-        timeline.running_sum(among_changes(swaps), in_cell="coalesce(delta, 0)")
-        .where("delta IS NULL AND in_cell > 0")
-        .groupBy("pool_address", *SWAP_ORDER, "tick")
-        .agg(*[F.expr(f"max(fee{side}) / sum(double(in_cell)) AS yield{side}") for side in (0, 1)])
-    )
-    accrued = timeline.reversed().running_sum(
-        among_changes(per_unit), later0="coalesce(yield0, 0)", later1="coalesce(yield1, 0)"
-    )
-    return (
-        accrued.where("delta IS NOT NULL")
-        .groupBy(*POSITION_KEY)
-        .agg(*[F.expr(f"greatest(sum(delta * later{side}), 0) AS fees{side}") for side in (0, 1)])
-    )
-
-
 def _pool_terms(pools: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
     """Each pool's kind and fee rate, and the last USD price of a base unit of each token."""
     last_prices = (
@@ -145,14 +111,6 @@ def _swap_fees(swaps: DataFrame, terms: DataFrame) -> DataFrame:
     return charged.select("pool_address", *SWAP_ORDER, "tick", *fees)
 
 
-def _with_pool_tick(changes: DataFrame, swaps: DataFrame) -> DataFrame:
-    """Add ``pool_tick``, where the last swap before each change left the price; null if none."""
-    ticks = swaps.select("pool_address", *SWAP_ORDER, "tick")
-    both = changes.unionByName(ticks, allowMissingColumns=True)
-    seen = Ordering.by_time(["pool_address"], SWAP_ORDER).last_seen(both, pool_tick="tick")
-    return seen.where("delta IS NOT NULL").drop("tick")
-
-
 def _token_flows(changes: DataFrame) -> DataFrame:
     """Per position, the tokens deposited, and those gained by the price having moved since.
 

@@ -84,13 +84,14 @@ def heavy_senders(swaps: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(hex(sender), {TRACKED_SENDERS}) AS sketch"),
         F.expr("count(*) AS swaps"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row, rather than an error, when there are no sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_SENDERS}) AS sketch"),
         F.expr("sum(swaps) AS total_swaps"),
     )
     # The cut-off leaves room for the sketch's error, so that no heavy sender is missed.
     cut_off = 0.75 * min_share
-    frequent = merged.where("total_swaps > 0").selectExpr(
+    frequent = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {TRACKED_SENDERS}))", "total_swaps"
     )
     return frequent.where(f"count >= {cut_off} * total_swaps").selectExpr(

@@ -33,9 +33,7 @@ def flow_source_breakdown(facts: DataFrame) -> DataFrame:
     mix = facts.groupBy("flow_source").agg(
         F.expr("count(*) AS swaps"), F.expr("count_if(is_contract) AS contract_swaps")
     )
-    # The window ranks one row per flow source, and those are a hand-kept vocabulary.
-    by_size = Window.orderBy(F.desc("swaps"), "flow_source")
-    return mix.withColumn("place", F.row_number().over(by_size))
+    return number_rows(mix, [], ["-swaps", "flow_source"]).withColumn("place", F.expr("int(place)"))
 
 
 def trader_positions(swaps: DataFrame) -> DataFrame:

@@ -90,16 +90,15 @@ def trade_routes(swaps: DataFrame) -> DataFrame:
     in_order = by_transaction(legs)
     linked = in_order.previous(legs, taken_before="taken")
     numbered = in_order.running_sum(linked, route_no="int(paid IS DISTINCT FROM taken_before)")
-    leg = "struct(log_index, paid, taken, amount_in, amount_out)"
+    leg = "struct(log_index, paid, hex(taken) AS taken, amount_in, amount_out)"
     routes = numbered.groupBy("tx_hash", "route_no").agg(
         F.expr(f"sort_array(collect_list({leg})) AS legs")
     )
-    tokens = "array_prepend(legs.taken, legs[0].paid)"
     return routes.selectExpr(
         "tx_hash",
         "int(route_no) AS route_no",
         "size(legs) AS hops",
-        f"lower(array_join(transform({tokens}, token -> hex(token)), '>')) AS token_path",
+        "lower(concat_ws('>', hex(legs[0].paid), legs.taken)) AS token_path",
         "legs[0].amount_in AS amount_in",
         "element_at(legs, -1).amount_out AS amount_out",
     )

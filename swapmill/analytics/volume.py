@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmill.functions.amounts import magnitude
-from swapmill.operators.swaps import pool_kind, with_usd_volume
+from swapmill.operators.swaps import by_transaction, pool_kind, with_block_date, with_usd_volume
 from swapmill.schemas import AGGREGATOR
 from swapmill.scratch import checkpoint
 
+# The dimensions of the rollup, by the letters that stand for them in its ``grain``.
+_DIMENSIONS = {"d": "block_date", "p": "pool_address", "f": "flow_source"}
+
 
 def volume_totals() -> list[Column]:
     """Aggregates for the number of swaps and the exact volume of each side."""
@@ -98,26 +99,28 @@ def rolling_volume(swaps: DataFrame, tokens: DataFrame, prices: DataFrame, days:
     )
 
 
-# The dimensions of the rollup, by the letters that stand for them in ``grain``.
-_DIMENSIONS = {"d": "block_date", "p": "pool_address", "f": "flow_source"}
-
-
 def volume_rollup(facts: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
-    """Totals for every subset of day, pool and flow source. A dimension left out reads 'all'."""
-    dimensions = list(_DIMENSIONS.values())
-    sums = (
-        with_usd_volume(facts, tokens, prices)
-        .groupBy(dimensions)
-        .agg(F.expr("count(*) AS swaps"), F.expr("sum(volume_usd) AS volume_usd"))
-        .select(F.array(F.struct(dimensions)).alias("cells"), "swaps", "volume_usd")
-    )
-    for member, measure in (("tx_hash", "transactions"), ("trader", "traders")):
-        sums = sums.unionByName(_cells_per_member(facts, member, measure), allowMissingColumns=True)
+    """Totals for every subset of day, pool and flow source. A dimension left out reads 'all'.
+
+    One cube with two distinct counts would shuffle up to 24 copies of every fact, so each measure
+    is reduced as far as it goes before it is rolled up.
+    """
+    cell = list(_DIMENSIONS.values())
+    facts = with_block_date(facts)
+    sums = [F.expr("sum(swaps) AS swaps"), F.expr("sum(volume_usd) AS volume_usd")]
+    valued = with_usd_volume(facts, tokens, prices).withColumn("swaps", F.lit(1))
+    transactions = _distinct_per_cube_cell(by_transaction(facts).colocate(facts), "tx_hash", cell)
+    traders = _distinct_per_cube_cell(facts, "trader", cell)
     measures = ["swaps", "transactions", "traders", "volume_usd"]
     totals = (
-        sums.select(F.inline(_rolled_up("cells")), *measures)
-        .groupBy(dimensions)
-        .agg(*[F.sum(measure).alias(measure) for measure in measures])
+        valued.groupBy(cell)
+        .agg(*sums)
+        .cube(cell)
+        .agg(*sums)
+        .unionByName(transactions.toDF(*cell, "transactions"), allowMissingColumns=True)
+        .unionByName(traders.toDF(*cell, "traders"), allowMissingColumns=True)
+        .groupBy(cell)
+        .agg(*[F.max(measure).alias(measure) for measure in measures])
     )
     letters = [f"IF({name} IS NULL, '-', '{letter}')" for letter, name in _DIMENSIONS.items()]
     return totals.selectExpr(
@@ -129,18 +132,13 @@ def volume_rollup(facts: DataFrame, tokens: DataFrame, prices: DataFrame) -> Dat
     )
 
 
-def _cells_per_member(facts: DataFrame, member: str, measure: str) -> DataFrame:
-    """One row per distinct ``member`` that counts 1 and lists the finest cells it appears in.
+def _distinct_per_cube_cell(facts: DataFrame, member: str, cell: list[str]) -> DataFrame:
+    """The distinct values of ``member`` for every subset of the columns in ``cell``.
 
-    A list is no longer than the report itself. A cube with two distinct counts would instead
-    shuffle up to 24 copies of every fact.
+    A member that appears in one finest cell only, as most transactions do, cannot be counted
+    twice. Such members are simply added up, and only the others are carried into the cube.
     """
-    cells = F.collect_set(F.struct(*_DIMENSIONS.values())).alias("cells")
-    return with_block_date(facts).groupBy(member).agg(cells).selectExpr("cells", f"1 AS {measure}")
-
-
-def _rolled_up(cells: str) -> Column:
-    """The distinct cells of all eight grains that contain one of the given finest cells."""
-    choices = [(f"c.{name} AS {name}", f"NULL AS {name}") for name in _DIMENSIONS.values()]
-    grains = ", ".join(f"struct({', '.join(fields)})" for fields in product(*choices))
-    return F.expr(f"array_distinct(flatten(transform({cells}, c -> array({grains}))))")
+    visits = facts.select(member, *cell).distinct()
+    widespread = F.when(F.count("*").over(Window.partitionBy(member)) > 1, F.col(member))
+    pooled = visits.withColumn("id", widespread).groupBy(*cell, "id").count()
+    return pooled.cube(cell).agg(F.expr("count(DISTINCT id) + sum(IF(id IS NULL, count, 0))"))

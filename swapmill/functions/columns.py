@@ -20,6 +20,16 @@ def sort_columns(names: Iterable[str]) -> list[ColumnLike]:
     return [F.desc(name[1:]) if name.startswith("-") else name for name in names]
 
 
+def with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns that are costly to compute, such as parsed text.
+
+    Spark would copy their expressions into every later filter that mentions them. It does not
+    push filters through a generator, so they are made the single row of one.
+    """
+    row = F.struct([value.alias(name) for name, value in values.items()])
+    return rows.select("*", F.inline(F.array(row)))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of rows as part of the plan, so that reading them starts no Python worker."""
     structs = F.array(*[F.struct(*[F.lit(value) for value in row]) for row in rows])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmill.functions.columns import ColumnLike
+from swapmill.functions.columns import ColumnLike, with_computed_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,6 +26,5 @@ def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> Data
     """
     enveloped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = parse_json(enveloped, f"value struct<{fields}>, complete boolean")
-    # Filters cannot be pushed through a generator, so none of them parses the text again.
-    parsed_once = rows.withColumn(name, F.explode(F.array(parsed)))
-    return parsed_once.withColumn(name, F.expr(f"IF({name}.complete, {name}.value, NULL)"))
+    unwrapped = F.expr(f"IF({name}.complete, {name}.value, NULL)")
+    return with_computed_once(rows, **{name: parsed}).withColumn(name, unwrapped)

@@ -21,7 +21,8 @@ def to_hex(value: ColumnLike) -> Column:
 
 def from_hex(text: ColumnLike) -> Column:
     """The bytes that hex text of any length stands for, or null unless it has whole bytes."""
-    digits = bare_hex(text)
+    prefixed = F.substring(text, 1, 2).isin("0x", r"\x")
+    digits = F.when(prefixed, F.substr(text, F.lit(3))).otherwise(column(text))
     return F.when(F.octet_length(text) % 2 == 0, F.unhex(digits))
 
 

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from swapmill.models.training import IS_TEST, IS_TRAIN, Estimates, reported, subset
 from swapmill.operators.enrich import with_labels
 from swapmill.schemas import AGGREGATOR
-from swapmill.scratch import checkpoint_and_count
+from swapmill.scratch import checkpoint, checkpoint_and_count
 
 # What every transaction costs before it does anything. No estimate goes below it.
 BASE_GAS = 21_000.0
 
-# Transactions that the first fit misses by more than this factor are left out of the second.
-OUTLIER_FACTOR = 1.5
-
 # Gas adds up over the things that a transaction does, so the features count those.
 _FEATURES = {
     "legs": "count(*)",
@@ -44,7 +41,7 @@ def predict_gas(swaps: DataFrame, gas: DataFrame, pools: DataFrame, labels: Data
         IS_TRAIN,
     )
     train = transactions.where(IS_TRAIN)
-    estimate = _fit_robustly(train) if train_rows else F.lit(BASE_GAS)
+    estimate = _fit(train) if train_rows else F.lit(BASE_GAS)
     predicted = transactions.select("tx_hash", "subset", "gas_used", estimate.alias("predicted_gas"))
     median = train.agg(F.percentile_approx("gas_used", 0.5)).scalar()
     errors = predicted.where(IS_TEST).withColumn("median", median).selectExpr(
@@ -55,21 +52,16 @@ def predict_gas(swaps: DataFrame, gas: DataFrame, pools: DataFrame, labels: Data
     return reported("gas model", predicted, errors.first().asDict())
 
 
-def _fit_robustly(train: DataFrame) -> Column:
-    """Fit twice, because transactions that do much besides swapping pull the first fit upwards."""
-    rough = _fit(train, weight=F.expr("pow(legs, -2)"))
-    typical = (F.col("gas_used") / rough).between(1 / OUTLIER_FACTOR, OUTLIER_FACTOR)
-    # Outliers keep a token weight, so that the fit has something to go on even if all are.
-    return _fit(train, weight=F.when(typical, 1.0).otherwise(1e-9) * F.pow(BASE_GAS / rough, 2))
-
+def _fit(train: DataFrame) -> Column:
+    """Weighted least squares over the kinds of transaction, returned as a column expression.
 
-def _fit(train: DataFrame, weight: Column) -> Column:
-    """Weighted least squares in one scan, returned as a plain column expression."""
-    examples = train.select(
-        array_to_vector(F.array(*_FEATURES)).alias("features"),
-        F.expr("double(gas_used) AS label"),
-        weight.alias("weight"),
+    Transactions with equal features are first reduced to their geometric mean gas. That leaves
+    few rows to fit, and those that did much besides swapping barely move it.
+    """
+    kinds = train.groupBy(*_FEATURES).agg(
+        F.expr("exp(avg(ln(gas_used))) AS label"), F.expr("count(*) / pow(legs, 2) AS weight")
     )
+    examples = checkpoint(kinds).withColumn("features", array_to_vector(F.array(*_FEATURES)))
     model = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(examples)
     terms = [F.col(name) * float(factor) for name, factor in zip(_FEATURES, model.coefficients)]
     return F.greatest(F.rint(sum(terms, F.lit(model.intercept))), F.lit(BASE_GAS))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapmill.scratch import broadcast_if_small, checkpoint_and_count, lookup_table
+from swapmill.scratch import broadcast_if_small, checkpoint_and_count, lookup_table, write_and_count
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merged = lookup_table(drawn.groupBy("node").agg(F.expr("min(draw).node AS component")))
         merges.append(merged)
-        edges, remaining = checkpoint_and_count(_contract(edges, merged))
+        edges, remaining = write_and_count(_contract(edges, merged))
         if not remaining:
             break
     components = merges[0]
@@ -49,25 +50,42 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return between.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame, nearest_only: bool = False) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each reachable ``node`` with the ``source`` fewest ``hops`` away, the smallest on ties.
+
+    ``edges`` must hold both directions. A node's neighbours then lie in its own ring of the
+    search or in the two next to it, so a pass never looks at what lies further back.
+    """
+    rings = [lookup_table(sources.selectExpr("source AS node", "source", "0 AS hops"))]
+    for hops in count(1):
+        neighbours = edges.join(rings[-1].withColumnRenamed("node", "src"), "src")
+        reached = neighbours.groupBy(F.expr("dst AS node")).agg(F.expr("min(source) AS source"))
+        for known in rings[-2:]:
+            reached = reached.join(known, "node", "left_anti")
+        ring, size = checkpoint_and_count(reached.withColumn("hops", F.lit(hops)))
+        if not size:
+            break
+        rings.append(broadcast_if_small(ring, size))
+    return reduce(DataFrame.union, rings)
+
+
+def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``cost``, then fewest ``hops``, from each ``source`` to each ``node`` it reaches.
 
-    ``edges`` lead from ``src`` to ``dst`` at a ``cost`` of 0 or more. With ``nearest_only`` a
-    node keeps only its closest source, the smallest on ties. Each pass extends the paths that
-    improved in the pass before, until none does.
+    ``edges`` lead from ``src`` to ``dst`` at a ``cost`` of 0 or more. Each pass extends the paths
+    that improved in the pass before, until none does.
     """
     edges = lookup_table(edges.selectExpr("src AS node", "dst", "cost AS step"))
-    key = ["node"] if nearest_only else ["node", "source"]
-    best = sources.selectExpr("source AS node", "0L AS cost", "0 AS hops", "source", "true AS fresh")
+    best = sources.selectExpr("source", "source AS node", "0L AS cost", "0 AS hops", "true AS fresh")
     improved = True
     while improved:
         longer = best.where("fresh").join(edges, "node")
-        offers = longer.selectExpr("dst", "cost + step", "hops + 1", "source", "true")
+        offers = longer.selectExpr("source", "dst", "cost + step", "hops + 1", "true")
         chosen = (
             best.withColumn("fresh", F.lit(False))
             .union(offers)
-            .groupBy(key)
-            .agg(F.expr("min(struct(cost, hops, source, fresh)) AS path"))
+            .groupBy("source", "node")
+            .agg(F.expr("min(struct(cost, hops, fresh)) AS path"))
         )
-        best, improved = checkpoint_and_count(chosen.select("node", "path.*"), "fresh")
+        best, improved = checkpoint_and_count(chosen.select("source", "node", "path.*"), "fresh")
     return best.drop("fresh")

@@ -13,10 +13,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapmill.scratch import checkpoint, checkpoint_and_count, lookup_table
+from swapmill.scratch import checkpoint_and_count, checkpoint_and_measure, lookup_table
 
 DAMPING = 0.85
 TOLERANCE = 1e-12
@@ -52,19 +52,15 @@ def page_rank(
     )
     solve = _block_solver(sweeps=math.ceil(math.log(tolerance * (1 - damping), damping)))
 
-    supplied, total = nodes.selectExpr("node", "block", "1D AS supply"), 0.0
+    supplied, total_before = nodes.selectExpr("node", "block", "1D AS supply"), 0.0
     while True:
-        solved = supplied.groupBy("block").cogroup(steps.where("inside").groupBy("src_block"))
-        seen = Observation()
-        masses = checkpoint(
-            solved.applyInArrow(solve, "node binary, mass double").observe(
-                seen, F.expr("coalesce(sum(mass), 0D) AS total")
-            )
-        )
-        gained, total = seen.get["total"] - total, seen.get["total"]
-        if blocks == 1 or gained <= tolerance * total:
+        by_block = supplied.groupBy("block").cogroup(steps.where("inside").groupBy("src_block"))
+        solved = by_block.applyInArrow(solve, "node binary, mass double")
+        masses, total = checkpoint_and_measure(solved, F.sum("mass"))
+        # Masses only ever grow, so their total shows how much all of them have still moved.
+        if blocks == 1 or total - total_before <= tolerance * total:
             break
-        supplied = _with_supply(nodes, steps.where("NOT inside"), masses)
+        supplied, total_before = _with_supply(nodes, steps.where("NOT inside"), masses), total
     scores = masses.select("node", F.try_divide("mass", F.lit(total)).alias("score"))
     return scores.join(nodes, "node").select("node", "weight_in", "weight_out", "score")
 

@@ -9,10 +9,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmill.functions.columns import sort_columns
-from swapmill.scratch import checkpoint, lookup_table
+from swapmill.operators.ordered import Ordering
+from swapmill.scratch import (
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_and_count,
+    checkpoint_and_measure,
+    lookup_table,
+)
+
+# So many narrow rows are sorted by a single task in a moment.
+TASK_ROWS = 250_000
 
 # A sketched quantile is off by at most one part in this many of its group's rows.
-SKETCH_ACCURACY = 2000
+_SKETCH_ACCURACY = 2000
+_BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
@@ -34,18 +45,20 @@ def top_per_group(
     return rows.withColumn("place", F.row_number().over(group)).where(f"place <= {limit}")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Add ``place``, from 1 within each group, when there are few groups and any may be huge.
 
-    A range sort spreads each group over many partitions. Every row's place then follows from
-    its position in its partition and the sizes of the partitions before.
+    Beyond ``task_rows`` rows, a range sort spreads each group over many partitions. A row's place
+    then follows from its position in its partition and the sizes of the partitions before.
     """
-    in_order = rows.orderBy(*keys, *sort_columns(order))
-    placed = checkpoint(
-        in_order.selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"
-        )
-    )
+    rows, count = checkpoint_and_count(rows)
+    if count <= task_rows:
+        group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
+        return rows.withColumn("place", F.row_number().over(group).cast("bigint"))
+    positions = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"]
+    placed = checkpoint(rows.orderBy(*keys, *sort_columns(order)).selectExpr("*", *positions))
     range_key = [*keys, "_range"]
     ranges = placed.groupBy(range_key).agg(F.min("_row").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("n")
@@ -55,47 +68,51 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, Fraction],
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Per group, the number ``n`` of non-null values and each named quantile of them.
 
     Quantile q is the value at place ceil(q * n) in ascending order. A sketch first brackets it
     between two values that are provably on either side. A second scan counts the rows below the
-    bracket and the distinct values inside it, so only that sliver of a group is ever sorted.
+    bracket and the distinct values inside it, so only that sliver of a group is ever sorted. If
+    even a sliver may exceed ``task_rows``, it is cut into slices by value.
     """
     values = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
-    bracketed = values.join(lookup_table(_brackets(values, keys, quantiles)), list(keys))
+    brackets, (groups, largest) = checkpoint_and_measure(
+        _brackets(values, keys, quantiles), F.expr("array(count(*), coalesce(max(n), 0))")
+    )
     counts = (
-        bracketed.selectExpr(*keys, "n", "value", "inline(brackets)")
+        values.join(broadcast_if_small(brackets, groups), list(keys))
+        .selectExpr(*keys, "n", "value", "inline(brackets)")
         .where("value <= high")
-        .withColumn("value", F.expr("IF(value < low, NULL, value)"))
-        .groupBy(*keys, "n", "quantile", "wanted", "value")
+        .withColumn("value", F.expr("greatest(value, low)"))
+        .groupBy(*keys, "n", "quantile", "wanted", "low", "high", "value")
         .count()
     )
-    reached = F.sum("count").over(Window.partitionBy(*keys).orderBy("quantile", "value"))
-    earlier = F.sum("count").over(
-        Window.partitionBy(*keys).orderBy("quantile").rangeBetween(Window.unboundedPreceding, -1)
-    )
-    places = counts.withColumn("last_place", reached - F.coalesce(earlier, F.lit(0)))
-    picks = [
-        F.expr(f"min(IF(quantile = {number} AND last_place >= wanted, value, NULL)) AS {name}")
-        for number, name in enumerate(quantiles)
-    ]
-    return places.groupBy(*keys, "n").agg(*picks)
+    slices = F.expr("coalesce(width_bucket(value, low, high, 4096), 0)")
+    sliver_fits = 3 * _BRACKET_MARGIN * largest <= task_rows
+    upwards = Ordering([*keys, "quantile"], ["value"], None if sliver_fits else slices)
+    reached = upwards.running_sum(counts, last_place="count").where("last_place >= wanted")
+    picks = [F.expr(f"min(IF(quantile = '{name}', value, NULL)) AS {name}") for name in quantiles]
+    return reached.groupBy(*keys, "n").agg(*picks)
 
 
 def _brackets(
     values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Fraction]
 ) -> DataFrame:
     """Per group and quantile: the ``wanted`` place, and values ``low`` and ``high`` around it."""
-    margin = 3 / SKETCH_ACCURACY
-    probes = [min(max(q + side, 0.0), 1.0) for q in quantiles.values() for side in (-margin, margin)]
+    sides = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
+    probes = [min(max(q + side, 0.0), 1.0) for q in quantiles.values() for side in sides]
     sketched = values.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", probes, SKETCH_ACCURACY).alias("at")
+        F.count("*").alias("n"), F.percentile_approx("value", probes, _SKETCH_ACCURACY).alias("at")
     )
     brackets = [
-        f"struct({number} AS quantile, at[{2 * number}] AS low, at[{2 * number + 1}] AS high,"
+        f"struct('{name}' AS quantile, at[{2 * number}] AS low, at[{2 * number + 1}] AS high,"
         f" (n * {q.numerator} + {q.denominator - 1}) DIV {q.denominator} AS wanted)"
-        for number, q in enumerate(quantiles.values())
+        for number, (name, q) in enumerate(quantiles.items())
     ]
     return sketched.selectExpr(*keys, "n", f"array({', '.join(brackets)}) AS brackets")

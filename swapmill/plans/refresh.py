@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from swapmill.operators.labels import (
 from swapmill.operators.prices import price_history, recent_prices
 from swapmill.operators.swaps import stored_before
 from swapmill.plans.export import export_facts
+from swapmill.session import in_parallel
 from swapmill.sources.tables import Dataset
 from swapmill.store import Store
 from swapmill.store.exports import Export
@@ -37,11 +39,17 @@ def daily_refresh(store: Store, data: Dataset, run_time: datetime) -> Export:
     """
     feed = data.optional(schemas.TOKEN_PRICES)
     if feed is None:
-        refresh_base_prices(store, data.tokens, run_time)
+        refresh_prices = partial(refresh_base_prices, store, data.tokens, run_time)
     else:
-        refresh_feed_prices(store, feed, run_time)
-    mark_contracts(store, data.optional(schemas.ACCOUNT_CODE), run_time)
-    backfill_gas(store, data.optional(schemas.RECEIPTS), data.optional(schemas.TXS), run_time)
+        refresh_prices = partial(refresh_feed_prices, store, feed, run_time)
+    receipts, transactions = data.optional(schemas.RECEIPTS), data.optional(schemas.TXS)
+    # None of these three reads a table that another one writes.
+    in_parallel(
+        store.spark,
+        refresh_prices,
+        partial(mark_contracts, store, data.optional(schemas.ACCOUNT_CODE), run_time),
+        partial(backfill_gas, store, receipts, transactions, run_time),
+    )
     insert_new_facts(store, data.pools, run_time)
     return export_facts(store.facts.read(), store.export_folder, run_date(run_time))
 

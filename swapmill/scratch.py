@@ -10,8 +10,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swapmill.session import is_local
@@ -48,11 +49,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and, in the same job, count those that meet ``condition``."""
+def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint ``rows`` and, in the same job, compute one small aggregate over them."""
     seen = Observation()
-    saved = checkpoint(rows.observe(seen, F.expr(f"count_if({condition}) AS rows")))
-    return saved, seen.get["rows"]
+    saved = checkpoint(rows.observe(seen, aggregate.alias("value")))
+    return saved, seen.get["value"]
+
+
+def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count those that meet ``condition``."""
+    return checkpoint_and_measure(rows, F.expr(f"count_if({condition})"))
+
+
+def write_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the lineage of ``rows`` with a written table, and count them.
+
+    That takes a little longer than a checkpoint, but Spark then knows the real size. A checkpoint
+    inherits the estimate, which in a loop of self-joins grows until planning takes minutes.
+    """
+    spark, seen = rows.sparkSession, Observation()
+    path = scratch_path(spark, "table")
+    rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), seen.get["rows"]
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:

@@ -19,8 +19,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side measures less than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this type has the statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lower-casing hex ids needs none of the Unicode tables that take seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Checks for rows that rarely exist would otherwise creep through a table in many small jobs.
     "spark.sql.limit.initialNumPartitions": "256",
 }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapmill.functions.amounts import parse_amount
+from swapmill.functions.columns import with_computed_once
 from swapmill.functions.documents import with_json_object
 from swapmill.functions.ids import REQUIRED_0X, parse_address
 from swapmill.operators.ranking import top_per_group
@@ -61,17 +62,11 @@ def _parsed(events: DataFrame, event_name: str) -> DataFrame:
 
 def checked_swaps(events: DataFrame) -> DataFrame:
     """Every delivery of a swap event with typed values and ``reason``, which is null if valid."""
-    typed = _parsed(events, SWAP).select(
-        "block_time",
-        *CHAIN_ORDER,
-        "pool_address",
-        "origin",
-        "params",
-        "args",
-        "args.tick",
-        parse_address("args.sender").alias("sender"),
-        parse_amount("args.amount0").alias("amount0"),
-        parse_amount("args.amount1").alias("amount1"),
+    typed = with_computed_once(
+        _parsed(events, SWAP),
+        sender=parse_address("args.sender"),
+        amount0=parse_amount("args.amount0"),
+        amount1=parse_amount("args.amount1"),
     )
     reason = f"""CASE
         WHEN octet_length(tx_hash) <> {HASH_BYTES} THEN 'tx_hash'
@@ -80,7 +75,8 @@ def checked_swaps(events: DataFrame) -> DataFrame:
         WHEN sender IS NULL THEN 'sender'
         WHEN amount0 IS NULL OR amount1 IS NULL THEN 'amount'
     END"""
-    return typed.withColumn("reason", F.expr(reason)).drop("args")
+    values = ["sender", "amount0", "amount1", "args.tick", f"{reason} AS reason"]
+    return typed.selectExpr("block_time", *CHAIN_ORDER, "pool_address", "origin", "params", *values)
 
 
 def with_pool_tokens(checked: DataFrame, pools: DataFrame) -> DataFrame:
@@ -97,15 +93,14 @@ def valid_swaps(events: DataFrame) -> DataFrame:
 
 def liquidity_changes(events: DataFrame) -> DataFrame:
     """The well-formed changes to liquidity positions, each once, with their signed ``delta``."""
-    changes = _parsed(events, MODIFY_LIQUIDITY).select(
-        "block_time",
-        *CHAIN_ORDER,
-        "pool_address",
-        parse_address("args.sender", REQUIRED_0X).alias("provider"),
-        F.expr("args.tickLower AS tick_lower"),
-        F.expr("args.tickUpper AS tick_upper"),
-        parse_amount("args.liquidityDelta").alias("delta"),
+    typed = with_computed_once(
+        _parsed(events, MODIFY_LIQUIDITY),
+        provider=parse_address("args.sender", REQUIRED_0X),
+        tick_lower=F.col("args.tickLower"),
+        tick_upper=F.col("args.tickUpper"),
+        delta=parse_amount("args.liquidityDelta"),
     )
+    changes = typed.select("block_time", *CHAIN_ORDER, *POSITION_KEY, "delta")
     return changes.dropna().where("tick_lower < tick_upper").distinct()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swapmill.functions.columns import with_computed_once
 from swapmill.functions.ids import OPTIONAL_0X, parse_address
 from swapmill.operators.ordered import SLICE_POSITIONS, Ordering
 from swapmill.operators.ranking import top_per_group
@@ -19,6 +20,9 @@ SKIPPED = "skipped"
 
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in LABEL_COLUMNS)
 
+# Quotes are doubled and backslashes mean nothing.
+_DIALECT = {"escape": '"'}
+
 # Spark's CSV reader pads short records and closes open quotes, so the shape is checked apart.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _RECORD = rf"\A{','.join([_FIELD] * len(LABEL_COLUMNS))}\z"
@@ -38,14 +42,9 @@ def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed(lines: DataFrame) -> DataFrame:
     """Each line with its four values and its ``problem``, judged without the other lines."""
-    record = F.from_csv("line", _RECORD_SCHEMA, {"escape": '"', "lineSep": "\uffff"})
-    # Filters cannot be pushed through a generator, so none of them parses the line again.
-    fields = lines.select("line_id", "line", F.inline(F.array(record))).withColumns(
-        {
-            "address": parse_address("address", OPTIONAL_0X),
-            "well_formed": F.col("line").rlike(_RECORD),
-        }
-    )
+    record = F.from_csv("line", _RECORD_SCHEMA, _DIALECT)
+    split = with_computed_once(lines, record=record, well_formed=F.col("line").rlike(_RECORD))
+    fields = split.select("*", "record.*").withColumn("address", parse_address("address", OPTIONAL_0X))
     problem = f"""CASE
         WHEN line IN ('', '{",".join(LABEL_COLUMNS)}') THEN '{SKIPPED}'
         WHEN NOT well_formed THEN 'field_count'

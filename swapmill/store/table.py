@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swapmill.functions.columns import no_rows, sort_columns
+from swapmill.functions.ids import as_text
 from swapmill.functions.times import utc_date
 from swapmill.operators.conform import enforce
 from swapmill.schemas import TableSpec
-from swapmill.scratch import checkpoint
+from swapmill.scratch import checkpoint_and_measure
 from swapmill.store.versions import Draft, Versions, version_name
 
 _MANIFEST = "_manifest.json"
@@ -172,8 +173,8 @@ class Table:
     ) -> int:
         if not self.has_files():
             return self.append(rows, batch)
-        rows = checkpoint(enforce(rows, self.spec))
-        touched = self.partitions_of(rows)
+        partitions = F.collect_set(self._partition())
+        rows, touched = checkpoint_and_measure(enforce(rows, self.spec), partitions)
         return self.rewrite(touched, apply(self.read(touched), rows), batch) if touched else 0
 
     def _manifest(self) -> _Manifest:
@@ -239,9 +240,9 @@ class Table:
     def _verify_key(self, paths: list[str]) -> None:
         if not self.spec.verify_key:
             return
-        repeated = self._scan(*paths).groupBy(*self.spec.key).count().where("count > 1").count()
-        if repeated:
-            raise DuplicateKeyError(f"{repeated} keys of {self.spec.name} occur more than once")
+        repeated = self._scan(*paths).groupBy(*self.spec.key).count().where("count > 1")
+        if example := as_text(repeated).first():
+            raise DuplicateKeyError(f"repeated key in {self.spec.name}: {example.asDict()}")
 
     def _publish(self, draft: Draft, manifest: _Manifest) -> None:
         self._versions.files.write_text(f"{draft.path}/{_MANIFEST}", json.dumps(asdict(manifest)))
