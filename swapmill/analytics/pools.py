@@ -20,6 +20,16 @@ def with_token_details(pools: DataFrame, tokens: DataFrame) -> DataFrame:
     return pools
 
 
+def flatten_tokens(pools: DataFrame) -> DataFrame:
+    """Spread the two token structs over plain columns such as ``token0_symbol``."""
+    details = [
+        f"{token}.{detail} AS {token}_{detail}"
+        for token in ("token0", "token1")
+        for detail in pools.schema[token].dataType.names
+    ]
+    return pools.selectExpr("pool_address", *details, "* EXCEPT (pool_address, token0, token1)")
+
+
 def pool_metadata(
     pools: DataFrame, tokens: DataFrame, swaps: DataFrame, prices: DataFrame
 ) -> DataFrame:

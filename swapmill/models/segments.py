@@ -45,7 +45,7 @@ def segment_signers(store: Store, swaps: DataFrame, segments: int = SEGMENTS) ->
         .agg(*[F.expr(f"{value} AS {name}") for name, value in _MEASURES.items()])
     )
     points, point_count = checkpoint_and_count(signers.groupBy(*_MEASURES).count())
-    if point_count:
+    if point_count > 1:
         features = array_to_vector(F.array([F.log(name) for name in _MEASURES]))
         weighted = in_fixed_order(points, point_count, *_MEASURES).withColumn("features", features)
         k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=SEED)

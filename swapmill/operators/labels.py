@@ -46,23 +46,24 @@ def latest_code_sizes(sizes: DataFrame) -> DataFrame:
     return latest.select("address", "latest.*")
 
 
-def judge(
-    candidates: DataFrame,
-    sizes: DataFrame,
-    run_time: datetime,
-    max_plain_bytes: int = MAX_PLAIN_CODE_BYTES,
-) -> DataFrame:
-    """The new label row of each candidate, given with its current label, that has a code size.
+def classify_code(sizes: DataFrame, max_plain_bytes: int = MAX_PLAIN_CODE_BYTES) -> DataFrame:
+    """Whether each address ``is_contract``, and the ``flow_source`` that its code suggests."""
+    flagged = sizes.selectExpr("address", f"code_bytes > {max_plain_bytes} AS is_contract")
+    kind = f"IF(is_contract, '{CONTRACT}', '{PLAIN_ACCOUNT}')"
+    return flagged.withColumn("flow_source", F.expr(kind))
+
+
+def relabel(candidates: DataFrame, verdicts: DataFrame, run_time: datetime) -> DataFrame:
+    """The new label row of each candidate, given with its current label, that has a verdict.
 
     Being a contract overrides any flow source. Being a plain account only fills a missing one.
     """
-    is_contract = f"code_bytes > {max_plain_bytes}"
-    answered = candidates.join(sizes, "address").withColumn("updated_at", F.lit(run_time))
-    return answered.selectExpr(
+    judged = candidates.withColumnRenamed("flow_source", "curated").join(verdicts, "address")
+    return judged.withColumn("updated_at", F.lit(run_time)).selectExpr(
         "address",
         "label",
-        f"IF({is_contract}, '{CONTRACT}', coalesce(flow_source, '{PLAIN_ACCOUNT}')) AS flow_source",
-        f"{is_contract} AS is_contract",
+        "IF(is_contract, flow_source, coalesce(curated, flow_source)) AS flow_source",
+        "is_contract",
         "IF(had_label, created_at, updated_at) AS created_at",
         "updated_at",
     )

@@ -1,16 +1,20 @@
-"""Upkeep of stored tables: correcting stale facts and restoring a good layout."""
+"""Upkeep of stored tables: correcting stale facts and damaged swaps, and restoring a good layout."""
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swapmill.operators.enrich import with_gas, with_hop_index
 from swapmill.operators.swaps import in_target_pools
 from swapmill.quality.checks import check_hop_indices
-from swapmill.schemas import LOG_KEY
-from swapmill.scratch import checkpoint_and_count
+from swapmill.quality.comparisons import reconcile
+from swapmill.schemas import LOG_KEY, RAW_SWAPS
+from swapmill.scratch import checkpoint, checkpoint_and_count, lookup_table
+from swapmill.sources.feed import valid_swaps
 from swapmill.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -50,6 +54,34 @@ def repair_stale_facts(store: Store, pools: DataFrame) -> DataFrame:
     )
 
 
+def heal_raw_swaps(
+    store: Store, events: DataFrame, pools: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Take the feed's word for every swap that the store lacks or has otherwise. Returns those.
+
+    Nothing is removed. A swap in an unlisted pool has no known pair, so it can be corrected but
+    not added.
+    """
+    feed, stored = checkpoint(valid_swaps(events)), store.raw_swaps.read()
+    key, same_swap = list(LOG_KEY), [*LOG_KEY, "pool_address"]
+    disputed = lookup_table(reconcile(feed, stored).select(key))
+    feed, stored = (side.join(disputed, key, "left_semi") for side in (feed, stored))
+    pair = "struct(token0, token1)"
+    healed = lookup_table(
+        feed.join(pools.selectExpr("pool_address", f"{pair} AS listed"), "pool_address", "left")
+        .join(stored.selectExpr(*same_swap, f"{pair} AS stored"), same_swap, "left")
+        .withColumn("pair", F.coalesce("listed", "stored"))
+        .where("pair IS NOT NULL")
+        .select("*", "pair.*", F.lit(run_time).alias("created_at"))
+        .select(RAW_SWAPS.columns)
+    )
+    # A correction may move a swap to another day, so the days to rewrite are where it is now.
+    days = store.raw_swaps.partitions_of(stored)
+    kept = store.raw_swaps.read(days).join(healed, key, "left_anti")
+    store.raw_swaps.rewrite(days, kept.unionByName(healed))
+    return healed
+
+
 def cluster_table(table: Table) -> int:
     """Rewrite a table in its declared layout, merging the small files that appends leave."""
     rows = table.replace(table.read())

@@ -14,10 +14,11 @@ from swapmill.functions.times import run_date
 from swapmill.operators.enrich import enrich, fact_swaps, unseen_hops
 from swapmill.operators.gas import extract_gas, transactions_without_gas
 from swapmill.operators.labels import (
+    classify_code,
     code_sizes,
     contract_candidates,
-    judge,
     latest_code_sizes,
+    relabel,
     with_current_label,
 )
 from swapmill.operators.prices import price_history, recent_prices
@@ -81,8 +82,8 @@ def mark_contracts(
         return
     labels = store.labels.read()
     candidates = _first(contract_candidates(store.raw_swaps.read(), labels), "address", limit)
-    sizes = latest_code_sizes(code_sizes(lookups))
-    store.labels.upsert(judge(with_current_label(candidates, labels), sizes, run_time))
+    verdicts = classify_code(latest_code_sizes(code_sizes(lookups)))
+    store.labels.upsert(relabel(with_current_label(candidates, labels), verdicts, run_time))
 
 
 def backfill_gas(

@@ -1,4 +1,4 @@
-"""Audits that compare tables with each other and measure how the data arrived."""
+"""Audits of what is missing, dangling or late."""
 
 from __future__ import annotations
 
@@ -6,16 +6,14 @@ from collections.abc import Mapping
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapmill.functions.ids import to_hex
 from swapmill.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from swapmill.operators.gas import transactions_without_gas
 from swapmill.operators.labels import contract_candidates
 from swapmill.operators.ranking import exact_quantiles, number_rows, top_per_group
-from swapmill.operators.swaps import with_block_date
-from swapmill.schemas import LOG_KEY
+from swapmill.operators.swaps import with_block_date, with_day_price
 
 # The nightly refresh starts at this UTC hour.
 REFRESH_HOUR = 2
@@ -23,9 +21,6 @@ REFRESH_HOUR = 2
 # The number of lookups that a fetcher makes in one go.
 LOOKUP_BATCH_SIZE = 100
 
-_RECONCILED = ("amount0", "amount1", "block_number", "block_time", "origin", "pool_address", "sender")
-_ENRICHED = ("price0_usd", "price1_usd", "is_contract", "flow_source", "hop_index", "gas_used")
-
 
 def pending_lookups(
     swaps: DataFrame, gas: DataFrame, labels: DataFrame, batch_size: int = LOOKUP_BATCH_SIZE
@@ -39,34 +34,26 @@ def pending_lookups(
     )
 
 
-def reconcile(feed_swaps: DataFrame, stored_swaps: DataFrame) -> DataFrame:
-    """The swaps that only one side has, and those on whose values the two sides differ."""
-    values = f"struct({', '.join(_RECONCILED)})"
-    both = feed_swaps.selectExpr(*LOG_KEY, f"{values} AS feed").join(
-        stored_swaps.selectExpr(*LOG_KEY, f"{values} AS stored"), list(LOG_KEY), "full"
-    )
-    names = ", ".join(f"IF(feed.{name} <=> stored.{name}, NULL, '{name}')" for name in _RECONCILED)
-    return both.where("feed IS DISTINCT FROM stored").selectExpr(
-        *LOG_KEY,
-        """CASE WHEN stored IS NULL THEN 'missing_in_store'
-                WHEN feed IS NULL THEN 'missing_in_feed'
-                ELSE 'different' END AS problem""",
-        f"IF(feed IS NULL OR stored IS NULL, NULL, concat_ws(',', {names})) AS differing",
+def price_gaps(facts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each run of days on which a token was traded without a price, and the swaps it affects."""
+    sides = with_block_date(facts).selectExpr(
+        "block_date", "stack(2, token0, nullif(token1, token0)) AS token_address"
     )
-
-
-def compare_enrichment(facts: DataFrame, manual: DataFrame) -> DataFrame:
-    """Count the swaps that the facts and the manual export share, lack, or enrich differently."""
-    values = F.struct(*_ENRICHED)
-    scheduled = facts.select(to_hex("tx_hash").alias("tx_key"), "log_index", values.alias("a"))
-    both = scheduled.join(
-        manual.select("tx_key", "log_index", values.alias("b")), ["tx_key", "log_index"], "full"
+    traded = sides.dropna().groupBy("token_address", "block_date").count()
+    unpriced = with_day_price(traded, prices, "token_address", "price").where("coalesce(price, 0) <= 0")
+    # Along consecutive days, the date less the day's place among them stays the same.
+    place = F.row_number().over(Window.partitionBy("token_address").orderBy("block_date"))
+    return (
+        unpriced.withColumn("gap", F.date_sub("block_date", place))
+        .groupBy("token_address", "gap")
+        .agg(
+            F.expr("min(block_date) AS first_day"),
+            F.expr("max(block_date) AS last_day"),
+            F.expr("count(*) AS days"),
+            F.expr("sum(count) AS swaps"),
+        )
+        .drop("gap")
     )
-    matched = "a IS NOT NULL AND b IS NOT NULL"
-    aspects = {"matched": matched, "only_scheduled": "b IS NULL", "only_manual": "a IS NULL"}
-    aspects |= {name: f"{matched} AND a.{name} IS DISTINCT FROM b.{name}" for name in _ENRICHED}
-    counts = both.selectExpr(*[f"count_if({rule}) AS {name}" for name, rule in aspects.items()])
-    return counts.unpivot([], list(aspects), "aspect", "swaps")
 
 
 def audit_references(

@@ -4,3 +4,35 @@ They fix the dates and limits that the rest of the library takes as arguments, r
 throwaway store, and return ids as hex and amounts as exact text. The folder ``sql`` restates the
 exact ones in plain SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swapmill.queries import (
+    estimates,
+    exports,
+    jobs,
+    liquidity,
+    networks,
+    prices,
+    quality,
+    reports,
+    streams,
+    trading,
+)
+
+_TOPICS = (jobs, exports, streams, reports, quality, prices, trading, liquidity, networks, estimates)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in vars(topic).items()
+        if inspect.isfunction(function) and function.__module__ == topic.__name__
+    }

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 
 from swapmill import schemas
 from swapmill.operators.enrich import build_facts, fact_swaps, with_labels
+from swapmill.operators.text_enrich import enrich_text_swaps
 from swapmill.plans.refresh import insert_new_facts
 from swapmill.plans.setup import adopt_tables
 from swapmill.schemas import TableSpec
 from swapmill.scratch import scratch_path
 from swapmill.sources.feed import FeedScope
+from swapmill.sources.label_file import accepted_labels
+from swapmill.sources.responses import parse_responses, unpack_swaps
 from swapmill.sources.tables import Dataset
 from swapmill.store import Store
 
@@ -48,6 +51,12 @@ def all_facts(data: Dataset) -> DataFrame:
     return build_facts(data.raw_swaps, data.pools, data.gas, data.prices, data.labels)
 
 
+def manually_enriched(data: Dataset) -> DataFrame:
+    """The rows of the manual export, before they are sorted and written."""
+    swaps = unpack_swaps(parse_responses(data.responses))
+    return enrich_text_swaps(swaps, data.gas, data.tokens, accepted_labels(data.label_lines))
+
+
 def store_after_two_runs(data: Dataset) -> Store:
     """A store whose facts come from the earlier run, with what it could see, and the latest."""
     store = scratch_store(data, schemas.RAW_SWAPS, *LOOKUP_TABLES)

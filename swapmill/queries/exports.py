@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from swapmill import schemas
 from swapmill.functions.ids import as_text
+from swapmill.operators.enrich import build_facts
+from swapmill.operators.swaps import stored_before
 from swapmill.plans.export import export_facts, manual_export, read_manual_export, restore_facts
-from swapmill.queries.common import RUN_DATE, all_facts, scratch_store, stored_facts
+from swapmill.quality import comparisons
+from swapmill.quality.checks import check_export
+from swapmill.queries.common import (
+    EARLIER_RUN_TIME,
+    RUN_DATE,
+    all_facts,
+    scratch_store,
+    stored_facts,
+)
 from swapmill.scratch import scratch_path
 from swapmill.sources.tables import Dataset
-from swapmill.store.exports import read_export_lines
+from swapmill.store.exports import read_export, read_export_lines
 
 
 def export_facts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +31,23 @@ def export_facts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export_lines(spark, export.path)
 
 
+def check_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the daily snapshot can be read back with all 15 columns, and its size."""
+    facts = all_facts(Dataset(spark, data_dir))
+    export = export_facts(facts, scratch_path(spark, "exports"), RUN_DATE)
+    return check_export(read_export(spark, export.path))
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer of the earlier run's snapshot must apply to get one built afresh today."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "exports")
+    swaps, gas = (stored_before(table, EARLIER_RUN_TIME) for table in (data.raw_swaps, data.gas))
+    then = build_facts(swaps, data.pools, gas, data.prices, data.labels)
+    earlier = read_export(spark, export_facts(then, folder, EARLIER_RUN_TIME.date()).path)
+    later = read_export(spark, export_facts(all_facts(data), folder, RUN_DATE).path)
+    return comparisons.export_changes(earlier, later).withColumn("log_index", F.expr("int(log_index)"))
+
+
 def restore_facts_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table that an empty store recovers from the daily snapshot alone."""
     data = Dataset(spark, data_dir)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapmill.analytics.pools import pool_days
 from swapmill.functions.ids import as_text
+from swapmill.operators import gas
+from swapmill.operators.labels import classify_code, code_sizes, latest_code_sizes
 from swapmill.plans import intake, maintenance, rebuild, refresh, setup
 from swapmill.queries.common import (
     FEED_SCOPE,
@@ -65,6 +67,20 @@ def mark_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(store.labels.read())
 
 
+def classify_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest bytecode says of every sender that was looked up, whatever its label."""
+    data = Dataset(spark, data_dir)
+    verdicts = classify_code(latest_code_sizes(code_sizes(data.account_code)))
+    senders = data.raw_swaps.selectExpr("sender AS address").distinct()
+    return as_text(verdicts.join(senders, "address", "left_semi"))
+
+
+def extract_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gas of every transaction whose receipt and transaction lookups both succeeded."""
+    data = Dataset(spark, data_dir)
+    return as_text(gas.extract_gas(data.receipts, data.transactions))
+
+
 def backfill_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gas table after its gaps have been filled from the landed lookups."""
     data = Dataset(spark, data_dir)
@@ -94,6 +110,13 @@ def repair_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(maintenance.repair_stale_facts(store, data.pools))
 
 
+def heal_raw_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw swaps that were added or corrected to bring the store in line with the feed."""
+    data = Dataset(spark, data_dir)
+    store, events = scratch_store(data, RAW_SWAPS), FEED_SCOPE.select(data.pool_events)
+    return as_text(maintenance.heal_raw_swaps(store, events, data.pools, RUN_TIME).drop("created_at"))
+
+
 def cluster_swap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw swap table holds per day and pool, once rewritten into a folder per day."""
     store = scratch_store(Dataset(spark, data_dir), RAW_SWAPS)

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swapmill.functions.ids import as_text
+from swapmill.operators.conform import conform
 from swapmill.operators.enrich import with_gas, with_hops_as_first_stored, with_prices
-from swapmill.operators.text_enrich import enrich_text_swaps
 from swapmill.plans.export import export_facts
 from swapmill.plans.validate import validate
-from swapmill.quality import audits, checks
+from swapmill.quality import audits, checks, comparisons
 from swapmill.queries.common import (
     EARLIER_RUN_TIME,
     FEED_SCOPE,
     RUN_TIME,
     all_facts,
+    manually_enriched,
     store_after_two_runs,
     target_swaps,
 )
+from swapmill.schemas import LOG_KEY, SWAP_FACTS
 from swapmill.sources.feed import valid_swaps
 from swapmill.sources.label_file import accepted_labels
-from swapmill.sources.responses import parse_responses, unpack_swaps
 from swapmill.sources.tables import Dataset
 
 SAMPLED_PER_POOL_DAY = 5
@@ -34,6 +35,17 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(store, data.pools, RUN_TIME)
 
 
+def check_swap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether there are raw swaps and facts, and how their numbers compare."""
+    data = Dataset(spark, data_dir)
+    return checks.check_swap_counts(data.raw_swaps, target_swaps(data))
+
+
+def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the newest raw swap is at most 24 hours old."""
+    return checks.check_freshness(Dataset(spark, data_dir).raw_swaps, RUN_TIME)
+
+
 def check_pool_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each target pool has swaps, and whether its latest is fresh."""
     data = Dataset(spark, data_dir)
@@ -56,15 +68,31 @@ def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swaps on which the chain feed and the raw swap table disagree."""
     data = Dataset(spark, data_dir)
     feed = valid_swaps(FEED_SCOPE.select(data.pool_events))
-    return as_text(audits.reconcile(feed, data.raw_swaps))
+    return as_text(comparisons.reconcile(feed, data.raw_swaps))
 
 
 def compare_enrichment_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the scheduled facts and the manual export disagree, aspect by aspect."""
     data = Dataset(spark, data_dir)
-    swaps = unpack_swaps(parse_responses(data.responses))
-    manual = enrich_text_swaps(swaps, data.gas, data.tokens, accepted_labels(data.label_lines))
-    return audits.compare_enrichment(all_facts(data), manual)
+    return comparisons.compare_enrichment(all_facts(data), manually_enriched(data))
+
+
+def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manual export's rows that the fact table's types and required columns would refuse."""
+    _, rejects = conform(manually_enriched(Dataset(spark, data_dir)), SWAP_FACTS)
+    return rejects.select(*LOG_KEY, "reason")
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values on which the label file contradicts the stored labels."""
+    data = Dataset(spark, data_dir)
+    return as_text(comparisons.label_conflicts(data.labels, accepted_labels(data.label_lines)))
+
+
+def price_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a target pool's token was traded but had no price."""
+    data = Dataset(spark, data_dir)
+    return as_text(audits.price_gaps(target_swaps(data), data.prices))
 
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,7 @@ def pool_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed pool with its two tokens, its fee and its all-time swaps and USD volume."""
     data = Dataset(spark, data_dir)
     nested = pools.pool_metadata(data.pools, data.tokens, data.raw_swaps, data.prices)
-    flat = [
-        f"{token}.{detail} AS {token}_{detail}"
-        for token in ("token0", "token1")
-        for detail in ("address", "symbol", "name")
-    ]
-    return as_text(nested.selectExpr("pool_address", *flat, "* EXCEPT (pool_address, token0, token1)"))
+    return as_text(pools.flatten_tokens(nested))
 
 
 def recent_swaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,13 @@ import re
 from importlib.resources import files
 
 
+def has_equivalent_sql(name: str) -> bool:
+    """Whether the result of the query ``name`` can be stated exactly."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def equivalent_sql(name: str) -> str:
     """A complete statement that returns the same rows as the query ``name``."""
-    own, shared = (files(__name__).joinpath(*folder, f"{name}.sql") for folder in ([], ["shared"]))
-    text = (own if own.is_file() else shared).read_text()
+    path = f"{name}.sql" if has_equivalent_sql(name) else f"shared/{name}.sql"
+    text = files(__name__).joinpath(path).read_text()
     return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{equivalent_sql(use[1])})", text)

@@ -1,0 +1,7 @@
+WITH earlier AS (SELECT * FROM ${insert_new_facts} WHERE created_at = '2024-01-16 02:00:00')
+SELECT tx_hash, log_index, if(earlier.hop_index IS NULL, 'added', 'changed') AS change,
+       if(earlier.hop_index IS NULL, NULL, concat_ws(',',
+          if(earlier.hop_index <> later.hop_index, 'hop_index', NULL),
+          if(earlier.gas_used IS DISTINCT FROM later.gas_used, 'gas_used', NULL))) AS differing
+FROM ${build_swap_facts} later LEFT JOIN earlier USING (tx_hash, log_index)
+WHERE differing IS DISTINCT FROM ''

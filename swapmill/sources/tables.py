@@ -58,6 +58,9 @@ class Dataset:
     def read(self, spec: TableSpec) -> DataFrame:
         return read_table(self.spark, self.path(spec), spec)
 
+    def has(self, spec: TableSpec) -> bool:
+        return self._files.exists(self.path(spec))
+
     def optional(self, spec: TableSpec) -> DataFrame | None:
         """The table, or None if the folder does not have it."""
-        return self.read(spec) if self._files.exists(self.path(spec)) else None
+        return self.read(spec) if self.has(spec) else None

@@ -69,7 +69,8 @@ def write_export(
     )
     written = Observation()
     writer = text.observe(written, F.expr("count(*) AS rows")).write
-    with Draft(_versions(rows.sparkSession, folder, day)) as draft:
+    versions = _versions(rows.sparkSession, folder, day)
+    with Draft(versions, versions.latest() + 1) as draft:
         writer.options(header=True, maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT).csv(draft.path)
         count = written.get["rows"]
         return None if skip_empty and not count else Export(draft.publish(), count)

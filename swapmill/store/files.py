@@ -43,6 +43,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> bool:
         return self._fs.rename(self._path(source), self._path(target))
 

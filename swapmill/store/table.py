@@ -20,10 +20,12 @@ from swapmill.functions.ids import as_text
 from swapmill.functions.times import utc_date
 from swapmill.operators.conform import enforce
 from swapmill.schemas import TableSpec
-from swapmill.scratch import checkpoint_and_measure
-from swapmill.store.versions import Draft, Versions, version_name
+from swapmill.scratch import broadcast_if_small, checkpoint_and_measure
+from swapmill.store.versions import VERSION_PREFIX, Draft, Versions, version_name
 
 _MANIFEST = "_manifest.json"
+_ADDED = "added"
+_REWRITTEN = "rewritten"
 
 
 class DuplicateKeyError(ValueError):
@@ -43,6 +45,7 @@ class _Manifest:
 
     columns: list[dict]
     buckets: int
+    version: int = 0
     adopted: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -51,18 +54,24 @@ class _Manifest:
 class Table:
     """A stored table. Writes return the number of rows written.
 
-    A partition is a day or a hash bucket, as the spec says. ``buckets`` only matters when the
-    table is first written.
+    A partition is a day or a hash bucket, as the spec says, and rows with the same key are taken
+    to belong to the same one. ``buckets`` only matters when the table is first written.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, buckets: int):
         self.spark = spark
         self.location = location
         self.spec = spec
+        self._key = list(spec.key)
         self._buckets = buckets
         self._versions = Versions(spark, location)
         self._folder_column = "block_date" if spec.day_of else "bucket" if spec.bucket_by else None
 
+    @property
+    def arrivals(self) -> str:
+        """A pattern for the files that only added rows, so that a stream sees each row once."""
+        return f"{self.location}/{VERSION_PREFIX}*/{_ADDED}"
+
     def version(self) -> int:
         """How many writes have changed the table; 0 if it does not exist."""
         return self._versions.latest()
@@ -81,7 +90,7 @@ class Table:
             return
         manifest = self._manifest()
         manifest.adopted = adopt
-        with Draft(self._versions) as draft:
+        with Draft(self._versions, 1) as draft:
             self._publish(draft, manifest)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -137,12 +146,16 @@ class Table:
             manifest.adopted = None
         return self._write(rows, manifest, batch)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of ``rows``. Only their partitions are searched."""
+        sizes = dict(rows.groupBy(self._partition()).count().collect())
+        return self._matching(rows, sizes, sum(sizes.values()))
+
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. Only their own partitions are searched."""
+        """The rows whose key is not stored."""
         if not self.has_files():
             return rows
-        partitions = self.partitions_of(rows) if self.spec.day_of else None
-        return rows.join(self.read(partitions), list(self.spec.key), "left_anti")
+        return rows.join(self.matching(rows), self._key, "left_anti")
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows, one per key, whose key is not stored. Stored rows win."""
@@ -152,7 +165,7 @@ class Table:
         """Store ``rows``, one per key, in place of any stored rows with the same keys."""
 
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(self.spec.key), "left_anti").unionByName(new)
+            return stored.join(new, self._key, "left_anti").unionByName(new)
 
         return self._update(rows, prefer_new)
 
@@ -171,11 +184,20 @@ class Table:
         apply: Callable[[DataFrame, DataFrame], DataFrame],
         batch: BatchId | None = None,
     ) -> int:
+        """Rewrite the partitions that already hold a key of ``rows``, and add to the others."""
         if not self.has_files():
             return self.append(rows, batch)
-        partitions = F.collect_set(self._partition())
-        rows, touched = checkpoint_and_measure(enforce(rows, self.spec), partitions)
-        return self.rewrite(touched, apply(self.read(touched), rows), batch) if touched else 0
+        rows = enforce(rows, self.spec)
+        if self._folder_column is None:
+            return self.rewrite([""], apply(self.read(), rows), batch)
+        extent = F.struct(F.collect_set(self._partition()), F.count("*"))
+        rows, (partitions, count) = checkpoint_and_measure(rows, extent)
+        clashing = self.partitions_of(self._matching(rows, partitions, count))
+        return self.rewrite(clashing, apply(self.read(clashing), rows), batch)
+
+    def _matching(self, rows: DataFrame, partitions: Collection[str], count: int) -> DataFrame:
+        keys = broadcast_if_small(rows.select(self._key), count)
+        return self.read(partitions).join(keys, self._key, "left_semi")
 
     def _manifest(self) -> _Manifest:
         version = self.version()
@@ -200,15 +222,17 @@ class Table:
         """Publish ``manifest`` extended by ``rows``, unless that would change nothing."""
         if batch and manifest.last_batches.get(batch.stream, -1) >= batch.number:
             return 0
-        with Draft(self._versions) as draft:
-            written = self._write_files(enforce(rows, self.spec), draft.path)
-            if not written and self.version() and manifest == self._manifest():
-                return 0
+        only_adds = manifest == self._manifest()
+        part = _ADDED if only_adds else _REWRITTEN
+        with Draft(self._versions, manifest.version + 1) as draft:
+            written = self._write_files(enforce(rows, self.spec), f"{draft.path}/{part}")
             if written:
-                folders = self._data_folders(draft.path)
-                self._verify_key([f"{draft.path}/{folder}" for folder in folders])
-                version = version_name(draft.number)
-                manifest.folders |= {f"{version}/{f}": f.partition("=")[2] for f in folders}
+                folders = self._data_folders(f"{draft.path}/{part}")
+                self._verify_key([f"{draft.path}/{part}/{folder}" for folder in folders])
+                home = f"{version_name(draft.number)}/{part}"
+                manifest.folders |= {f"{home}/{f}": f.partition("=")[2] for f in folders}
+            elif only_adds and manifest.version:
+                return 0
             if batch:
                 manifest.last_batches[batch.stream] = batch.number
             self._publish(draft, manifest)
@@ -245,5 +269,6 @@ class Table:
             raise DuplicateKeyError(f"repeated key in {self.spec.name}: {example.asDict()}")
 
     def _publish(self, draft: Draft, manifest: _Manifest) -> None:
+        manifest.version = draft.number
         self._versions.files.write_text(f"{draft.path}/{_MANIFEST}", json.dumps(asdict(manifest)))
         draft.publish()

@@ -7,13 +7,14 @@ this needs a file system that renames folders atomically.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
 from swapmill.store.files import FileSystem
 
-_PREFIX = "version-"
+VERSION_PREFIX = "version-"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -21,7 +22,7 @@ class ConcurrentWriteError(RuntimeError):
 
 
 def version_name(number: int) -> str:
-    return f"{_PREFIX}{number:08d}"
+    return f"{VERSION_PREFIX}{number:08d}"
 
 
 class Versions:
@@ -38,21 +39,21 @@ class Versions:
     def latest(self) -> int:
         """The number of the newest version, or 0 if there is none."""
         if not self._known:
-            names = self.files.names(self.location, _PREFIX)
-            self._known = int(names[-1].removeprefix(_PREFIX)) if names else 0
+            names = self.files.names(self.location, VERSION_PREFIX)
+            self._known = int(names[-1].removeprefix(VERSION_PREFIX)) if names else 0
         while self.files.exists(self.path(self._known + 1)):
             self._known += 1
         return self._known
 
 
 class Draft:
-    """The next version while it is being written. Leaving the block unpublished discards it."""
+    """A version while it is being written. Leaving the block unpublished discards it."""
 
-    def __init__(self, versions: Versions):
+    def __init__(self, versions: Versions, number: int):
         self._versions = versions
         self._name = f"_draft-{uuid.uuid4().hex}"
-        self.number = versions.latest() + 1
-        self.path = f"{versions.location}/{self._name}"
+        self.number = number
+        self.path = posixpath.join(posixpath.dirname(versions.location), self._name)
 
     def __enter__(self) -> Draft:
         return self
@@ -63,6 +64,7 @@ class Draft:
     def publish(self) -> str:
         """Make the draft visible and return its new path."""
         files, target = self._versions.files, self._versions.path(self.number)
+        files.make_folder(self._versions.location)
         renamed = not files.exists(target) and files.rename(self.path, target)
         # Renaming onto a folder that appeared just now moves the draft inside it, still hidden.
         if not renamed or files.exists(f"{target}/{self._name}"):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -17,7 +16,7 @@ from swapmill.session import in_parallel
 from swapmill.sources import feed
 from swapmill.sources.feed import CHAIN_ORDER, POSITION_KEY, FeedScope
 from swapmill.store import BatchId, Store, Table
-from swapmill.streaming.runner import Pace, read_stream, run_stream
+from swapmill.streaming.runner import Pace, Step, read_stream, run_stream
 
 
 def _log_table(name: str, *columns: str) -> TableSpec:
@@ -147,9 +146,9 @@ def _total_once(
     store: Store,
     spec: TableSpec,
     events: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
-    totals: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    parse: Step,
+    totals: Step,
+    combine: Step,
     pace: Pace,
 ) -> Table:
     """Fold each log into a table of totals exactly once, with a ledger of the logs counted.

@@ -1,24 +1,25 @@
-"""Jobs that follow the landed lookups. They keep best answers, so a repeated batch is harmless."""
+"""Jobs that follow the landed lookups. The best answer counts, in whatever order they come."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from swapmill.operators.gas import completed, first_answers, usable_answers
 from swapmill.operators.labels import (
+    classify_code,
     code_sizes,
     contract_candidates,
-    judge,
     latest_code_sizes,
+    relabel,
     with_current_label,
 )
 from swapmill.schemas import ACCOUNT_CODE, FETCHED_AT, RECEIPTS, TXS, Field, TableSpec
 from swapmill.scratch import checkpoint
 from swapmill.store import BatchId, Store, Table
-from swapmill.streaming.runner import Pace, read_stream, run_stream
+from swapmill.streaming.runner import Handler, Pace, Step, read_stream, run_stream
 
 GAS_ANSWERS = TableSpec(
     "gas_answers",
@@ -30,7 +31,6 @@ GAS_ANSWERS = TableSpec(
         Field("gas_price", "bigint"),
     ),
     key=("tx_hash",),
-    bucket_by=("tx_hash",),
 )
 
 LIVE_GAS = TableSpec(
@@ -59,52 +59,64 @@ CODE_CANDIDATES = TableSpec(
 
 CODE_ANSWERS = TableSpec(
     "code_answers",
-    (Field("address", "binary", required=True), FETCHED_AT, Field("code_bytes", "int", required=True)),
+    (
+        Field("address", "binary", required=True),
+        FETCHED_AT,
+        Field("code_bytes", "int", required=True),
+    ),
     key=("address",),
-    bucket_by=("address",),
 )
 
 
 def match_gas(store: Store, receipts_path: str, transactions_path: str, pace: Pace = Pace()) -> Table:
     """Pair receipt and transaction lookups into a gas table, however far apart they land."""
-    answers, gas = store.table(GAS_ANSWERS), store.table(LIVE_GAS)
-
-    def pair(batch: DataFrame, _: BatchId) -> None:
-        gas.upsert(completed(_keep_best(answers, batch, first_answers)))
-
+    gas = store.table(LIVE_GAS)
+    pair = _on_better_answers(
+        store.table(GAS_ANSWERS), first_answers, lambda answers: gas.upsert(completed(answers))
+    )
     receipts = read_stream(store.spark, receipts_path, RECEIPTS, pace)
     transactions = read_stream(store.spark, transactions_path, TXS, pace)
     run_stream(store, LIVE_GAS.name, usable_answers(receipts, transactions), pair, pace)
     return gas
 
 
-def upsert_labels(store: Store, path: str, run_time: datetime, pace: Pace = Pace()) -> Table:
+def upsert_labels(
+    store: Store, path: str, run_time: datetime | None = None, pace: Pace = Pace()
+) -> Table:
     """Judge senders as their bytecode lookups land. The newest answer decides, whenever it comes.
 
     The candidates and their labels are recorded when the stream first starts. Every verdict is
     derived from that record, so a later answer can undo an earlier one without a trace.
     """
-    candidates, answers = store.table(CODE_CANDIDATES), store.table(CODE_ANSWERS)
+    candidates = store.table(CODE_CANDIDATES)
     if not candidates.version():
         labels = store.labels.read()
         senders = contract_candidates(store.raw_swaps.read(), labels)
         candidates.replace(with_current_label(senders, labels))
 
-    def relabel(batch: DataFrame, _: BatchId) -> None:
-        sizes = _keep_best(answers, batch, latest_code_sizes)
-        store.labels.upsert(judge(candidates.read(), sizes, run_time))
+    def judge(sizes: DataFrame) -> None:
+        now = run_time or datetime.now(UTC)
+        store.labels.upsert(relabel(candidates.read(), classify_code(sizes), now))
 
+    handle = _on_better_answers(store.table(CODE_ANSWERS), latest_code_sizes, judge)
     lookups = read_stream(store.spark, path, ACCOUNT_CODE, pace)
-    run_stream(store, "label_upserts", code_sizes(lookups), relabel, pace)
+    run_stream(store, "label_upserts", code_sizes(lookups), handle, pace)
     return store.labels
 
 
-def _keep_best(answers: Table, batch: DataFrame, best: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge a batch into the stored best answers, and return those of the batch's keys."""
-    arrived = checkpoint(best(batch))
-    if not answers.has_files():
-        answers.append(arrived)
-        return arrived
-    answers.merge(arrived, best)
-    stored = answers.read(answers.partitions_of(arrived))
-    return stored.join(arrived, list(answers.spec.key), "left_semi")
+def _on_better_answers(answers: Table, best: Step, apply: Callable[[DataFrame], object]) -> Handler:
+    """A batch handler that passes to ``apply`` the answers which beat all earlier ones.
+
+    ``answers`` logs those and is only ever appended to. It is written last, so a batch that is
+    repeated after a stop finds the same improvements again.
+    """
+
+    def handle(batch: DataFrame, _: BatchId) -> None:
+        better = checkpoint(best(batch))
+        if answers.has_files():
+            earlier = answers.matching(better)
+            better = checkpoint(best(earlier.unionByName(better)).subtract(earlier))
+        apply(better)
+        answers.append(better)
+
+    return handle

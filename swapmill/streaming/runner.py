@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from swapmill.schemas import TableSpec
 from swapmill.store import BatchId, Store
 
+Step = Callable[[DataFrame], DataFrame]
+Handler = Callable[[DataFrame, BatchId], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,20 +29,17 @@ class Pace:
 
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, pace: Pace) -> DataFrame:
-    """Stream the Parquet files at ``path``: one file, a landing folder or an append-only table."""
-    size = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
+    """Stream the Parquet files at ``path``: one file, a landing folder or a table's arrivals."""
+    if pace.max_files:
+        size = {"maxFilesPerTrigger": pace.max_files}
+    else:
+        size = {"maxBytesPerTrigger": pace.max_bytes}
     # By default Spark skips files dated a week before the newest, as a late copy may well be.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **size)
     return reader.schema(spec.ddl).parquet(path)
 
 
-def run_stream(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, BatchId], object],
-    pace: Pace,
-) -> None:
+def run_stream(store: Store, name: str, stream: DataFrame, handle: Handler, pace: Pace) -> None:
     """Feed ``stream`` to ``handle``, resuming where the store's stream ``name`` left off.
 
     After a stop, Spark offers the unfinished batch again under the same id. ``handle`` must
