@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swapmill.functions.amounts import magnitude, negate, size
 from swapmill.functions.times import period_number, utc_date
+from swapmill.operators.enrich import with_labels
 from swapmill.operators.labels import MAX_PLAIN_CODE_BYTES, named_addresses
 from swapmill.operators.ordered import SLICE_SECONDS, Ordering
 from swapmill.operators.ranking import number_rows, top_per_group, top_rows
@@ -14,26 +15,30 @@ from swapmill.operators.swaps import SWAP_ORDER, two_sided, with_block_date
 from swapmill.scratch import lookup_table
 
 
-def trader_totals(facts: DataFrame) -> DataFrame:
-    """Signed sums of both amounts and the number of swaps per trader and flow source."""
-    return facts.groupBy("trader", "flow_source").agg(
+def trader_totals(facts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each trader's current flow source, signed sums of both amounts and number of swaps."""
+    totals = facts.groupBy("trader").agg(
         F.expr("sum(amount0) AS sum_amount0"),
         F.expr("sum(amount1) AS sum_amount1"),
         F.expr("count(*) AS swaps"),
     )
+    return with_labels(totals, labels).select("trader", "flow_source", *totals.columns[1:])
 
 
-def top_traders(facts: DataFrame, limit: int) -> DataFrame:
+def top_traders(facts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The traders who paid the most token0 into the pools, net of what they took out."""
-    return top_rows(trader_totals(facts), ["-sum_amount0", "trader", "flow_source"], limit)
+    return top_rows(trader_totals(facts, labels), ["-sum_amount0", "trader"], limit)
 
 
-def flow_source_breakdown(facts: DataFrame) -> DataFrame:
-    """Swaps, and swaps by contracts, per flow source, with its ``place`` by size."""
-    mix = facts.groupBy("flow_source").agg(
-        F.expr("count(*) AS swaps"), F.expr("count_if(is_contract) AS contract_swaps")
+def flow_source_breakdown(facts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Swaps, and swaps by contracts, per current flow source, with its ``place`` by size."""
+    mix = (
+        with_labels(facts.groupBy("trader").count(), labels)
+        .groupBy("flow_source")
+        .agg(F.expr("sum(count) AS swaps"), F.expr("sum(IF(is_contract, count, 0)) AS contract_swaps"))
     )
-    return number_rows(mix, [], ["-swaps", "flow_source"]).withColumn("place", F.expr("int(place)"))
+    ranked = number_rows(mix, [], ["-swaps", "flow_source"])
+    return ranked.withColumn("place", F.expr("int(place)"))
 
 
 def trader_positions(swaps: DataFrame) -> DataFrame:

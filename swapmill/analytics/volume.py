@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmill.functions.amounts import magnitude
+from swapmill.operators.enrich import with_labels
 from swapmill.operators.swaps import by_transaction, pool_kind, with_block_date, with_usd_volume
 from swapmill.schemas import AGGREGATOR
 from swapmill.scratch import checkpoint
@@ -33,22 +34,31 @@ def daily_volume(facts: DataFrame, tokens: DataFrame, prices: DataFrame) -> Data
 
 
 def hooked_vs_static(
-    facts: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame
+    facts: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """Per day and pair, how hooked and static pools share the traders, volume and fees."""
     terms = pools.select("pool_address", "fee_bps", pool_kind())
     market = ["block_date", "token0", "token1"]
-    totals = (
+    per_trader = (
         with_usd_volume(facts.join(terms, "pool_address"), tokens, prices)
-        .groupBy(*market, "pool_kind")
+        .groupBy(*market, "pool_kind", "trader")
         .agg(
             F.expr("count(*) AS swaps"),
-            F.expr("count(DISTINCT trader) AS traders"),
-            F.expr(f"count_if(flow_source = '{AGGREGATOR}') AS aggregator_swaps"),
             F.expr("sum(volume_usd) AS volume_usd"),
             F.expr("sum(volume_usd * coalesce(fee_bps, 0) / 10000) AS fee_usd"),
         )
     )
+    totals = (
+        with_labels(per_trader, labels)
+        .groupBy(*market, "pool_kind")
+        .agg(
+            F.expr("sum(swaps) AS swaps"),
+            F.expr("count(*) AS traders"),
+            F.expr(f"sum(IF(flow_source = '{AGGREGATOR}', swaps, 0)) AS aggregator_swaps"),
+            F.expr("sum(volume_usd) AS volume_usd"),
+            F.expr("sum(fee_usd) AS fee_usd"),
+        )
+    )
     both_kinds = F.sum("volume_usd").over(Window.partitionBy(market))
     return totals.withColumn("volume_share", F.try_divide("volume_usd", both_kinds))
 

@@ -112,6 +112,13 @@ def _show(rows: DataFrame, limit: int = 1000) -> None:
     as_text(rows).show(limit, truncate=False)
 
 
+def _deliver(call: Call, result: DataFrame) -> None:
+    if call.output:
+        result.write.parquet(call.output)
+    else:
+        _show(result, call.limit)
+
+
 def _show_verdict(report: DataFrame) -> int:
     _show(report)
     return 0 if report.where("NOT passed").isEmpty() else 1
@@ -195,6 +202,12 @@ def _restore(call: Call) -> None:
     export.restore_facts(call.store, call.exports, run_date(call.now))
 
 
+@_command("changes", "--exports", "--since", "--run-time", "--output", "--limit")
+def _changes(call: Call) -> None:
+    """List the facts that differ between the export of an earlier day and that of the run."""
+    _deliver(call, export.changes_between(call.spark, call.exports, call.since, run_date(call.now)))
+
+
 @_command("export", "--responses", "--exports", "--gas", "--tokens", "--labels", "--run-time")
 def _manual_export(call: Call) -> None:
     """Enrich swaps from landed API responses and write them as CSV, without a store."""
@@ -295,7 +308,7 @@ def _volume(call: Call) -> None:
 @_command("traders", "--store", "--limit")
 def _traders(call: Call) -> None:
     """Show the traders with the largest net flow of token0."""
-    _show(traders.top_traders(call.store.facts.read(), call.limit))
+    _show(traders.top_traders(call.store.facts.read(), call.store.labels.read(), call.limit))
 
 
 @_command("gas", "--store")
@@ -307,11 +320,7 @@ def _gas(call: Call) -> None:
 @_command("query", "name", "--data", "--output", "--limit")
 def _query(call: Call) -> None:
     """Run one of the ready-made queries over a folder of input tables."""
-    result = all_queries()[call.name](call.spark, call.data_dir)
-    if call.output:
-        result.write.parquet(call.output)
-    else:
-        _show(result, call.limit)
+    _deliver(call, all_queries()[call.name](call.spark, call.data_dir))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

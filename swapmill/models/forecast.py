@@ -45,7 +45,7 @@ def forecast_swaps(swaps: DataFrame, pools: DataFrame, start: datetime) -> Estim
     ahead = checkpoint(
         seasonal.withColumns(
             {
-                "forecast_swaps": F.col("season") * seen / expected,
+                "forecast_swaps": F.bround(F.col("season") * seen / expected, 6),
                 "baseline": F.expr(f"avg(IF({past}, actual_swaps, NULL))").over(pool),
             }
         ).where(f"NOT {past}")

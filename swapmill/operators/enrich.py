@@ -49,13 +49,6 @@ def unseen_hops(swaps: DataFrame, stored: DataFrame) -> DataFrame:
     return in_transaction.number(once, "hop_index").where("is_new").drop("is_new", "log_before")
 
 
-def newest_hops(swaps: DataFrame, limit: int) -> DataFrame:
-    """The newest ``limit`` swaps with their hop numbers. No other transaction is numbered."""
-    newest = lookup_table(top_rows(swaps.select("block_time", *LOG_KEY), NEWEST_FIRST, limit))
-    legs = swaps.join(newest, "tx_hash", "left_semi")
-    return by_transaction(swaps).number(legs, "hop_index").join(newest, list(LOG_KEY), "left_semi")
-
-
 def with_hops_as_first_stored(swaps: DataFrame, earlier_run: datetime) -> DataFrame:
     """The ``hop_index`` that each swap's fact has after a run at ``earlier_run`` and one now.
 
@@ -98,3 +91,18 @@ def build_facts(
 ) -> DataFrame:
     """One fact per swap in a target pool. Legs in other pools do not count as hops."""
     return enrich(with_hop_index(fact_swaps(swaps, pools)), gas, prices, labels)
+
+
+def newest_facts(
+    swaps: DataFrame, gas: DataFrame, prices: DataFrame, labels: DataFrame, limit: int
+) -> DataFrame:
+    """The facts of the newest ``limit`` swaps, with their ``place``.
+
+    The swaps are chosen first, so the large tables are only scanned for them and never shuffled.
+    """
+    keys = swaps.select("block_time", *LOG_KEY, F.expr("trader AS address"))
+    newest = lookup_table(top_rows(keys, NEWEST_FIRST, limit).drop("block_time"))
+    legs = by_transaction(swaps).number(swaps.join(newest, "tx_hash", "left_semi"), "hop_index")
+    gas, labels = gas.join(newest, "tx_hash", "left_semi"), labels.join(newest, "address", "left_semi")
+    facts = enrich(legs, gas, prices, labels)
+    return facts.join(newest, list(LOG_KEY)).selectExpr("place", *FACT_COLUMNS)

@@ -13,10 +13,10 @@ from swapmill.functions.columns import no_rows, sort_columns
 from swapmill.operators.conform import convert
 from swapmill.operators.swaps import NEWEST_FIRST
 from swapmill.operators.text_enrich import enrich_text_swaps
-from swapmill.plans.intake import unpack_responses
+from swapmill.quality.comparisons import export_changes
 from swapmill.session import configure
 from swapmill.sources.label_file import accepted_labels, read_label_lines
-from swapmill.sources.responses import read_responses
+from swapmill.sources.responses import parse_responses, read_responses, unpack_swaps
 from swapmill.sources.tables import read_table
 from swapmill.store import Store
 from swapmill.store.exports import Export, export_path, read_export, write_export
@@ -44,6 +44,12 @@ def restore_facts(store: Store, folder: str, day: date) -> int:
     return restored
 
 
+def changes_between(spark: SparkSession, folder: str, earlier: date, later: date) -> DataFrame:
+    """What a consumer who loaded one day's export must apply to arrive at another day's."""
+    snapshots = [read_export(spark, export_path(spark, folder, day)) for day in (earlier, later)]
+    return export_changes(*snapshots).withColumn("log_index", F.expr("int(log_index)"))
+
+
 def manual_export(
     spark: SparkSession,
     swaps: str | DataFrame,
@@ -62,7 +68,7 @@ def manual_export(
     """
     configure(spark)
     if isinstance(swaps, str):
-        swaps = unpack_responses(read_responses(spark, swaps)).swaps
+        swaps = unpack_swaps(parse_responses(read_responses(spark, swaps)))
     enriched = enrich_text_swaps(
         swaps,
         read_table(spark, gas, schemas.TX_GAS) if _available(spark, gas) else None,

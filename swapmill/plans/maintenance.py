@@ -13,7 +13,7 @@ from swapmill.operators.swaps import in_target_pools
 from swapmill.quality.checks import check_hop_indices
 from swapmill.quality.comparisons import reconcile
 from swapmill.schemas import LOG_KEY, RAW_SWAPS
-from swapmill.scratch import checkpoint, checkpoint_and_count, lookup_table
+from swapmill.scratch import checkpoint, lookup_table
 from swapmill.sources.feed import valid_swaps
 from swapmill.store import Store, Table
 
@@ -30,28 +30,26 @@ def repair_stale_facts(store: Store, pools: DataFrame) -> DataFrame:
     Only the days that hold such facts are rewritten, all in one step. Returns the old and new
     values of each corrected fact.
     """
-    legs = in_target_pools(store.raw_swaps.read(), pools).select(*LOG_KEY)
-    right = with_gas(with_hop_index(legs), store.gas.read())
-    stored = store.facts.read().withColumnsRenamed(
-        {"hop_index": "old_hop_index", "gas_used": "old_gas_used"}
-    )
-    corrected, count = checkpoint_and_count(
-        stored.join(right, list(LOG_KEY)).where(
-            "old_hop_index IS DISTINCT FROM hop_index OR old_gas_used IS DISTINCT FROM gas_used"
-        )
-    )
-    store.facts.upsert(corrected)
-    log.info("corrected %d facts", count)
-    broken = check_hop_indices(store.facts.read()).first()["broken_transactions"]
+    key, facts = list(LOG_KEY), store.facts
+    legs = in_target_pools(store.raw_swaps.read(), pools).select(key)
+    values = "struct(hop_index, gas_used)"
+    right = with_gas(with_hop_index(legs), store.gas.read()).selectExpr(*key, f"{values} AS new")
+    stored = facts.read().selectExpr(*key, "block_time", f"{values} AS old")
+    stale = lookup_table(stored.join(right, key).where("old IS DISTINCT FROM new"))
+
+    days = facts.partitions_of(stale)
+    merged = facts.read(days).join(stale.select(*key, "new"), key, "left")
+    corrected = {
+        name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in ("hop_index", "gas_used")
+    }
+    facts.rewrite(days, merged.withColumns(corrected))
+    log.info("corrected facts on %d days", len(days))
+
+    broken = check_hop_indices(facts.read()).first()["broken_transactions"]
     if broken:
         raise BrokenHopsError(f"{broken} transactions have legs without facts; refresh first")
-    return corrected.selectExpr(
-        *LOG_KEY,
-        "old_hop_index",
-        "hop_index AS new_hop_index",
-        "old_gas_used",
-        "gas_used AS new_gas_used",
-    )
+    changes = [f"{side}.{name} AS {side}_{name}" for name in corrected for side in ("old", "new")]
+    return stale.selectExpr(*key, *changes)
 
 
 def heal_raw_swaps(

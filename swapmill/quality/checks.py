@@ -113,16 +113,16 @@ def enrichment_coverage(facts: DataFrame) -> DataFrame:
 
 def broken_hop_sequences(facts: DataFrame) -> DataFrame:
     """The transactions whose hop numbers are wrong, with the numbers as they are stored."""
+    broken = _misnumbered(facts).groupBy("tx_hash").agg(F.expr("count(*) AS wrong_hops"))
     hops = "sort_array(collect_list(struct(log_index, hop_index))).hop_index"
     return (
-        with_hop_index(facts, "true_hop")
+        facts.join(broken, "tx_hash")
         .groupBy("tx_hash")
         .agg(
             F.expr("count(*) AS swap_count"),
-            F.expr("count_if(hop_index IS DISTINCT FROM true_hop) AS wrong_hops"),
+            F.expr("max(wrong_hops) AS wrong_hops"),
             F.expr(f"array_join(CAST({hops} AS array<string>), ',', '') AS stored_hops"),
         )
-        .where("wrong_hops > 0")
     )
 
 

@@ -8,16 +8,14 @@ from swapmill.analytics import pools, traders, transactions, volume
 from swapmill.functions.ids import as_text
 from swapmill.functions.times import first_day
 from swapmill.operators.enrich import (
-    enrich,
-    newest_hops,
+    newest_facts,
     with_gas,
     with_hop_index,
     with_labels,
     with_prices,
 )
 from swapmill.operators.prices import PRICE_DAYS
-from swapmill.operators.ranking import top_rows
-from swapmill.operators.swaps import NEWEST_FIRST, in_target_pools, since
+from swapmill.operators.swaps import in_target_pools, since
 from swapmill.queries.common import EARLIER_RUN_TIME, RUN_DATE, labelled_swaps, target_swaps
 from swapmill.sources.tables import Dataset
 
@@ -46,10 +44,10 @@ def target_pool_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 newest facts with all 15 columns. Only those swaps are enriched."""
+    """The 100 newest facts with all 15 columns."""
     data = Dataset(spark, data_dir)
-    facts = enrich(newest_hops(target_swaps(data), LISTED_ROWS), data.gas, data.prices, data.labels)
-    return as_text(top_rows(facts, NEWEST_FIRST, LISTED_ROWS))
+    lookups = data.gas, data.prices, data.labels
+    return as_text(newest_facts(target_swaps(data), *lookups, LISTED_ROWS))
 
 
 def daily_volume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +67,8 @@ def daily_volume_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 def hooked_vs_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hooked and static target pools share each pair's daily traders, volume and fees."""
     data = Dataset(spark, data_dir)
-    facts = labelled_swaps(data)
-    return as_text(volume.hooked_vs_static(facts, data.pools, data.tokens, data.prices))
+    lookups = data.pools, data.tokens, data.prices, data.labels
+    return as_text(volume.hooked_vs_static(target_swaps(data), *lookups))
 
 
 def rolling_pool_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +90,20 @@ def pool_trader_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trader_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net amounts and swap count of every trader in the target pools."""
-    return as_text(traders.trader_totals(labelled_swaps(Dataset(spark, data_dir))))
+    data = Dataset(spark, data_dir)
+    return as_text(traders.trader_totals(target_swaps(data), data.labels))
 
 
 def top_traders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 traders with the largest net flow of token0 into the target pools."""
-    return as_text(traders.top_traders(labelled_swaps(Dataset(spark, data_dir)), LISTED_ROWS))
+    data = Dataset(spark, data_dir)
+    return as_text(traders.top_traders(target_swaps(data), data.labels, LISTED_ROWS))
 
 
 def flow_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label mix of the facts: swaps and contract swaps per flow source, largest first."""
-    return traders.flow_source_breakdown(labelled_swaps(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return traders.flow_source_breakdown(target_swaps(data), data.labels)
 
 
 def top_unlabelled_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,14 @@ REQUIRED_SETTINGS = {
 LOCAL_SETTINGS = {
     # On one machine, listing folders directly is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Tasks are cheap to start there, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream that runs for weeks must not keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs generate far more classes than the default of 100 keeps compiled.

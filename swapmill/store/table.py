@@ -96,18 +96,13 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Given ``partitions``, no other folder is even listed."""
         manifest = self._manifest()
-        rows = self._scan(
-            *[
-                f"{self.location}/{folder}"
-                for folder, partition in manifest.folders.items()
-                if partitions is None or partition in partitions
-            ]
-        )
+        wanted = [f for f, p in manifest.folders.items() if partitions is None or p in partitions]
+        rows = self._scan(*[f"{self.location}/{folder}" for folder in wanted])
         if manifest.adopted is None:
             return rows
         adopted = self._scan(manifest.adopted)
         if partitions is not None:
-            adopted = adopted.where(self._partition().isin(list(partitions)))
+            adopted = adopted.where(self._partition_name().isin(list(partitions)))
         return rows.unionByName(adopted)
 
     def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
@@ -122,7 +117,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to. Only one name per day or bucket is collected."""
-        return {name for (name,) in rows.select(self._partition()).distinct().collect()}
+        return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Add rows whose keys are known to be new."""
@@ -141,14 +136,14 @@ class Table:
         manifest = self._manifest()
         manifest.folders = {f: p for f, p in manifest.folders.items() if p not in partitions}
         if manifest.adopted and partitions:
-            untouched = ~self._partition().isin(list(partitions))
+            untouched = ~self._partition_name().isin(list(partitions))
             rows = enforce(rows, self.spec).union(self._scan(manifest.adopted).where(untouched))
             manifest.adopted = None
         return self._write(rows, manifest, batch)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the keys of ``rows``. Only their partitions are searched."""
-        sizes = dict(rows.groupBy(self._partition()).count().collect())
+        sizes = dict(rows.groupBy(self._partition_name()).count().collect())
         return self._matching(rows, sizes, sum(sizes.values()))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -190,7 +185,7 @@ class Table:
         rows = enforce(rows, self.spec)
         if self._folder_column is None:
             return self.rewrite([""], apply(self.read(), rows), batch)
-        extent = F.struct(F.collect_set(self._partition()), F.count("*"))
+        extent = F.struct(F.collect_set(self._partition_name()), F.count("*"))
         rows, (partitions, count) = checkpoint_and_measure(rows, extent)
         clashing = self.partitions_of(self._matching(rows, partitions, count))
         return self.rewrite(clashing, apply(self.read(clashing), rows), batch)
@@ -213,11 +208,14 @@ class Table:
 
     def _partition(self) -> Column:
         if self.spec.day_of:
-            return utc_date(self.spec.day_of).cast("string")
+            return utc_date(self.spec.day_of)
         if self.spec.bucket_by:
-            return F.pmod(F.xxhash64(*self.spec.bucket_by), self._manifest().buckets).cast("string")
+            return F.pmod(F.xxhash64(*self.spec.bucket_by), self._manifest().buckets)
         return F.lit("")
 
+    def _partition_name(self) -> Column:
+        return self._partition().cast("string")
+
     def _write(self, rows: DataFrame, manifest: _Manifest, batch: BatchId | None = None) -> int:
         """Publish ``manifest`` extended by ``rows``, unless that would change nothing."""
         if batch and manifest.last_batches.get(batch.stream, -1) >= batch.number:
@@ -253,7 +251,7 @@ class Table:
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*folders)
         for name in self.spec.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)
-        writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(path)
+        writer.parquet(path)
         return written.get["rows"]
 
     def _data_folders(self, path: str) -> list[str]:

@@ -219,7 +219,11 @@ class Awkward:
     def _code(self) -> list[dict]:
         codes = [None, b"", b"\x01\x02", b"\x01\x02\x03", b"\xf1\x02\x03", b"\x60" * 500]
         return [
-            {"address": self._pick(self._accounts), "code": self._pick(codes), "fetched_at": at(f"2{n % 2} 00")}
+            {
+                "address": self._pick(self._accounts),
+                "code": self._pick(codes),
+                "fetched_at": at(f"2{n % 2} 00"),
+            }
             for n in range(90)
         ]
 

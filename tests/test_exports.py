@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from swapmill import schemas
-from swapmill.plans.export import export_facts, manual_export, restore_facts
+from swapmill.plans.export import changes_between, export_facts, manual_export, restore_facts
 from swapmill.plans.intake import unpack_responses
 from swapmill.plans.validate import VALIDATION_REPORTS, validate
 from swapmill.quality import checks
@@ -75,6 +75,18 @@ def test_a_rerun_replaces_the_export_of_its_own_day_only(spark, tmp_path):
     assert sizes == [1, 2]
 
 
+def test_changes_between_two_exports(spark, tmp_path):
+    folder, yesterday = str(tmp_path), RUN_DATE - timedelta(days=1)
+    export_facts(frame(spark, SWAP_FACTS, [fact("a", n) for n in (1, 2, 3)]), folder, yesterday)
+    today = [fact("a", 2), fact("a", 3, flow_source="", gas_used=0), fact("a", 4)]
+    export_facts(frame(spark, SWAP_FACTS, today), folder, RUN_DATE)
+    assert tuples(changes_between(spark, folder, yesterday, RUN_DATE).drop("tx_hash")) == [
+        (1, "removed", None),
+        (3, "changed", "flow_source,gas_used"),
+        (4, "added", None),
+    ]
+
+
 def test_hostile_text_survives_export_and_restore(spark, store):
     rows = [fact(n, flow_source=text, amount1=10**38 - 1) for n, text in enumerate(TEXTS)]
     facts = frame(spark, SWAP_FACTS, rows)
