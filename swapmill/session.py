@@ -9,11 +9,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results depend on these, so they are always applied.
 REQUIRED_SETTINGS = {
     # Days, hours and exported times are UTC.
     "spark.sql.session.timeZone": "UTC",
     # A sum beyond 38 digits must fail rather than turn into null.
     "spark.sql.ansi.enabled": "true",
+}
+
+# Only speed depends on these, so a value that the session already has is respected.
+TUNING = {
     # A router or a popular token can hold a third of the rows on one side of a join. Spark
     # splits such partitions, here even when that costs the next step another shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -29,13 +34,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.limit.initialNumPartitions": "256",
 }
 
-LOCAL_SETTINGS = {
+LOCAL_TUNING = {
     # On one machine, listing folders directly is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Tasks are cheap to start there, so even a small shuffle is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# These can only be chosen when a session is started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream that runs for weeks must not keep the checkpoints of all its batches.
@@ -54,8 +60,9 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was started elsewhere."""
-    settings = REQUIRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})
-    for key, value in settings.items():
+    tuning = TUNING | (LOCAL_TUNING if is_local(spark) else {})
+    unset = {key: value for key, value in tuning.items() if spark.conf.get(key, None) is None}
+    for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 

@@ -15,9 +15,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        return self._fs.isFile(self._path(path))
-
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 
