@@ -19,11 +19,16 @@ from swapmill.llm import text
 from swapmill.llm.arrays import Ragged, bounds_of, portions
 
 # How much text is encoded at a time. More of it means fewer searches of the known pieces.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 5 << 20
 
 # A worker forgets the pieces that it knows once they take more memory than this.
 _MEMO_BYTES = 48 << 20
 
+# The library is fastest on about this much text per call.
+_CALL_BYTES = 1 << 11
+
+_BYTE_LEVEL, _BY_WORDS = "byte level", "by words"
+
 # The split pattern of word-level BPE files, which drops white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = (
@@ -66,13 +71,13 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._wordwise = _splits_at_words(json.loads(definition))
+        self._splitting = _known_splitting(json.loads(definition))
         self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
         if self._pieces.nbytes + self._ids.values.nbytes + self._ids.bounds.nbytes > _MEMO_BYTES:
             self._forget()
-        cuts = _word_cuts(texts) if self._wordwise else np.unique(texts.bounds)
+        cuts = _word_cuts(texts) if self._splitting else np.unique(texts.bounds)
         pieces = Ragged(texts.values, cuts).to_binary().dictionary_encode()
         places = self._places_of(pieces.dictionary)
         ids = self._ids.take(places).take(pieces.indices.to_numpy())
@@ -95,16 +100,30 @@ class BatchEncoder:
 
     def _learn(self, pieces: pa.Array) -> None:
         words = pieces.cast(pa.string()).to_pylist()
+        encode = self._encode_in_one_text if self._splitting == _BY_WORDS else self._encode_apart
         ids, sizes = [self._ids.values], [self._ids.sizes]
-        for first, last in portions(Ragged.from_binary(pieces).bounds, 1 << 12):
-            encoded = self._tokenizer.encode(
-                words[first:last], is_pretokenized=True, add_special_tokens=False
-            )
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=last - first))
+        for first, last in portions(Ragged.from_binary(pieces).bounds, _CALL_BYTES):
+            encoded = encode(words[first:last])
+            ids.append(encoded.values)
+            sizes.append(encoded.sizes)
         self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
 
+    def _encode_apart(self, words: list[str]) -> Ragged:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return Ragged(np.array(encoded.ids, np.uint32), np.searchsorted(encoded.word_ids, range(len(words) + 1)))
+
+    def _encode_in_one_text(self, words: list[str]) -> Ragged:
+        """Twice as fast. The word pattern makes every digit a token, so zeros can part the pieces."""
+        calls = ["0".join(words) + "0", "0"]
+        encoded, zero = self._tokenizer.encode_batch_fast(calls, add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        zeros, expected = np.flatnonzero(ids == zero.ids[0]), np.cumsum([w.count("0") + 1 for w in words])
+        if len(zeros) != expected[-1]:
+            return self._encode_apart(words)
+        partings = zeros[expected - 1]
+        return Ragged(np.delete(ids, partings), np.append(0, partings - np.arange(len(words))))
+
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
     """Byte positions that no match of either known split pattern spans or looks across.
@@ -123,8 +142,8 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _splits_at_words(config: dict) -> bool:
-    """Whether ``_word_cuts`` is known to leave this tokenizer's results as they are."""
+def _known_splitting(config: dict) -> str | None:
+    """How the tokenizer splits, if ``_word_cuts`` is known to leave its results as they are."""
     normalizer, splitter = config.get("normalizer"), config.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first = (splitter.get("pretokenizers") or [splitter])[0]
@@ -133,7 +152,9 @@ def _splits_at_words(config: dict) -> bool:
     added = "".join(token["content"] for token in config.get("added_tokens", []))
     greedy = any(token["lstrip"] or token["rstrip"] for token in config.get("added_tokens", []))
     if greedy or set(added.encode()) & set(text.WHITESPACE + _CLOSING_MARKS):
-        return False
-    if first | byte_level == first:
-        return not normalizers
-    return first | by_words == first and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        return None
+    if first | byte_level == first and not normalizers:
+        return _BYTE_LEVEL
+    if first | by_words == first and all(step in _WORDWISE_NORMALIZERS for step in normalizers):
+        return _BY_WORDS
+    return None
