@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmill.functions.columns import ColumnLike, with_computed_once
+from swapmill.functions.columns import ColumnLike, column, with_computed_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKER = f"end_{uuid.uuid4().hex[:16]}"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def parse_json(text: ColumnLike, fields: str) -> Column:
@@ -15,16 +20,25 @@ def parse_json(text: ColumnLike, fields: str) -> Column:
     return F.from_json(text, fields, _STANDARD_JSON)
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: ColumnLike, fields: str) -> DataFrame:
     """Add the struct column ``name``, holding the declared ``fields`` of the JSON in ``text``.
 
     The struct is null unless the text is exactly one complete JSON object. A field is null if it
     is absent or of another type, so a ``bigint`` field accepts neither ``"7"`` nor ``7.0``.
 
     On its own, ``from_json`` ignores whatever follows the first value and reports broken text
-    like an empty object. Both show once the text is put in an envelope that ends with a marker.
+    like an empty object. So the text is read as the first of two elements of a list, of which the
+    second is a marker. The marker's name is random, so no text can supply it.
     """
-    enveloped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = parse_json(enveloped, f"value struct<{fields}>, complete boolean")
-    unwrapped = F.expr(f"IF({name}.complete, {name}.value, NULL)")
+    enveloped = F.concat(F.lit(f'{{"{_MARKER}":['), column(text), F.lit(f',{{"{_MARKER}":true}}]}}'))
+    parsed = parse_json(enveloped, f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>")
+    elements = F.col(name)[_MARKER]
+    alone = (F.size(elements) == 2) & F.get(elements, 1)[_MARKER]
+    unwrapped = F.when(alone, F.get(elements, 0).dropFields(_MARKER))
     return with_computed_once(rows, **{name: parsed}).withColumn(name, unwrapped)
+
+
+def with_numbers_quoted(text: ColumnLike, keys: Iterable[str]) -> Column:
+    """The JSON text with the numbers under ``keys`` as strings, which keep every digit when read."""
+    value = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(column(text), value, '$1"$2"')

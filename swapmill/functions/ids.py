@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,14 @@ def from_hex(text: ColumnLike) -> Column:
     return F.when(F.octet_length(text) % 2 == 0, F.unhex(digits))
 
 
+def parse_id(text: str) -> bytes:
+    """The id that somebody typed, in either case and with or without a prefix."""
+    found = re.fullmatch(rf"{ANY_PREFIX}((?:[0-9a-f]{{2}})*)", text, re.IGNORECASE)
+    if not text or not found:
+        raise ValueError(f"{text!r} is not an id in hex")
+    return bytes.fromhex(found[1])
+
+
 def parse_address(text: ColumnLike, prefix: str = ANY_PREFIX) -> Column:
     """The address that ``text`` stands for, or null unless it is ``prefix`` and 40 hex digits."""
     digits = 2 * ADDRESS_BYTES

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapmill.functions.amounts import size, whole_tokens
-from swapmill.functions.ids import from_hex
+from swapmill.functions.ids import parse_id
 from swapmill.functions.times import midnight, utc_date
 from swapmill.operators.ordered import Ordering
 
@@ -40,12 +40,12 @@ def in_target_pools(rows: DataFrame, pools: DataFrame) -> DataFrame:
 
 def in_pool(rows: DataFrame, pool: str) -> DataFrame:
     """Keep the rows of one pool, given as hex."""
-    return rows.where(F.col("pool_address") == from_hex(F.lit(pool)))
+    return rows.where(F.col("pool_address") == F.lit(parse_id(pool)))
 
 
 def in_transaction(rows: DataFrame, tx_hash: str) -> DataFrame:
     """The legs of one transaction, given as hex, in the order in which they ran."""
-    return rows.where(F.col("tx_hash") == from_hex(F.lit(tx_hash))).orderBy("log_index")
+    return rows.where(F.col("tx_hash") == F.lit(parse_id(tx_hash))).orderBy("log_index")
 
 
 def by_transaction(swaps: DataFrame) -> Ordering:

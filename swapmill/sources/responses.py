@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmill.functions.documents import parse_json, with_json_object
+from swapmill.functions.documents import parse_json, with_json_object, with_numbers_quoted
 from swapmill.schemas import SWAPS_JSON
 from swapmill.sources.tables import is_table, read_table
 
@@ -22,7 +22,6 @@ SWAP_FIELDS = (
     "sender",
 )
 
-# Every field is read as text, so that no amount passes through a double.
 _SWAP = f"struct<{', '.join(f'{name} string' for name in SWAP_FIELDS)}>"
 
 
@@ -43,7 +42,9 @@ def parse_responses(responses: DataFrame, list_name: str = "swaps") -> DataFrame
     A response with an ``errors`` key has failed, even if it carries part of the data.
     """
     fields = f"data struct<`{list_name}` array<{_SWAP}>>, errors string"
-    parsed = with_json_object(responses, "response", "body", fields)
+    # Spark takes a bare number through a double even on its way into a text column.
+    body = with_numbers_quoted("body", [name for name in SWAP_FIELDS if name != "log_index"])
+    parsed = with_json_object(responses, "response", body, fields)
 
     # Both second looks at the body are taken only for the rare responses that need them: one for
     # an errors key whose value is null, and one for a list with elements that are not objects.
@@ -51,7 +52,7 @@ def parse_responses(responses: DataFrame, list_name: str = "swaps") -> DataFrame
         """response IS NULL OR response.errors IS NOT NULL
         OR (contains(body, '"errors"') AND array_contains(json_object_keys(body), 'errors'))"""
     )
-    elements = parse_json("body", f"data struct<`{list_name}` array<variant>>")["data"][list_name]
+    elements = parse_json(body, f"data struct<`{list_name}` array<variant>>")["data"][list_name]
     one_by_one = F.transform(elements, lambda element: element.try_cast(_SWAP))
     swaps = F.when(~failed, F.coalesce(F.col("response.data")[list_name], one_by_one))
     return parsed.select("response_id", swaps.alias("swaps"))

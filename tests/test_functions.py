@@ -76,7 +76,12 @@ def test_hours_are_fractional_and_signed(spark):
 
 
 @pytest.mark.parametrize(
-    "text", [None, "", "null", "[{}]", "7", '{"n":1', '{"n":1}}', '{"n":1} x', "{'n':1}", '{"n":1,}']
+    "text",
+    [
+        *(None, "", "null", "[{}]", "7", '""', '{"n":1', '{"n":1}}', '{"n":1} x', "{'n':1}", '{"n":1,}'),
+        *('{"n":5},"x":1', '{"n":5},"value":{"n":9}', '{"n":5},{"n":6}', '{"n":5}]}', '{"n":5}],"x":[1'),
+        *('{"n":[1]},{"n":6}', '{"n":{"n":1}', '{"n":5},{"complete":true}]}'),
+    ],
 )
 def test_text_that_is_not_one_json_object_gives_null(spark, text):
     parsed = with_json_object(literal_rows(spark, [(text,)], "x string"), "y", "x", "n bigint")
