@@ -36,7 +36,9 @@ def just_in_time_liquidity(changes: DataFrame, swaps: DataFrame) -> DataFrame:
     """
     venue = ["pool_address", "block_number"]
     pair = ["tx_hash", "log_index", "removal_log_index", "pool_address", "provider", "block_number"]
-    in_block = Ordering.by_position(changes, [*POSITION_KEY, "block_number"], ["log_index", "tx_hash"])
+    changes, in_block = Ordering.by_range(
+        checkpoint(changes), [*POSITION_KEY, "block_number"], ["log_index", "tx_hash"]
+    )
     pairs, pair_count = checkpoint_and_count(
         in_block.following(changes, removal_log_index="log_index", removed=negate("delta"))
         .where("delta > 0 AND delta = removed")
@@ -45,10 +47,11 @@ def just_in_time_liquidity(changes: DataFrame, swaps: DataFrame) -> DataFrame:
     # A swap at the very index of a change is not between the two: ``side`` sorts it outside.
     ends = pairs.selectExpr("*", "stack(2, log_index, 1, removal_log_index, -1) AS (at, side)")
     nearby = swaps.join(broadcast_if_small(pairs.select(venue), pair_count), venue, "left_semi")
-    logs = ends.unionByName(
-        nearby.selectExpr(*venue, "log_index AS at", "0 AS side"), allowMissingColumns=True
+    per_index = nearby.groupBy(*venue, F.expr("log_index AS at"), F.expr("0 AS side")).count()
+    logs, in_venue = Ordering.by_range(
+        checkpoint(ends.unionByName(per_index, allowMissingColumns=True)), venue, ["at", "side", "tx_hash"]
     )
-    counted = Ordering.by_position(logs, venue, ["at", "side"]).running_sum(logs, seen="int(side = 0)")
+    counted = in_venue.running_sum(logs, seen="coalesce(count, 0)")
     return (
         counted.where("side <> 0")
         .groupBy(*pair, "liquidity")

@@ -49,7 +49,7 @@ def sandwiched_swaps(swaps: DataFrame) -> DataFrame:
     """
     venue, order = ["block_number", "pool_address"], ["log_index", "tx_hash"]
     legs = two_sided(swaps).selectExpr(*venue, *order, "origin", "amount0 < 0 AS buys")
-    in_venue = Ordering.by_position(legs, venue, order)
+    legs, in_venue = Ordering.by_range(legs, venue, order)
     counted = in_venue.running_sum(legs, buys_seen="int(buys)", sales_seen="int(NOT buys)")
     numbered = counted.withColumns(
         {

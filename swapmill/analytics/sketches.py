@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swapmill.operators.ranking import number_rows
 from swapmill.operators.swaps import with_block_date, with_usd_volume
 from swapmill.scratch import checkpoint
 
@@ -109,13 +110,15 @@ def signer_overlap(swaps: DataFrame) -> DataFrame:
         swaps.where("origin IS NOT NULL")
         .groupBy("pool_address")
         .agg(F.expr(f"theta_sketch_agg(origin, {SKETCH_BITS}) AS sketch"))
-        .withColumn("number", F.row_number().over(Window.orderBy("pool_address")))
     )
-    later = sketches.where("number > 1").selectExpr(
-        "pool_address AS pool_b", "sketch AS b", "explode(sequence(1, number - 1)) AS number"
+    pools = number_rows(sketches.select("pool_address"), [], ["pool_address"])
+    later = pools.where("place > 1").selectExpr(
+        "pool_address AS pool_b", "explode(sequence(1, place - 1)) AS place"
     )
+    pairs = later.join(pools.toDF("pool_a", "place"), "place")
+    sketched = pairs.join(sketches.toDF("pool_a", "a"), "pool_a").join(sketches.toDF("pool_b", "b"), "pool_b")
     either = f"theta_sketch_estimate(theta_union(a, b, {SKETCH_BITS}))"
-    return later.join(sketches.toDF("pool_a", "a", "number"), "number").selectExpr(
+    return sketched.selectExpr(
         "pool_a",
         "pool_b",
         f"least(theta_sketch_estimate(theta_intersection(a, b)), {either}) AS shared_signers",

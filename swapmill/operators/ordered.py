@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from swapmill.functions.columns import ColumnLike, column
 from swapmill.functions.times import period_number
+from swapmill.scratch import checkpoint
 
 # Ten minutes of blocks make a slice, and a year makes some 53,000 slices per key.
 SLICE_SECONDS = 600
@@ -55,6 +56,18 @@ class Ordering:
             return cls(keys, order)
         return cls(keys, order, F.expr(f"floor({position} / {SLICE_POSITIONS})"))
 
+    @classmethod
+    def by_range(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> tuple[DataFrame, Ordering]:
+        """An ordering for when no column bounds a key's rows, and the saved rows that it applies to.
+
+        A range sort on the keys and the whole order cuts the rows into even parts, which become
+        the slices. It reads ``rows`` twice, and adds the column ``_range`` to them.
+        """
+        placed = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+        return checkpoint(placed), cls(keys, order, F.col("_range"))
+
     def reversed(self) -> Ordering:
         """The same ordering from the last row to the first."""
         return Ordering(self.keys, self.order, self.slice_by, not self.descending)

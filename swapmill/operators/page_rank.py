@@ -1,88 +1,88 @@
-"""PageRank of a weighted graph by block iteration.
+"""PageRank of a weighted graph as repeated joins and sums.
 
-Plain power iteration needs over a hundred Spark jobs to settle. Here the nodes are hashed into
-blocks of bounded size. In each pass Spark sums what flows between blocks, and each block solves
-its own equations in a task. That never takes more passes, and far fewer when blocks are few.
+Plain power iteration needs over a hundred passes to settle. So after every few passes the masses
+that they gave are blended into the mix with the least residual (reduced rank extrapolation), which
+takes one small aggregate. A blend that is no better than the last pass is not used.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmill.scratch import checkpoint_and_count, checkpoint_and_measure, lookup_table
+from swapmill.scratch import broadcast_if_small, write_and_count
 
 DAMPING = 0.85
-TOLERANCE = 1e-12
-EDGES_PER_BLOCK = 1_000_000
+TOLERANCE = 1e-13
+PASSES_PER_CHECKPOINT = 8
 
+# Each node's masses before and after each pass, and what each pass changed.
+_MASSES = [f"mass{number}" for number in range(PASSES_PER_CHECKPOINT + 1)]
+_RESIDUALS = [f"({after} - {before})" for before, after in zip(_MASSES, _MASSES[1:])]
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+
+def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each ``node`` with its ``weight_in``, ``weight_out`` and ``score``. Scores add up to 1.
 
-    ``edges`` has one row per ``src`` and ``dst`` with a positive ``weight``. Every node starts
-    with a mass of 1 and passes on ``damping`` of what it holds. Scaling the masses at the end is
-    the same as having dead ends share their score among all nodes.
+    ``edges`` has one row per ``src`` and ``dst`` with a positive ``weight``. Every node gets a mass
+    of 1 and passes on ``damping`` of what it holds. Scaling the masses at the end is the same as
+    having dead ends share their score among all nodes. The passes end when another would move less
+    than ``tolerance`` of all mass, or when only rounding errors are left.
     """
-    edges, edge_count = checkpoint_and_count(edges)
-    blocks = max(1, math.ceil(edge_count / edges_per_block))
+    edges, edge_count = write_and_count(edges)
     ends = edges.selectExpr("stack(2, src, 0L, weight, dst, weight, 0L) AS (node, into, out)")
-    nodes = lookup_table(
-        ends.groupBy("node")
-        .agg(F.expr("sum(into) AS weight_in"), F.expr("sum(out) AS weight_out"))
-        .withColumn("block", F.expr(f"pmod(xxhash64(node), {blocks})"))
+    nodes, node_count = write_and_count(
+        ends.groupBy("node").agg(F.expr("sum(into) AS weight_in"), F.expr("sum(out) AS weight_out"))
     )
-    steps = edges.join(nodes.selectExpr("node AS src", "weight_out", "block"), "src").selectExpr(
-        "src",
-        "dst",
-        "block AS src_block",
-        f"weight / weight_out * {damping}D AS share",
-        f"block = pmod(xxhash64(dst), {blocks}) AS inside",
+    shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").selectExpr(
+        "src", "dst", f"weight / weight_out * {damping}D AS share"
     )
-    solve = _block_solver(sweeps=math.ceil(math.log(tolerance * (1 - damping), damping)))
+    # A step from each node to itself, without a share, carries its earlier masses along.
+    steps, _ = write_and_count(shares.union(nodes.selectExpr("node", "node", "NULL")))
+    steps = broadcast_if_small(steps, edge_count + node_count)
 
-    supplied, total_before = nodes.selectExpr("node", "block", "1D AS supply"), 0.0
+    masses, residual_before = nodes.selectExpr("node", "1D AS mass0"), float("inf")
     while True:
-        by_block = supplied.groupBy("block").cogroup(steps.where("inside").groupBy("src_block"))
-        solved = by_block.applyInArrow(solve, "node binary, mass double")
-        masses, total = checkpoint_and_measure(solved, F.sum("mass"))
-        # Masses only ever grow, so their total shows how much all of them have still moved.
-        if blocks == 1 or total - total_before <= tolerance * total:
+        passed, _ = write_and_count(_pass_around(masses, steps))
+        mass, residual, total = _best_blend(passed)
+        masses = passed.select("node", mass.alias("mass0"))
+        if residual <= tolerance * total or residual >= residual_before:
             break
-        supplied, total_before = _with_supply(nodes, steps.where("NOT inside"), masses), total
-    scores = masses.select("node", F.try_divide("mass", F.lit(total)).alias("score"))
+        residual_before = residual
+    scores = masses.select("node", F.try_divide("mass0", F.lit(total)).alias("score"))
     return scores.join(nodes, "node").select("node", "weight_in", "weight_out", "score")
 
 
-def _with_supply(nodes: DataFrame, crossings: DataFrame, masses: DataFrame) -> DataFrame:
-    """Each node's own mass of 1 plus what other blocks send it."""
-    sent = crossings.join(masses.withColumnRenamed("node", "src"), "src")
-    inflow = sent.groupBy(F.expr("dst AS node")).agg(F.expr("sum(share * mass) AS inflow"))
-    supplied = nodes.join(inflow, "node", "left")
-    return supplied.selectExpr("node", "block", "1 + coalesce(inflow, 0D) AS supply")
-
-
-def _block_solver(sweeps: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task that passes mass around within one block until it has settled."""
-
-    def solve(nodes: pa.Table, steps: pa.Table) -> pa.Table:
-        ids = nodes["node"].combine_chunks()
-        src, dst = (pc.index_in(steps[end], ids).to_numpy() for end in ("src", "dst"))
-        share = steps["share"].to_numpy()
-        mass = supply = nodes["supply"].to_numpy()
-        for _ in range(sweeps):
-            mass = supply + np.bincount(dst, share * mass[src], minlength=len(supply))
-        return pa.table({"node": ids, "mass": mass})
-
-    return solve
+def _pass_around(masses: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add the masses after each of the next passes to each ``node`` and its ``mass0``."""
+    for done, name in enumerate(_MASSES[1:], start=1):
+        sent = masses.withColumnRenamed("node", "src").join(steps, "src")
+        masses = sent.groupBy(F.expr("dst AS node")).agg(
+            *[F.expr(f"sum(IF(share IS NULL, {earlier}, 0)) AS {earlier}") for earlier in _MASSES[:done]],
+            F.expr(f"1 + coalesce(sum(share * {_MASSES[done - 1]}), 0) AS {name}"),
+        )
+    return masses
+
+
+def _best_blend(passed: DataFrame) -> tuple[Column, float, float]:
+    """The masses to go on with, a bound on their summed residuals, and their total."""
+    pairs = list(combinations_with_replacement(range(len(_RESIDUALS)), 2))
+    sums = passed.selectExpr(*[f"sum({_RESIDUALS[a]} * {_RESIDUALS[b]})" for a, b in pairs]).first()
+    products = np.zeros((len(_RESIDUALS),) * 2)
+    for (a, b), value in zip(pairs, sums):
+        products[a, b] = products[b, a] = value or 0
+    # The weights that add up to 1 and leave the least squared residual, kept finite by a tiny ridge.
+    ridge = np.diag(products.diagonal() * 1e-14 + 1e-100)
+    weights = np.linalg.solve(products + ridge, np.ones(len(products)))
+
+    def blended(terms: list[str], shares: list[float]) -> str:
+        return " + ".join([terms[-1], *(f"{w!r}D * ({t} - {terms[-1]})" for w, t in zip(shares, terms))])
+
+    choices = [(blended(_MASSES[1:], w), blended(_RESIDUALS, w)) for w in ([], (weights / weights.sum()).tolist())]
+    measures = [f"array(sum(abs({residual})), sum({mass}))" for mass, residual in choices]
+    outcomes = zip(passed.selectExpr(*measures).first(), choices)
+    (residual, total), (mass, _) = min(outcomes, key=lambda outcome: outcome[0][0] or 0)
+    return F.expr(mass), residual or 0.0, total or 0.0

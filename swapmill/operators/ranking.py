@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from swapmill.functions.columns import sort_columns
 from swapmill.operators.ordered import Ordering
-from swapmill.scratch import (
-    broadcast_if_small,
-    checkpoint,
-    checkpoint_and_count,
-    checkpoint_and_measure,
-    lookup_table,
-)
+from swapmill.scratch import broadcast_if_small, checkpoint, checkpoint_and_measure, lookup_table
 
 # So many narrow rows are sorted by a single task in a moment.
 TASK_ROWS = 250_000
@@ -45,18 +39,12 @@ def top_per_group(
     return rows.withColumn("place", F.row_number().over(group)).where(f"place <= {limit}")
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int = TASK_ROWS
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``place``, from 1 within each group, when there are few groups and any may be huge.
 
-    Beyond ``task_rows`` rows, a range sort spreads each group over many partitions. A row's place
-    then follows from its position in its partition and the sizes of the partitions before.
+    A range sort spreads each group over many partitions. A row's place then follows from its
+    position in its partition and the sizes of the partitions before.
     """
-    rows, count = checkpoint_and_count(rows)
-    if count <= task_rows:
-        group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
-        return rows.withColumn("place", F.row_number().over(group).cast("bigint"))
     positions = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"]
     placed = checkpoint(rows.orderBy(*keys, *sort_columns(order)).selectExpr("*", *positions))
     range_key = [*keys, "_range"]

@@ -69,10 +69,11 @@ def test_shortest_paths_with_free_edges_and_loops(spark):
     assert tuples(found) == sorted(key + path for key, path in best.items())
 
 
-def test_page_rank_over_several_blocks(spark):
-    pairs = [(0, 1), (1, 2), (2, 0), (2, 3), (1, 3), (0, 4), (5, 5), (5, 1), (6, 2), (0, 7)]
+def test_page_rank_settles_on_a_long_ring_with_shuffled_joins(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    pairs = [(node, (node + 1) % 20) for node in range(20)] + [(3, 30), (31, 31), (31, 1), (32, 2)]
     edges = [(bytes([src]), bytes([dst]), 1 + src + 3 * dst) for src, dst in pairs]
-    ranked = page_rank(edge_frame(spark, edges, "weight"), tolerance=1e-8, edges_per_block=4)
+    ranked = page_rank(edge_frame(spark, edges, "weight"), tolerance=1e-8)
     assert dict(tuples(ranked, "node", "score")) == pytest.approx(solve_page_rank(edges), rel=1e-6)
 
 

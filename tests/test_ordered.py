@@ -66,11 +66,10 @@ def test_positions_are_sliced_only_when_a_key_could_be_large(spark, at, sliced):
     assert (ordering.slice_by is not None) == sliced
 
 
-@pytest.mark.parametrize("task_rows", [0, 1000])
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_numbering_by_ranges(spark, set_conf, rows, keys, task_rows):
+def test_numbering_by_ranges(spark, set_conf, rows, keys):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    numbered = number_rows(table(spark, rows), keys, ["-at"], task_rows)
+    numbered = number_rows(table(spark, rows), keys, ["-at"])
 
     def place(row):
         rivals = [other for other in rows if all(other[key] == row[key] for key in keys)]
