@@ -27,8 +27,11 @@ _CELL = ["pool_address", "level", "cell"]
 def pool_history(changes: DataFrame, swaps: DataFrame) -> DataFrame:
     """Liquidity changes, with a ``delta``, and swaps, with a ``tick`` and fees, in one table.
 
-    Each row learns the ``pool_tick`` of the last swap so far and the ``last_change`` so far.
+    Each row learns the ``pool_tick`` of the last swap so far and the ``last_change`` so far. Pools
+    without changes are left out.
     """
+    with_positions = lookup_table(changes.select("pool_address").distinct())
+    swaps = swaps.join(with_positions, "pool_address", "left_semi")
     both = changes.unionByName(swaps, allowMissingColumns=True)
     last_change = f"IF({IS_CHANGE}, struct({', '.join(SWAP_ORDER)}), NULL)"
     in_pool = Ordering.by_time(["pool_address"], SWAP_ORDER)

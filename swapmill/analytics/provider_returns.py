@@ -15,40 +15,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmill.analytics.fee_attribution import IS_CHANGE, earned_fees, pool_history
+from swapmill.analytics.positions import root_price, root_price_in_range
 from swapmill.functions.amounts import size
 from swapmill.operators.ordered import Ordering
 from swapmill.operators.swaps import SWAP_ORDER, two_sided, with_decimals
 from swapmill.scratch import checkpoint, lookup_table
 from swapmill.sources.feed import POSITION_KEY, known_pools, liquidity_changes, valid_swaps
 
-# Each tick is this factor above the one before in price.
-TICK_BASE = 1.0001
-
 # The fee assumed where no pool of a pair has a fixed one.
 DEFAULT_FEE_BPS = 30
 
-# Prices at ticks beyond these do not occur on chain and would overflow a double.
-MAX_TICK = 887_272
+# No real position has held more than this many USD.
+MAX_PLAUSIBLE_DEPOSIT_USD = 1e10
+
+# How far a position's figures can be trusted. Fees beyond the deposit mean that it was given the
+# share of liquidity that the feed never showed.
+_STATUS = f"""CASE
+    WHEN liquidity IS NULL THEN 'never_funded'
+    WHEN pool_kind IS NULL THEN 'unknown_pair'
+    WHEN deposited_usd IS NULL THEN 'unpriced'
+    WHEN deposited_usd > {MAX_PLAUSIBLE_DEPOSIT_USD} THEN 'implausible_size'
+    WHEN fees_usd > deposited_usd THEN 'implausible_fees'
+    ELSE 'estimated'
+END"""
 
 
 def provider_returns(
     events: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame
 ) -> DataFrame:
-    """One row per position that was ever funded, in a pool whose pair is known.
+    """One row for every position, with a ``status`` that is 'estimated' if its figures are usable.
 
     ``versus_holding_usd`` is the worth of what the position paid out and still holds, less that
-    of the tokens put in. With ``fees_usd`` it makes ``net_gain_usd``. The USD columns are null
-    if neither token has a price.
+    of the tokens put in. With ``fees_usd`` it makes ``net_gain_usd``. The USD columns are null if
+    the position was never funded, its pool's pair is unknown or neither token has a price.
     """
     terms = lookup_table(_pool_terms(known_pools(pools, events), tokens, prices))
-    changes = funded_changes(liquidity_changes(events))
+    all_changes = checkpoint(liquidity_changes(events))
+    changes = checkpoint(covered_changes(all_changes))
     history = pool_history(changes, _swap_fees(valid_swaps(events), terms))
     last_tick = F.max_by("pool_tick", F.struct(*SWAP_ORDER)).alias("last_tick")
     last_ticks = lookup_table(history.groupBy("pool_address").agg(last_tick))
     positions = (
         _token_flows(history.where(IS_CHANGE).join(last_ticks, "pool_address"))
         .join(earned_fees(history), list(POSITION_KEY))
-        .join(terms, "pool_address")
+        .join(all_changes.select(*POSITION_KEY).distinct(), list(POSITION_KEY), "right")
+        .join(terms, "pool_address", "left")
     )
     valued = positions.withColumn("usd", F.expr("coalesce(unit0_usd, unit1_usd * rate)")).selectExpr(
         *POSITION_KEY,
@@ -62,16 +73,23 @@ def provider_returns(
         "(gained0 + gained1 / rate) * usd AS versus_holding_usd",
     )
     gain = F.expr("fees_usd + versus_holding_usd")
-    return valued.withColumns({"net_gain_usd": gain, "net_return": F.try_divide(gain, "deposited_usd")})
+    return valued.withColumns(
+        {
+            "liquidity": F.expr("coalesce(liquidity, 0)"),
+            "net_gain_usd": gain,
+            "net_return": F.try_divide(gain, "deposited_usd"),
+            "status": F.expr(_STATUS),
+        }
+    )
 
 
-def funded_changes(changes: DataFrame) -> DataFrame:
+def covered_changes(changes: DataFrame) -> DataFrame:
     """The changes with each withdrawal cut down to what its position held at the time.
 
     The balance that never goes below 0 is the plain running sum less its lowest point so far.
     """
     history = Ordering.by_time(POSITION_KEY, SWAP_ORDER)
-    balances = checkpoint(history.running_sum(checkpoint(changes), balance="delta"))
+    balances = checkpoint(history.running_sum(changes, balance="delta"))
     lows = history.running_min(balances, low_before="least(balance - delta, 0)")
     held_before = "balance - delta - low_before"
     cut = lows.withColumn("delta", F.expr(f"greatest(delta, 0 - ({held_before}))"))
@@ -116,13 +134,6 @@ def _token_flows(changes: DataFrame) -> DataFrame:
 
     Without a swap to go by, a change is taken to happen in the middle of its range.
     """
-
-    def root_price(tick: str) -> str:
-        return f"pow({TICK_BASE}D, least(greatest({tick}, {-MAX_TICK}), {MAX_TICK}) / 2)"
-
-    def in_range(tick: str) -> str:
-        return root_price(f"least(greatest({tick}, tick_lower), tick_upper)")
-
     middle = "(double(tick_lower) + tick_upper) / 2"
     then, now = f"coalesce(pool_tick, {middle})", f"coalesce(last_tick, {middle})"
     roots = changes.selectExpr(
@@ -130,8 +141,8 @@ def _token_flows(changes: DataFrame) -> DataFrame:
         "delta",
         f"{root_price('tick_lower')} AS low",
         f"{root_price('tick_upper')} AS high",
-        f"{in_range(then)} AS at_change",
-        f"{in_range(now)} AS at_end",
+        f"{root_price_in_range(then)} AS at_change",
+        f"{root_price_in_range(now)} AS at_end",
         f"pow({root_price(now)}, 2) AS rate",
     )
     return roots.groupBy(*POSITION_KEY).agg(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +17,9 @@ from swapmill.analytics import pools, traders, transactions, volume
 from swapmill.functions.ids import as_text
 from swapmill.functions.times import run_date
 from swapmill.operators.ranking import top_rows
-from swapmill.operators.swaps import NEWEST_FIRST, in_pool, in_transaction
-from swapmill.plans import export, intake, maintenance, rebuild, refresh, setup, validate
+from swapmill.operators.swaps import NEWEST_FIRST, in_pool
+from swapmill.plans import corrections, export, intake, maintenance, rebuild, refresh, setup, validate
+from swapmill.plans.lookups import pool_history, transaction_legs, write_work_list
 from swapmill.queries import all_queries
 from swapmill.session import start_session
 from swapmill.sources.feed import FeedScope
@@ -24,12 +27,14 @@ from swapmill.sources.label_file import read_label_lines
 from swapmill.sources.tables import Dataset
 from swapmill.store import Store
 from swapmill.streaming import feed, lookups, swaps
-from swapmill.streaming.runner import Pace
+from swapmill.streaming.runner import Lookup, Pace
 
 
 class Call(argparse.Namespace):
     """The parsed options of one call, and the objects that they stand for."""
 
+    max_files = None
+
     @cached_property
     def spark(self) -> SparkSession:
         return start_session()
@@ -58,6 +63,10 @@ class Call(argparse.Namespace):
     def events_path(self) -> str:
         return self.data.path(schemas.POOL_EVENTS)
 
+    def live(self, spec: schemas.TableSpec) -> Lookup:
+        """An input table that a running job opens anew for every batch, to see files that land later."""
+        return partial(self.data.read, spec)
+
 
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -77,8 +86,9 @@ _OPTIONS = {
     "--start-block": {"type": int, "default": 0, "help": "first block that counts"},
     "--every": {"help": "keep following at this interval, such as '30 seconds'"},
     "--max-files": {"type": int, "help": "files per micro-batch"},
-    "--cap": {"type": int, "help": "look at no more than this many ids (default: all)"},
-    "--limit": {"type": int, "default": 20, "help": "rows to show"},
+    "--cap": {"type": int, "help": "handle no more than this many ids (default: all)"},
+    "--limit": {"type": int, "help": "rows to deliver (default: all)"},
+    "--top": {"type": int, "default": 20, "help": "length of the ranking"},
     "--pool": {"required": True, "help": "id of a pool, in hex"},
     "--tx": {"required": True, "help": "hash of a transaction, in hex"},
     "--since": {"type": date.fromisoformat, "required": True, "help": "first UTC day"},
@@ -88,13 +98,15 @@ _OPTIONS = {
     "--gas": {"help": "gas table"},
     "--tokens": {"help": "token list"},
     "--labels": {"help": "label file"},
-    "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
+    "statement": {"metavar": "SQL", "help": "a query that names the stored tables"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
 _JOB = ("--store", "--data", "--run-time")
 _SCOPE = ("--chain", "--contract", "--start-block")
 _PACE = ("--every", "--max-files")
+_RESULT = ("--output", "--limit")
 
 Command = Callable[[Call], int | None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -108,15 +120,21 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _show(rows: DataFrame, limit: int = 1000) -> None:
-    as_text(rows).show(limit, truncate=False)
+def _show(rows: DataFrame) -> None:
+    """Print all rows as tab-separated text. They are fetched one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    text = as_text(rows.toDF(*(f"c{place}" for place in range(len(rows.columns)))))
+    writer.writerows(text.selectExpr(*(f"string({name})" for name in text.columns)).toLocalIterator())
 
 
 def _deliver(call: Call, result: DataFrame) -> None:
+    if call.limit is not None:
+        result = result.limit(call.limit)
     if call.output:
         result.write.parquet(call.output)
     else:
-        _show(result, call.limit)
+        _show(result)
 
 
 def _show_verdict(report: DataFrame) -> int:
@@ -135,7 +153,7 @@ def _init(call: Call) -> None:
 @_command("index", *_JOB, *_SCOPE, *_PACE)
 def _index(call: Call) -> None:
     """Add the feed's new target-pool swaps to the raw swap table."""
-    pool_list = call.data.pools
+    pool_list = call.live(schemas.POOLS)
     feed.index_swaps(call.store, call.events_path, call.scope, pool_list, call.run_time, call.pace)
 
 
@@ -151,6 +169,12 @@ def _validate(call: Call) -> int:
     return _show_verdict(validate.validate(call.store, call.data.pools, call.now))
 
 
+@_command("explain", "--store", "--data", *_RESULT)
+def _explain(call: Call) -> None:
+    """List the figures behind the checks: pools, coverage, label mix and notable transactions."""
+    _deliver(call, validate.explain_validation(call.store, call.data.pools).orderBy("section", "item"))
+
+
 @_command("rebuild", *_JOB, *_SCOPE)
 def _rebuild(call: Call) -> int:
     """Set up, index, refresh and validate in one run. Exits with 1 unless all checks pass."""
@@ -170,30 +194,51 @@ def _backfill_gas(call: Call) -> None:
     refresh.backfill_gas(call.store, receipts, txs, call.now, call.cap)
 
 
+@_command("work-list", "--store", "--data", *_RESULT)
+def _work_list(call: Call) -> None:
+    """Store and list the requests that the fetchers have yet to send."""
+    table = write_work_list(call.store, call.data.receipts, call.data.transactions, call.data.account_code)
+    _deliver(call, table.read().orderBy("request", "batch_no", "lookup_id"))
+
+
 @_command("import-labels", "--store", "--file", "--run-time")
 def _import_labels(call: Call) -> None:
     """Add the new addresses of a label file to the label table."""
     intake.import_labels(call.store, read_label_lines(call.spark, call.file), call.now)
 
 
-@_command("repair", "--store", "--data", "--limit")
+@_command("repair", "--store", "--data", *_RESULT)
 def _repair(call: Call) -> None:
     """Correct facts whose hop number or gas went stale."""
-    _show(maintenance.repair_stale_facts(call.store, call.data.pools), call.limit)
+    _deliver(call, maintenance.repair_stale_facts(call.store, call.data.pools))
 
 
-@_command("heal", *_JOB, *_SCOPE)
+@_command("heal", *_JOB, *_SCOPE, *_RESULT)
 def _heal(call: Call) -> None:
-    """Add or correct the raw swaps on which the feed disagrees with the store."""
+    """Add or correct the swaps on which the feed disagrees with the store, and their facts."""
     events = call.scope.select(call.data.pool_events)
-    maintenance.heal_raw_swaps(call.store, events, call.data.pools, call.now)
+    _deliver(call, corrections.heal_raw_swaps(call.store, events, call.data.pools, call.now))
+
+
+@_command("rollback", *_JOB)
+def _rollback(call: Call) -> None:
+    """Replace the swaps and facts of blocks that the chain has replaced."""
+    corrections.rollback_reorged_blocks(call.store, call.data.reorg_logs, call.data.pools, call.now)
+
+
+@_command("backfill-pools", *_JOB, *_SCOPE)
+def _backfill_pools(call: Call) -> None:
+    """Add the past swaps and facts of pools that have become targets."""
+    events = call.scope.select(call.data.pool_events)
+    corrections.backfill_pools(call.store, events, call.data.pools, call.now)
 
 
 @_command("cluster", "--store")
 def _cluster(call: Call) -> None:
-    """Rewrite the raw swaps and the facts into few, sorted files per day."""
-    for table in (call.store.raw_swaps, call.store.facts):
-        maintenance.cluster_table(table)
+    """Rewrite every table into few, sorted files, working in its appends and its patch."""
+    for table in call.store.tables().values():
+        if table.has_files():
+            maintenance.cluster_table(table)
 
 
 @_command("restore", "--store", "--exports", "--run-time")
@@ -202,7 +247,7 @@ def _restore(call: Call) -> None:
     export.restore_facts(call.store, call.exports, run_date(call.now))
 
 
-@_command("changes", "--exports", "--since", "--run-time", "--output", "--limit")
+@_command("changes", "--exports", "--since", "--run-time", *_RESULT)
 def _changes(call: Call) -> None:
     """List the facts that differ between the export of an earlier day and that of the run."""
     _deliver(call, export.changes_between(call.spark, call.exports, call.since, run_date(call.now)))
@@ -215,35 +260,35 @@ def _manual_export(call: Call) -> None:
     export.manual_export(call.spark, call.responses, call.exports, run_date(call.now), **sources)
 
 
-@_command("follow-facts", "--store", "--data", *_PACE)
+@_command("follow-facts", "--store", "--data", "--every")
 def _follow_facts(call: Call) -> None:
     """Enrich the swaps that the indexer has stored since the last call."""
-    swaps.refresh_facts(call.store, call.store.raw_swaps.arrivals, call.data.pools, call.pace)
+    swaps.refresh_facts(call.store, call.store.raw_swaps, call.live(schemas.POOLS), call.pace)
 
 
-@_command("follow-volume", "--store", "--data", *_PACE)
+@_command("follow-volume", "--store", "--data", "--every")
 def _follow_volume(call: Call) -> None:
     """Keep the hourly volume of each pool current."""
-    arrivals = call.store.raw_swaps.arrivals
-    swaps.track_hourly_volume(call.store, arrivals, call.data.tokens, call.data.prices, call.pace)
+    tokens, prices = call.live(schemas.TOKENS), call.live(schemas.TOKEN_PRICES)
+    swaps.track_hourly_volume(call.store, call.store.raw_swaps, tokens, prices, call.pace)
 
 
-@_command("follow-silences", "--store", "--run-time", *_PACE)
+@_command("follow-silences", "--store", "--run-time", "--every")
 def _follow_silences(call: Call) -> None:
     """Keep the alerts for pools that go a day without swaps current."""
-    swaps.track_silences(call.store, call.store.raw_swaps.arrivals, call.run_time, call.pace)
+    swaps.track_silences(call.store, call.store.raw_swaps, call.run_time, call.pace)
 
 
-@_command("follow-sessions", "--store", *_PACE)
+@_command("follow-sessions", "--store", "--every")
 def _follow_sessions(call: Call) -> None:
     """Keep the signers' trading sessions current."""
-    swaps.track_sessions(call.store, call.store.raw_swaps.arrivals, call.pace)
+    swaps.track_sessions(call.store, call.store.raw_swaps, call.pace)
 
 
 @_command("follow-events", "--store", "--data", *_SCOPE, *_PACE)
 def _follow_events(call: Call) -> None:
     """Split the target pools' events into one table per kind."""
-    feed.route_events(call.store, call.events_path, call.scope, call.data.pools, call.pace)
+    feed.route_events(call.store, call.events_path, call.scope, call.live(schemas.POOLS), call.pace)
 
 
 @_command("follow-pools", "--store", "--data", *_SCOPE, *_PACE)
@@ -279,45 +324,51 @@ def _pool(call: Call) -> None:
     _show(pools.flatten_tokens(nested))
 
 
-@_command("swaps", "--store", "--pool", "--limit")
-def _recent_swaps(call: Call) -> None:
-    """Show a pool's newest raw swaps."""
-    _show(top_rows(in_pool(call.store.raw_swaps.read(), call.pool), NEWEST_FIRST, call.limit))
+@_command("swaps", "--store", "--pool", *_RESULT)
+def _pool_swaps(call: Call) -> None:
+    """List a pool's raw swaps, newest first."""
+    _deliver(call, pool_history(call.store, call.pool, call.limit).orderBy("place"))
 
 
-@_command("facts", "--store", "--limit")
+@_command("facts", "--store", "--top")
 def _recent_facts(call: Call) -> None:
     """Show the newest facts."""
-    _show(top_rows(call.store.facts.read(), NEWEST_FIRST, call.limit))
+    _show(top_rows(call.store.facts.read(), NEWEST_FIRST, call.top))
 
 
-@_command("hops", "--store", "--tx")
+@_command("hops", "--store", "--tx", *_RESULT)
 def _hops(call: Call) -> None:
-    """Show the facts of one transaction in order."""
-    _show(in_transaction(call.store.facts.read(), call.tx))
+    """List the swaps of one transaction in order, each beside its fact."""
+    _deliver(call, transaction_legs(call.store, call.tx))
 
 
-@_command("volume", "--store", "--data", "--since")
+@_command("volume", "--store", "--data", "--since", *_RESULT)
 def _volume(call: Call) -> None:
-    """Show each target pool's daily volume since a day."""
+    """List each target pool's daily volume since a day."""
     facts = call.store.facts.read_days(call.since)
     daily = volume.daily_volume(facts, call.data.tokens, call.store.prices.read())
-    _show(daily.orderBy("block_date", "pool_address"))
+    _deliver(call, daily.orderBy("block_date", "pool_address"))
 
 
-@_command("traders", "--store", "--limit")
+@_command("traders", "--store", "--top")
 def _traders(call: Call) -> None:
     """Show the traders with the largest net flow of token0."""
-    _show(traders.top_traders(call.store.facts.read(), call.store.labels.read(), call.limit))
+    _show(traders.top_traders(call.store.facts.read(), call.store.labels.read(), call.top))
 
 
-@_command("gas", "--store")
+@_command("gas", "--store", *_RESULT)
 def _gas(call: Call) -> None:
-    """Show gas statistics per flow source and hop number."""
-    _show(transactions.gas_summary(call.store.facts.read()).orderBy("flow_source", "hop_index"))
+    """List gas statistics per flow source and hop number."""
+    _deliver(call, transactions.gas_summary(call.store.facts.read()).orderBy("flow_source", "hop_index"))
+
+
+@_command("sql", "statement", "--store", *_RESULT)
+def _sql(call: Call) -> None:
+    """Run a SQL query over the stored tables."""
+    _deliver(call, call.store.sql(call.statement))
 
 
-@_command("query", "name", "--data", "--output", "--limit")
+@_command("query", "name", "--data", *_RESULT)
 def _query(call: Call) -> None:
     """Run one of the ready-made queries over a folder of input tables."""
     _deliver(call, all_queries()[call.name](call.spark, call.data_dir))

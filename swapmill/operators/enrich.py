@@ -86,6 +86,28 @@ def enrich(hops: DataFrame, gas: DataFrame, prices: DataFrame, labels: DataFrame
     return with_labels(with_prices(with_gas(hops, gas), prices), labels).selectExpr(*FACT_COLUMNS)
 
 
+def enrich_few(
+    hops: DataFrame, wanted: DataFrame, gas: DataFrame, prices: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """As ``enrich``, for few swaps, whose every ``tx_hash`` and ``trader`` the lookup table ``wanted`` has.
+
+    Gas and labels are scanned for these first, so neither is shuffled whole.
+    """
+    labels = labels.join(wanted.selectExpr("trader AS address"), "address", "left_semi")
+    return enrich(hops, gas.join(wanted, "tx_hash", "left_semi"), prices, labels)
+
+
+def facts_of(
+    wanted: DataFrame, swaps: DataFrame, gas: DataFrame, prices: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """The facts of those ``swaps`` whose key and ``trader`` are in the lookup table ``wanted``.
+
+    Only their transactions are numbered, so the large tables are scanned but never shuffled.
+    """
+    legs = by_transaction(swaps).number(swaps.join(wanted, "tx_hash", "left_semi"), "hop_index")
+    return enrich_few(legs.join(wanted, list(LOG_KEY), "left_semi"), wanted, gas, prices, labels)
+
+
 def build_facts(
     swaps: DataFrame, pools: DataFrame, gas: DataFrame, prices: DataFrame, labels: DataFrame
 ) -> DataFrame:
@@ -96,13 +118,7 @@ def build_facts(
 def newest_facts(
     swaps: DataFrame, gas: DataFrame, prices: DataFrame, labels: DataFrame, limit: int
 ) -> DataFrame:
-    """The facts of the newest ``limit`` swaps, with their ``place``.
-
-    The swaps are chosen first, so the large tables are only scanned for them and never shuffled.
-    """
-    keys = swaps.select("block_time", *LOG_KEY, F.expr("trader AS address"))
-    newest = lookup_table(top_rows(keys, NEWEST_FIRST, limit).drop("block_time"))
-    legs = by_transaction(swaps).number(swaps.join(newest, "tx_hash", "left_semi"), "hop_index")
-    gas, labels = gas.join(newest, "tx_hash", "left_semi"), labels.join(newest, "address", "left_semi")
-    facts = enrich(legs, gas, prices, labels)
-    return facts.join(newest, list(LOG_KEY)).selectExpr("place", *FACT_COLUMNS)
+    """The facts of the newest ``limit`` swaps, with their ``place``."""
+    newest = lookup_table(top_rows(swaps.select("block_time", *LOG_KEY, "trader"), NEWEST_FIRST, limit))
+    facts = facts_of(newest, swaps, gas, prices, labels)
+    return facts.join(newest.select("place", *LOG_KEY), list(LOG_KEY)).selectExpr("place", *FACT_COLUMNS)

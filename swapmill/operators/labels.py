@@ -34,6 +34,13 @@ def with_current_label(addresses: DataFrame, labels: DataFrame) -> DataFrame:
     return addresses.select("address").join(current, "address", "left").fillna(False, "had_label")
 
 
+def longest_unjudged(candidates: DataFrame, labels: DataFrame, run_time: datetime, limit: int) -> DataFrame:
+    """The ``limit`` candidates whose turn it is: those without a label, then the oldest labels."""
+    waiting = candidates.join(labels.select("address", "updated_at"), "address", "left")
+    just_judged = F.col("updated_at").eqNullSafe(run_time)
+    return waiting.orderBy(just_judged, "updated_at", "address").limit(limit)
+
+
 def code_sizes(lookups: DataFrame) -> DataFrame:
     """The size of the code in each successful lookup. A failed lookup says nothing."""
     answered = lookups.where("code IS NOT NULL")

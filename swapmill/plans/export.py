@@ -14,6 +14,7 @@ from swapmill.operators.conform import convert
 from swapmill.operators.swaps import NEWEST_FIRST
 from swapmill.operators.text_enrich import enrich_text_swaps
 from swapmill.quality.comparisons import export_changes
+from swapmill.scratch import checkpoint
 from swapmill.session import configure
 from swapmill.sources.label_file import accepted_labels, read_label_lines
 from swapmill.sources.responses import parse_responses, read_responses, unpack_swaps
@@ -26,7 +27,10 @@ log = logging.getLogger(__name__)
 
 
 def export_facts(facts: DataFrame, folder: str, day: date) -> Export:
-    """Publish all facts, newest first, as the export of ``day``."""
+    """Publish all facts, newest first, as the export of ``day``.
+
+    A range sort reads its input twice, so facts that are not a stored table should be saved first.
+    """
     export = write_export(facts.orderBy(*sort_columns(NEWEST_FIRST)), folder, day)
     log.info("exported %d facts to %s", export.rows, export.path)
     return export
@@ -75,7 +79,8 @@ def manual_export(
         read_table(spark, tokens, schemas.TOKENS) if _available(spark, tokens) else None,
         accepted_labels(read_label_lines(spark, labels)) if _available(spark, labels) else None,
     )
-    export = write_export(enriched.orderBy("tx_key", "log_index"), folder, day, skip_empty=True)
+    in_order = checkpoint(enriched).orderBy("tx_key", "log_index")
+    export = write_export(in_order, folder, day, skip_empty=True)
     if export is None:
         log.warning("there are no swaps, so nothing was exported")
     else:

@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 from swapmill import schemas
 from swapmill.functions.times import run_date
-from swapmill.operators.enrich import enrich, fact_swaps, unseen_hops
+from swapmill.operators.enrich import enrich, fact_swaps, facts_of, with_hop_index
 from swapmill.operators.gas import extract_gas, transactions_without_gas
 from swapmill.operators.labels import (
     classify_code,
     code_sizes,
     contract_candidates,
     latest_code_sizes,
+    longest_unjudged,
     relabel,
     with_current_label,
 )
 from swapmill.operators.prices import price_history, recent_prices
 from swapmill.operators.swaps import stored_before
 from swapmill.plans.export import export_facts
+from swapmill.scratch import broadcast_if_small, checkpoint_and_count
 from swapmill.session import in_parallel
 from swapmill.sources.tables import Dataset
 from swapmill.store import Store
@@ -75,14 +77,18 @@ def mark_contracts(
 ) -> None:
     """Label the senders not yet known as contracts by the bytecode that ``lookups`` found.
 
-    ``limit`` confines a run to that many of the smallest candidate addresses.
+    ``limit`` confines a run to that many candidates that have an answer. Those that have waited
+    longest go first, so repeated runs get round to all.
     """
     if lookups is None:
         log.warning("there are no bytecode lookups, so the labels stay as they are")
         return
     labels = store.labels.read()
-    candidates = _first(contract_candidates(store.raw_swaps.read(), labels), "address", limit)
+    candidates = contract_candidates(store.raw_swaps.read(), labels)
     verdicts = classify_code(latest_code_sizes(code_sizes(lookups)))
+    if limit is not None:
+        answered = candidates.join(verdicts, "address", "left_semi")
+        candidates = longest_unjudged(answered, labels, run_time, limit)
     store.labels.upsert(relabel(with_current_label(candidates, labels), verdicts, run_time))
 
 
@@ -95,14 +101,15 @@ def backfill_gas(
 ) -> int:
     """Add the gas of swap transactions that have none and for which both lookups succeeded.
 
-    ``limit`` confines a run to that many of the smallest hashes without gas.
+    ``limit`` confines a run to that many of them, so repeated runs get round to all.
     """
     if receipts is None or transactions is None:
         log.warning("there are no receipt or no transaction lookups, so no gas is added")
         return 0
     missing = transactions_without_gas(store.raw_swaps.read(), store.gas.read())
-    wanted = _first(missing, "tx_hash", limit)
-    found = extract_gas(receipts, transactions).join(wanted, "tx_hash", "left_semi")
+    found = extract_gas(receipts, transactions).join(missing, "tx_hash", "left_semi")
+    if limit is not None:
+        found = found.orderBy("tx_hash").limit(limit)
     added = store.gas.append(found.withColumn("created_at", F.lit(run_time)))
     log.info("added the gas of %d transactions", added)
     return added
@@ -113,18 +120,23 @@ def insert_new_facts(
 ) -> int:
     """Add a fact for every target-pool swap that has none, however old. Stored facts never change.
 
-    With ``as_it_stood``, the run sees only the swaps and gas stored before ``run_time``, which
-    reproduces what a run at that time did.
+    Of the history, only the keys are compared. Whole rows are read for the transactions that have a
+    new leg. With ``as_it_stood``, the run sees only the swaps and gas stored before ``run_time``,
+    which reproduces what a run at that time did.
     """
     swaps, gas = store.raw_swaps.read(), store.gas.read()
     if as_it_stood:
         swaps, gas = stored_before(swaps, run_time), stored_before(gas, run_time)
-    hops = unseen_hops(fact_swaps(swaps, pools), store.facts.read())
-    facts = enrich(hops, gas, store.prices.read(), store.labels.read())
+    swaps, lookups = fact_swaps(swaps, pools), (gas, store.prices.read(), store.labels.read())
+    if store.facts.has_files():
+        key = list(schemas.LOG_KEY)
+        unseen = swaps.select(*key, "trader").join(store.facts.read(), key, "left_anti")
+        unseen, count = checkpoint_and_count(unseen)
+        if not count:
+            return 0
+        facts = facts_of(broadcast_if_small(unseen, count), swaps, *lookups)
+    else:
+        facts = enrich(with_hop_index(swaps), *lookups)
     added = store.facts.append(facts.withColumn("created_at", F.lit(run_time)))
     log.info("added %d facts", added)
     return added
-
-
-def _first(work: DataFrame, key: str, limit: int | None) -> DataFrame:
-    return work if limit is None else work.orderBy(key).limit(limit)

@@ -17,7 +17,6 @@ from swapmill.quality.checks import FAIL, OK
 from swapmill.schemas import Field, TableSpec
 from swapmill.session import in_parallel
 from swapmill.store import Store
-from swapmill.store.exports import export_path, read_export
 
 log = logging.getLogger(__name__)
 
@@ -43,18 +42,13 @@ def validate(store: Store, pools: DataFrame, run_time: datetime) -> DataFrame:
     if all did. A check that raises has failed, and does not keep the others from running.
     """
     swaps, facts = store.raw_swaps.read, store.facts.read
-
-    def exported() -> DataFrame:
-        path = export_path(store.spark, store.export_folder, run_date(run_time))
-        return read_export(store.spark, path)
-
     planned = {
         "swap_counts": lambda: checks.check_swap_counts(swaps(), facts()),
         "freshness": lambda: checks.check_freshness(swaps(), run_time),
         "pool_coverage": lambda: checks.check_pool_coverage(swaps(), pools),
         "enrichment": lambda: checks.check_enrichment(facts()),
         "hop_indices": lambda: checks.check_hop_indices(facts()),
-        "csv_export": lambda: checks.check_export(exported()),
+        "csv_export": lambda: checks.check_export(store.spark, store.export_folder, run_date(run_time)),
     }
     results = in_parallel(store.spark, *[partial(_run, *check) for check in planned.items()])
     passed = sum(status != FAIL for _, status, _ in results)
@@ -67,6 +61,11 @@ def validate(store: Store, pools: DataFrame, run_time: datetime) -> DataFrame:
     return report
 
 
+def explain_validation(store: Store, pools: DataFrame) -> DataFrame:
+    """The figures behind the checks, taken from the stored swaps and facts as they are."""
+    return checks.validation_details(store.raw_swaps.read(), store.facts.read(), pools)
+
+
 def _run(name: str, check: Callable[[], DataFrame]) -> tuple[str, str, float | None]:
     try:
         result = check().first()

@@ -1,19 +1,30 @@
 """The six checks of a store, and the detailed reports behind them.
 
-A check is one row: its ``status``, the number ``observed``, and any further figures of its own.
+A check is one row: its ``check_name``, its ``status``, whether it ``passed``, the number ``observed``,
+and any further figures of its own.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmill.functions.amounts import percent
+from swapmill.functions.columns import literal_rows
+from swapmill.functions.ids import as_text
 from swapmill.functions.times import hours_between, utc_date
 from swapmill.operators.enrich import with_hop_index
 from swapmill.operators.swaps import in_target_pools, pool_kind
+from swapmill.scratch import checkpoint, lookup_table
+from swapmill.store.exports import BrokenExportError, export_path, read_export
+
+log = logging.getLogger(__name__)
 
 OK = "ok"
 WARN = "warn"
@@ -25,24 +36,36 @@ MAX_AGE_HOURS = 24
 # The fact columns that enrichment may leave empty, by the names that reports use for them.
 _ENRICHED = {"price0": "price0_usd", "price1": "price1_usd", "gas": "gas_used"}
 
+# A transaction's hop numbers as text, in the order of its logs.
+_STORED_HOPS = (
+    "array_join(CAST(sort_array(collect_list(struct(log_index, hop_index))).hop_index"
+    " AS array<string>), ',', '')"
+)
+
 
-def _verdict(figures: DataFrame, observed: str, fails: str, warns: str = "false") -> DataFrame:
-    status = f"CASE WHEN {fails} THEN '{FAIL}' WHEN {warns} THEN '{WARN}' ELSE '{OK}' END"
-    return figures.selectExpr(f"{status} AS status", f"double({observed}) AS observed", "*")
+def _verdict(name: str, figures: DataFrame, observed: str, fails: str, warns: str = "false") -> DataFrame:
+    return figures.selectExpr(
+        f"'{name}' AS check_name",
+        f"CASE WHEN {fails} THEN '{FAIL}' WHEN {warns} THEN '{WARN}' ELSE '{OK}' END AS status",
+        f"NOT ({fails}) AS passed",
+        f"double({observed}) AS observed",
+        "*",
+    )
 
 
 def check_swap_counts(swaps: DataFrame, facts: DataFrame) -> DataFrame:
     """Fails if either table is empty. Fewer facts than swaps only warns: other pools get none."""
     both = swaps.selectExpr("true AS raw").union(facts.selectExpr("false AS raw"))
     counts = both.selectExpr("count_if(raw) AS raw_swaps", "count_if(NOT raw) AS facts")
-    return _verdict(counts, "facts", fails="raw_swaps = 0 OR facts = 0", warns="facts < raw_swaps")
+    empty = "raw_swaps = 0 OR facts = 0"
+    return _verdict("swap_counts", counts, "facts", fails=empty, warns="facts < raw_swaps")
 
 
 def check_freshness(swaps: DataFrame, now: datetime, max_hours: float = MAX_AGE_HOURS) -> DataFrame:
     """Fails if there is no swap, or if the newest is more than ``max_hours`` old."""
     latest = swaps.selectExpr("max(block_time) AS latest_swap")
     aged = latest.withColumn("age_hours", hours_between("latest_swap", F.lit(now)))
-    return _verdict(aged, "age_hours", fails=f"age_hours IS NULL OR age_hours > {max_hours}")
+    return _verdict("freshness", aged, "age_hours", fails=f"age_hours IS NULL OR age_hours > {max_hours}")
 
 
 def check_pool_coverage(swaps: DataFrame, pools: DataFrame) -> DataFrame:
@@ -50,25 +73,36 @@ def check_pool_coverage(swaps: DataFrame, pools: DataFrame) -> DataFrame:
     counts = target_pool_activity(swaps, pools).selectExpr(
         "count(*) AS target_pools", "count_if(NOT covered) AS uncovered"
     )
-    return _verdict(counts, "uncovered", fails="uncovered > 0")
+    return _verdict("pool_coverage", counts, "uncovered", fails="uncovered > 0")
 
 
 def check_enrichment(facts: DataFrame) -> DataFrame:
     """Observes the facts that have both prices and gas. Fails only if there are no facts."""
     complete = " AND ".join(f"{name} > 0" for name in _ENRICHED.values())
     counts = facts.selectExpr("count(*) AS facts", f"count_if({complete}) AS fully_enriched")
-    return _verdict(counts, "fully_enriched", fails="facts = 0")
+    return _verdict("enrichment", counts, "fully_enriched", fails="facts = 0")
 
 
 def check_hop_indices(facts: DataFrame) -> DataFrame:
     """Fails if any transaction's hop numbers, in log order, are not 1, 2, 3 and so on."""
     broken = _misnumbered(facts).selectExpr("count(DISTINCT tx_hash) AS broken_transactions")
-    return _verdict(broken, "broken_transactions", fails="broken_transactions > 0")
+    return _verdict("hop_indices", broken, "broken_transactions", fails="broken_transactions > 0")
+
 
+def check_export(spark: SparkSession, folder: str, day: date) -> DataFrame:
+    """Fails if the export of ``day`` is missing, lacks some of the 15 columns or cannot be read.
 
-def check_export(records: DataFrame) -> DataFrame:
-    """Observes the records of an export. That it could be opened is all that is asked of it."""
-    return _verdict(records.selectExpr("count(*) AS records"), "records", fails="false")
+    ``missing_columns`` lists them, and ``records`` is null if the check fails.
+    """
+    records, missing = None, []
+    try:
+        records = read_export(spark, export_path(spark, folder, day)).count()
+    except BrokenExportError as error:
+        missing = error.missing_columns
+    except (PySparkException, Py4JJavaError):
+        log.exception("the export of %s cannot be read", day)
+    figures = literal_rows(spark, [(records, ",".join(missing))], "records bigint, missing_columns string")
+    return _verdict("csv_export", figures, "records", fails="records IS NULL")
 
 
 def target_pool_activity(swaps: DataFrame, pools: DataFrame) -> DataFrame:
@@ -114,17 +148,50 @@ def enrichment_coverage(facts: DataFrame) -> DataFrame:
 def broken_hop_sequences(facts: DataFrame) -> DataFrame:
     """The transactions whose hop numbers are wrong, with the numbers as they are stored."""
     broken = _misnumbered(facts).groupBy("tx_hash").agg(F.expr("count(*) AS wrong_hops"))
-    hops = "sort_array(collect_list(struct(log_index, hop_index))).hop_index"
     return (
         facts.join(broken, "tx_hash")
         .groupBy("tx_hash")
         .agg(
             F.expr("count(*) AS swap_count"),
             F.expr("max(wrong_hops) AS wrong_hops"),
-            F.expr(f"array_join(CAST({hops} AS array<string>), ',', '') AS stored_hops"),
+            F.expr(f"{_STORED_HOPS} AS stored_hops"),
         )
     )
 
 
+def validation_details(swaps: DataFrame, facts: DataFrame, pools: DataFrame, largest: int = 5) -> DataFrame:
+    """The figures behind the checks: per ``section`` and ``item``, ``hits`` out of a ``total``.
+
+    The sections count the facts per raw swap of each target ``pool``, the ``coverage`` of prices and
+    gas, the contracts in each ``flow_source``, and the right hop numbers in the ``largest`` transactions
+    (``largest_tx``) and in all that have a wrong one (``broken_tx``).
+    """
+    targets = pools.where("is_target").select("pool_address", pool_kind())
+    for name, rows in (("total", swaps), ("hits", facts)):
+        counts = in_target_pools(rows, pools).groupBy("pool_address").agg(F.count("*").alias(name))
+        targets = targets.join(counts, "pool_address", "left").fillna(0, name)
+    filled = [f"count_if({name} > 0) AS {name}" for name in _ENRICHED.values()]
+    coverage = facts.selectExpr("count(*) AS total", *filled).unpivot("total", None, "item", "hits")
+    mix = facts.groupBy("flow_source").agg(F.expr("count(*) AS total"), F.expr("count_if(is_contract) AS hits"))
+    sections = [
+        as_text(_notable_transactions(facts, largest)),
+        as_text(targets).selectExpr("'pool'", "pool_address", "total", "hits", "pool_kind"),
+        coverage.selectExpr("'coverage'", "item", "total", "hits", "NULL"),
+        mix.selectExpr("'flow_source'", "flow_source", "total", "hits", "NULL"),
+    ]
+    rows = reduce(DataFrame.union, sections).toDF("section", "item", "total", "hits", "detail")
+    return rows.select("section", "item", "total", "hits", percent("hits", "total").alias("pct"), "detail")
+
+
+def _notable_transactions(facts: DataFrame, largest: int) -> DataFrame:
+    right = F.expr("count_if(hop_index = true_hop) AS hits")
+    counts = with_hop_index(facts, "true_hop").groupBy("tx_hash").agg(F.expr("count(*) AS total"), right)
+    counts = checkpoint(counts.where("total > 1 OR hits < total"))
+    top = counts.where("total > 1").orderBy(F.desc("total"), "tx_hash").limit(largest)
+    broken = counts.where("hits < total").selectExpr("'broken_tx' AS section", "*")
+    listed = lookup_table(broken.union(top.selectExpr("'largest_tx'", "*")))
+    return facts.join(listed, "tx_hash").groupBy(listed.columns).agg(F.expr(f"{_STORED_HOPS} AS detail"))
+
+
 def _misnumbered(facts: DataFrame) -> DataFrame:
     return with_hop_index(facts, "true_hop").where("hop_index IS DISTINCT FROM true_hop")

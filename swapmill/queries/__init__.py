@@ -17,6 +17,7 @@ from swapmill.queries import (
     exports,
     jobs,
     liquidity,
+    lookups,
     networks,
     prices,
     quality,
@@ -25,7 +26,7 @@ from swapmill.queries import (
     trading,
 )
 
-_TOPICS = (jobs, exports, streams, reports, quality, prices, trading, liquidity, networks, estimates)
+_TOPICS = (jobs, exports, streams, lookups, reports, quality, prices, trading, liquidity, networks, estimates)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -34,5 +35,5 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for topic in _TOPICS
         for name, function in vars(topic).items()
-        if inspect.isfunction(function) and function.__module__ == topic.__name__
+        if inspect.isfunction(function) and function.__module__ == topic.__name__ and name[0] != "_"
     }

@@ -10,30 +10,30 @@ from swapmill.functions.ids import as_text
 from swapmill.plans.export import export_facts, manual_export, read_manual_export, restore_facts
 from swapmill.quality.checks import check_export
 from swapmill.queries.common import RUN_DATE, all_facts, scratch_store, stored_facts
-from swapmill.scratch import scratch_path
+from swapmill.scratch import checkpoint, scratch_path
 from swapmill.sources.tables import Dataset
-from swapmill.store.exports import read_export, read_export_lines
+from swapmill.store.exports import read_export_lines
 
 
 def export_facts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of the daily CSV snapshot of all facts."""
-    facts = all_facts(Dataset(spark, data_dir))
+    facts = checkpoint(all_facts(Dataset(spark, data_dir)))
     export = export_facts(facts, scratch_path(spark, "exports"), RUN_DATE)
     return read_export_lines(spark, export.path)
 
 
 def check_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the daily snapshot can be read back with all 15 columns, and its size."""
-    facts = all_facts(Dataset(spark, data_dir))
-    export = export_facts(facts, scratch_path(spark, "exports"), RUN_DATE)
-    return check_export(read_export(spark, export.path))
+    folder = scratch_path(spark, "exports")
+    export_facts(checkpoint(all_facts(Dataset(spark, data_dir))), folder, RUN_DATE)
+    return check_export(spark, folder, RUN_DATE)
 
 
 def restore_facts_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table that an empty store recovers from the daily snapshot alone."""
     data = Dataset(spark, data_dir)
     store = scratch_store(data)
-    export_facts(all_facts(data), store.export_folder, RUN_DATE)
+    export_facts(checkpoint(all_facts(data)), store.export_folder, RUN_DATE)
     restore_facts(store, store.export_folder, RUN_DATE)
     return as_text(stored_facts(store))
 

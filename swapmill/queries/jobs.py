@@ -5,22 +5,25 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swapmill.analytics.pools import pool_days
 from swapmill.functions.ids import as_text
 from swapmill.operators import gas
 from swapmill.operators.labels import classify_code, code_sizes, latest_code_sizes
-from swapmill.plans import intake, maintenance, rebuild, refresh, setup
+from swapmill.plans import corrections, intake, maintenance, rebuild, refresh, setup
 from swapmill.queries.common import (
     FEED_SCOPE,
+    LOOKUP_TABLES,
     RUN_TIME,
     all_facts,
     scratch_store,
     store_after_two_runs,
     stored_facts,
 )
-from swapmill.schemas import ADDRESS_LABELS, RAW_SWAPS, TX_GAS
+from swapmill.schemas import ADDRESS_LABELS, LOG_KEY, POOL_EVENTS, RAW_SWAPS, SWAP_FACTS, TX_GAS
 from swapmill.sources.tables import Dataset
+from swapmill.streaming.feed import index_swaps
 
 _ONE_DAY = timedelta(days=1)
 
@@ -111,10 +114,37 @@ def repair_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heal_raw_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw swaps that were added or corrected to bring the store in line with the feed."""
+    """The swaps on which the feed overruled the store: added, corrected, or of an unknown pair."""
     data = Dataset(spark, data_dir)
     store, events = scratch_store(data, RAW_SWAPS), FEED_SCOPE.select(data.pool_events)
-    return as_text(maintenance.heal_raw_swaps(store, events, data.pools, RUN_TIME).drop("created_at"))
+    return as_text(corrections.heal_raw_swaps(store, events, data.pools, RUN_TIME))
+
+
+def rollback_reorged_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored swap beside its fact, once the blocks that the chain replaced are rolled back."""
+    data, key = Dataset(spark, data_dir), list(LOG_KEY)
+    store = scratch_store(data, RAW_SWAPS, *LOOKUP_TABLES)
+    refresh.insert_new_facts(store, data.pools, RUN_TIME)
+    winners = corrections.rollback_reorged_blocks(store, data.reorg_logs, data.pools, RUN_TIME)
+    facts = store.facts.read().selectExpr(
+        *key, "amount0 AS fact_amount0", "amount1 AS fact_amount1", "price0_usd", "hop_index", "gas_used"
+    )
+    swaps = store.raw_swaps.read().drop("created_at")
+    return as_text(swaps.join(winners.select(*key, "block_hash"), key, "left").join(facts, key, "left"))
+
+
+def backfill_new_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a store that began with the hooked target pools and took on the rest an hour later."""
+    data = Dataset(spark, data_dir)
+    store = scratch_store(data, *LOOKUP_TABLES)
+    at_first = data.pools.withColumn("is_target", F.expr("is_target AND hooks IS NOT NULL"))
+    index_swaps(store, data.path(POOL_EVENTS), FEED_SCOPE, at_first, RUN_TIME)
+    refresh.insert_new_facts(store, at_first, RUN_TIME)
+    before = store.facts.read().selectExpr(*LOG_KEY, "hop_index AS old_hop_index")
+    events, later = FEED_SCOPE.select(data.pool_events), RUN_TIME + timedelta(hours=1)
+    corrections.backfill_pools(store, events, data.pools, later, former_pools=at_first)
+    compared = store.facts.read().join(before, list(LOG_KEY), "left")
+    return as_text(compared.select(*SWAP_FACTS.columns, "old_hop_index"))
 
 
 def cluster_swap_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapmill.analytics import liquidity
+from swapmill.analytics import liquidity, positions
 from swapmill.analytics.pools import launch_activity
 from swapmill.analytics.provider_returns import provider_returns
 from swapmill.functions.ids import as_text
@@ -34,7 +34,20 @@ def just_in_time_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liquidity_provider_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's estimated fees, and its gain or loss against simply holding the tokens."""
+    """Each position's estimated fees and result against simply holding, and how far to trust them."""
     data = Dataset(spark, data_dir)
     events = FEED_SCOPE.select(data.pool_events)
     return as_text(provider_returns(events, data.pools, data.tokens, data.prices))
+
+
+def reconcile_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each swap, whether the known positions make up the liquidity that its pool reported."""
+    data = Dataset(spark, data_dir)
+    return as_text(positions.reconcile_liquidity(data.liquidity_changes, data.swap_states))
+
+
+def pool_value_locked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each listed pool's known positions hold and earn on every day, quiet ones included."""
+    data = Dataset(spark, data_dir)
+    events = data.liquidity_changes, data.swap_states
+    return as_text(positions.value_locked(*events, data.pools, data.tokens, data.prices))

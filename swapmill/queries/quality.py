@@ -8,7 +8,7 @@ from swapmill.functions.ids import as_text
 from swapmill.operators.conform import conform
 from swapmill.operators.enrich import with_gas, with_hops_as_first_stored, with_prices
 from swapmill.plans.export import export_facts
-from swapmill.plans.validate import validate
+from swapmill.plans.validate import explain_validation, validate
 from swapmill.quality import audits, checks, comparisons
 from swapmill.queries.common import (
     EARLIER_RUN_TIME,
@@ -35,6 +35,12 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(store, data.pools, RUN_TIME)
 
 
+def validation_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lies behind the checks of a store after two runs: pools, coverage, labels and hops."""
+    data = Dataset(spark, data_dir)
+    return explain_validation(store_after_two_runs(data), data.pools)
+
+
 def check_swap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether there are raw swaps and facts, and how their numbers compare."""
     data = Dataset(spark, data_dir)

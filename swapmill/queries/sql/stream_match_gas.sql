@@ -1,18 +1,8 @@
-WITH receipt_answers AS (
-    SELECT tx_hash, fetched_at, try_cast(doc ->> 'gasUsed' AS BIGINT) AS gas_used
-    FROM (SELECT *, try_cast(body AS JSON) AS doc FROM receipts)
-    WHERE json_type(doc, 'gasUsed') LIKE '%BIGINT'
-), tx_answers AS (
-    SELECT tx_hash, fetched_at,
-           CASE WHEN json_type(doc, 'gasPrice') LIKE '%BIGINT'
-                THEN try_cast(doc ->> 'gasPrice' AS BIGINT) END AS gas_price
-    FROM (SELECT *, try_cast(body AS JSON) AS doc FROM txs)
-    WHERE json_type(doc) = 'OBJECT' AND (doc ->> 'error') IS NULL
-), receipt AS (
-    SELECT * FROM receipt_answers WHERE gas_used IS NOT NULL
+WITH receipt AS (
+    SELECT * FROM ${receipt_answers}
     QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY fetched_at, gas_used) = 1
 ), tx AS (
-    SELECT * FROM tx_answers
+    SELECT * FROM ${transaction_answers}
     QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY fetched_at, gas_price NULLS LAST) = 1
 )
 SELECT lower(hex(tx_hash)) AS tx_hash, gas_used, gas_price,

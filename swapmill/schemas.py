@@ -38,6 +38,10 @@ class TableSpec:
     ``bucket_by``, key columns whose hash does so. ``sort_by`` orders the rows within files, with
     a leading minus for descending. ``bloom_filters`` speed up lookups by further columns.
     ``verify_key`` makes each write prove that its rows are unique before they are published.
+
+    ``keys_move`` says that one key may come with different days, as when a transaction is mined
+    again, so it is searched for on all days. ``scattered_updates`` says that small changes would
+    touch most folders, so they are set aside until enough have gathered to be worth a rewrite.
     """
 
     name: str
@@ -48,6 +52,8 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
     verify_key: bool = False
+    keys_move: bool = False
+    scattered_updates: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -84,6 +90,7 @@ RAW_SWAPS = TableSpec(
     day_of="block_time",
     sort_by=("pool_address", "block_time"),
     bloom_filters=("sender",),
+    keys_move=True,
 )
 
 TX_GAS = TableSpec(
@@ -109,6 +116,7 @@ ADDRESS_LABELS = TableSpec(
     ),
     key=("address",),
     bucket_by=("address",),
+    scattered_updates=True,
 )
 
 TOKEN_PRICES = TableSpec(
@@ -148,6 +156,7 @@ SWAP_FACTS = TableSpec(
     day_of="block_time",
     sort_by=("pool_address", "trader", "block_time"),
     verify_key=True,
+    keys_move=True,
 )
 
 # The 15 columns of every export, in the agreed order.
@@ -216,3 +225,42 @@ SWAPS_JSON = TableSpec(
     (Field("response_id", "bigint", required=True), Field("body", "string"), FETCHED_AT),
     key=("response_id",),
 )
+
+
+def _swap_fields(*names: str) -> tuple[Field, ...]:
+    return tuple(field for field in RAW_SWAPS.fields if field.name in names)
+
+
+REORG_LOGS = TableSpec(
+    "reorg_logs",
+    (
+        Field("delivery_id", "bigint", required=True),
+        Field("block_hash", "binary", required=True),
+        Field("removed", "boolean", required=True),
+        *(field for field in RAW_SWAPS.fields if field != CREATED_AT),
+    ),
+    key=("delivery_id",),
+)
+
+LIQUIDITY_CHANGES = TableSpec(
+    "liquidity_changes",
+    (
+        *_swap_fields("block_time", "block_number", *LOG_KEY, "pool_address"),
+        Field("provider", "binary", required=True),
+        Field("tick_lower", "int", required=True),
+        Field("tick_upper", "int", required=True),
+        Field("liquidity_delta", AMOUNT, required=True),
+        Field("tick", "int", required=True),
+    ),
+)
+
+SWAP_STATES = TableSpec(
+    "swap_states",
+    (
+        *_swap_fields("block_time", "block_number", *LOG_KEY, "pool_address", "amount0", "amount1"),
+        Field("tick", "int", required=True),
+        Field("fee_ppm", "int"),
+        Field("active_liquidity", AMOUNT),
+    ),
+    key=LOG_KEY,
+)

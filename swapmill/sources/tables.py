@@ -46,6 +46,9 @@ class Dataset:
     prices = _table(schemas.TOKEN_PRICES)
     tokens = _table(schemas.TOKENS)
     pools = _table(schemas.POOLS)
+    reorg_logs = _table(schemas.REORG_LOGS)
+    liquidity_changes = _table(schemas.LIQUIDITY_CHANGES)
+    swap_states = _table(schemas.SWAP_STATES)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)

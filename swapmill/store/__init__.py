@@ -1,6 +1,6 @@
 """Parquet tables and CSV exports that readers see change all at once or not at all."""
 
 from swapmill.store.layout import Store
-from swapmill.store.table import BatchId, DuplicateKeyError, Table
+from swapmill.store.table import BatchId, Changes, DuplicateKeyError, Table
 
-__all__ = ["BatchId", "DuplicateKeyError", "Store", "Table"]
+__all__ = ["BatchId", "Changes", "DuplicateKeyError", "Store", "Table"]

@@ -1,11 +1,13 @@
 """Dated CSV exports: writing them in order, and reading them back.
 
-The export of a day is the newest version under ``<folder>/swap_facts_YYYYMMDD``. Each of its files
-starts with the header, and their names give the order of the rows.
+The export of a day is the folder ``<folder>/swap_facts_YYYYMMDD``, which any CSV reader can take as
+it is. Each of its files starts with the header, and their names give the order of the rows. An
+export that a rerun replaces is kept under ``<folder>/_superseded``.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 from typing import NamedTuple
 
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from swapmill.functions.ids import as_text
 from swapmill.schemas import FACT_COLUMNS, PRICE
-from swapmill.scratch import broadcast_if_small
-from swapmill.store.versions import Draft, Versions
+from swapmill.scratch import broadcast_if_small, checkpoint
+from swapmill.store.files import FileSystem
+from swapmill.store.versions import ConcurrentWriteError
 
 # A quoted field may hold line breaks, so a file cannot be split and has to stay small.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -43,6 +46,10 @@ _SPELLINGS = {
 class BrokenExportError(ValueError):
     """An export is missing or lacks some of the agreed columns."""
 
+    def __init__(self, message: str, missing_columns: list[str]):
+        super().__init__(message)
+        self.missing_columns = missing_columns
+
 
 class Export(NamedTuple):
     """Where an export was published and how many records it holds."""
@@ -51,8 +58,8 @@ class Export(NamedTuple):
     rows: int
 
 
-def _versions(spark: SparkSession, folder: str, day: date) -> Versions:
-    return Versions(spark, f"{folder}/swap_facts_{day:%Y%m%d}")
+def _export_name(day: date) -> str:
+    return f"swap_facts_{day:%Y%m%d}"
 
 
 def write_export(
@@ -69,19 +76,36 @@ def write_export(
     )
     written = Observation()
     writer = text.observe(written, F.expr("count(*) AS rows")).write
-    versions = _versions(rows.sparkSession, folder, day)
-    with Draft(versions, versions.latest() + 1) as draft:
-        writer.options(header=True, maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT).csv(draft.path)
+    files, draft = FileSystem(rows.sparkSession, folder), f"_draft-{uuid.uuid4().hex}"
+    try:
+        writer = writer.options(header=True, maxRecordsPerFile=MAX_ROWS_PER_FILE, **_DIALECT)
+        writer.csv(f"{folder}/{draft}")
         count = written.get["rows"]
-        return None if skip_empty and not count else Export(draft.publish(), count)
+        return None if skip_empty and not count else Export(_publish(files, folder, draft, day), count)
+    finally:
+        files.remove(f"{folder}/{draft}")
+
+
+def _publish(files: FileSystem, folder: str, draft: str, day: date) -> str:
+    """Give the draft the day's name, once any earlier export has been set aside."""
+    target = f"{folder}/{_export_name(day)}"
+    aside = f"{folder}/_superseded/{uuid.uuid4().hex}"
+    if files.exists(target):
+        files.make_folder(aside)
+        files.rename(target, f"{aside}/{_export_name(day)}")
+    renamed = not files.exists(target) and files.rename(f"{folder}/{draft}", target)
+    # Renaming onto a folder that appeared just now moves the draft inside it, still hidden.
+    if not renamed or files.exists(f"{target}/{draft}"):
+        raise ConcurrentWriteError(f"another job published {target} first")
+    return target
 
 
 def export_path(spark: SparkSession, folder: str, day: date) -> str:
-    """The folder with the CSV files of the current export of ``day``."""
-    versions = _versions(spark, folder, day)
-    if not versions.latest():
-        raise BrokenExportError(f"there is no export at {versions.location}")
-    return versions.path(versions.latest())
+    """The folder with the CSV files of the export of ``day``."""
+    path = f"{folder}/{_export_name(day)}"
+    if not FileSystem(spark, folder).exists(path):
+        raise BrokenExportError(f"there is no export at {path}", FACT_COLUMNS)
+    return path
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +114,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.options(**options).csv(path).schema
     missing = [name for name in FACT_COLUMNS if name not in header.names]
     if missing:
-        raise BrokenExportError(f"the export at {path} lacks {', '.join(missing)}")
+        raise BrokenExportError(f"the export at {path} lacks {', '.join(missing)}", missing)
     # Without enforceSchema, Spark checks each file's own header against the schema.
     reader = spark.read.options(enforceSchema=False, mode="FAILFAST", **options).schema(header)
     return reader.csv(path).select(*FACT_COLUMNS)
@@ -99,14 +123,16 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The records of an export as ``line``, with ``line_no`` counting through the files.
 
-    One task reads a file from start to end, so its rows get consecutive ids. A table with one
-    row per file turns these into line numbers, and the records themselves are never shuffled.
+    One task reads a file from start to end, so its rows get consecutive ids. They are saved with
+    these, and a table with one row per file turns them into line numbers without a shuffle.
     """
     records = read_export(spark, path)
-    placed = records.select(
-        F.col("_metadata.file_name").alias("file"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.to_csv(F.struct(*FACT_COLUMNS), _DIALECT).alias("line"),
+    placed = checkpoint(
+        records.select(
+            F.col("_metadata.file_name").alias("file"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.to_csv(F.struct(*FACT_COLUMNS), _DIALECT).alias("line"),
+        )
     )
     files = placed.groupBy("file").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
     lines_before = F.sum("n").over(Window.orderBy("file")) - F.col("n")

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
 
 from swapmill import schemas
 from swapmill.schemas import TableSpec
 from swapmill.session import configure
+from swapmill.store.files import FileSystem
 from swapmill.store.table import Table
 
+# Views belong to the session, so stores take turns with their names until a query is analysed.
+_VIEW_NAMES = threading.Lock()
+
 
 class Store:
     """The namespace of one deployment: a folder with its tables, exports and checkpoints.
 
-    ``buckets`` is the number of folders that a new hash-partitioned table gets. An update
-    rewrites only the buckets that it touches. The default is one per core of the cluster.
+    ``buckets`` is the number of folders that a new hash-partitioned table gets. A lookup
+    reads only the buckets of its keys. The default is one per core of the cluster.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
@@ -32,6 +38,28 @@ class Store:
         """The table that ``spec`` describes. It reads as empty until it is first written."""
         return Table(self.spark, f"{self.location}/tables/{spec.name}", spec, self._buckets)
 
+    def tables(self) -> dict[str, Table]:
+        """By name, the five main tables and whichever others the jobs have written."""
+        main = (self.raw_swaps, self.facts, self.gas, self.labels, self.prices)
+        tables = {table.spec.name: table for table in main}
+        for name in FileSystem(self.spark, self.location).names(f"{self.location}/tables", ""):
+            if name not in tables and not name.startswith(("_", ".")):
+                table = self.table(TableSpec(name, ())).as_declared()
+                tables |= {name: table} if table.version() else {}
+        return tables
+
+    def register_views(self) -> None:
+        """Make every table readable by its name in the session's SQL, with the rows it has now."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
+    def sql(self, query: str) -> DataFrame:
+        """The result of a query over the tables' current rows. Any other statement is refused."""
+        with _VIEW_NAMES:
+            self.register_views()
+            # Only a query can stand in parentheses, so nothing here can write to the tables' folders.
+            return self.spark.sql(f"(\n{query.rstrip().rstrip(';')}\n)")
+
     def stream_checkpoint(self, name: str) -> str:
         """The folder in which the stream ``name`` records its progress."""
         return f"{self.location}/streams/{name}"

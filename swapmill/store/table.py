@@ -2,6 +2,9 @@
 
 A write is an ordinary Spark write into a new version, plus a small manifest that lists the
 folders which make up the table from then on. A table has one writer at a time.
+
+A table with scattered updates also has a *patch*: one small folder of changed and deleted rows,
+which readers apply to the others by a broadcast anti-join.
 """
 
 from __future__ import annotations
@@ -19,13 +22,16 @@ from swapmill.functions.columns import no_rows, sort_columns
 from swapmill.functions.ids import as_text
 from swapmill.functions.times import utc_date
 from swapmill.operators.conform import enforce
-from swapmill.schemas import TableSpec
-from swapmill.scratch import broadcast_if_small, checkpoint_and_measure
-from swapmill.store.versions import VERSION_PREFIX, Draft, Versions, version_name
+from swapmill.schemas import Field, TableSpec
+from swapmill.scratch import broadcast_if_small, checkpoint, checkpoint_and_count, checkpoint_and_measure
+from swapmill.store.versions import Draft, Versions, version_name
 
 _MANIFEST = "_manifest.json"
-_ADDED = "added"
-_REWRITTEN = "rewritten"
+_ROWS = "rows"
+_PATCH = "patch"
+
+# A patch that would grow beyond this many rows is worked into the table's folders instead.
+MAX_PATCH_ROWS = 100_000
 
 
 class DuplicateKeyError(ValueError):
@@ -39,23 +45,40 @@ class BatchId(NamedTuple):
     number: int
 
 
+class Changes(NamedTuple):
+    """What happened to a table's rows. A corrected row is both ``removed`` and ``added``.
+
+    If rows were only added, the other two are None. Otherwise ``current`` has all rows afterwards.
+    """
+
+    added: DataFrame
+    removed: DataFrame | None = None
+    current: DataFrame | None = None
+
+
 @dataclass
 class _Manifest:
     """What a table consists of. ``folders`` maps each data folder to its partition."""
 
     columns: list[dict]
     buckets: int
+    layout: dict = field(default_factory=dict)
     version: int = 0
     adopted: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    patch: str | None = None
+    patch_rows: int = 0
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def has_seen(self, batch: BatchId | None) -> bool:
+        return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
+
 
 class Table:
     """A stored table. Writes return the number of rows written.
 
-    A partition is a day or a hash bucket, as the spec says, and rows with the same key are taken
-    to belong to the same one. ``buckets`` only matters when the table is first written.
+    A partition is a day or a hash bucket, as the spec says. ``buckets`` only matters when the
+    table is first written.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, buckets: int):
@@ -67,10 +90,23 @@ class Table:
         self._versions = Versions(spark, location)
         self._folder_column = "block_date" if spec.day_of else "bucket" if spec.bucket_by else None
 
-    @property
-    def arrivals(self) -> str:
-        """A pattern for the files that only added rows, so that a stream sees each row once."""
-        return f"{self.location}/{VERSION_PREFIX}*/{_ADDED}"
+    def as_declared(self) -> Table:
+        """This table with the columns and layout that it was written with."""
+        manifest = self._manifest()
+        fields = tuple(Field(**column) for column in manifest.columns)
+        spec = TableSpec(self.spec.name, fields, **manifest.layout)
+        return Table(self.spark, self.location, spec, manifest.buckets)
+
+    def last_batch(self, stream: str) -> int | None:
+        """The number of the last batch of ``stream`` that the table has taken in."""
+        return self._manifest().last_batches.get(stream)
+
+    def acknowledge(self, batch: BatchId) -> None:
+        """Note a batch as taken in, even if it changed no row."""
+        manifest = self._manifest()
+        if not manifest.has_seen(batch):
+            with Draft(self._versions, manifest.version + 1) as draft:
+                self._publish(draft, manifest, batch)
 
     def version(self) -> int:
         """How many writes have changed the table; 0 if it does not exist."""
@@ -95,15 +131,26 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Given ``partitions``, no other folder is even listed."""
-        manifest = self._manifest()
-        wanted = [f for f, p in manifest.folders.items() if partitions is None or p in partitions]
-        rows = self._scan(*[f"{self.location}/{folder}" for folder in wanted])
-        if manifest.adopted is None:
-            return rows
-        adopted = self._scan(manifest.adopted)
-        if partitions is not None:
-            adopted = adopted.where(self._partition_name().isin(list(partitions)))
-        return rows.unionByName(adopted)
+        return self._read(self._manifest(), partitions)
+
+    def changes(self, since: int, until: int) -> Changes:
+        """How the rows differ between two versions, of which 0 is the empty table.
+
+        Only the folders that differ are read, and rows that were merely rewritten cancel out.
+        """
+        old, new = self._manifest(since), self._manifest(until)
+        current = self._read(new)
+        if old.patch == new.patch:
+            for folder in old.folders.keys() & new.folders.keys():
+                del old.folders[folder], new.folders[folder]
+            if old.adopted == new.adopted:
+                old.adopted = new.adopted = None
+        before, after = self._read(old), self._read(new)
+        if not old.folders and not old.adopted:
+            return Changes(after)
+        added = checkpoint(after.exceptAll(before))
+        removed, count = checkpoint_and_count(before.exceptAll(after))
+        return Changes(added, removed, current) if count else Changes(added)
 
     def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows of the UTC days from ``first`` to ``last``, both included."""
@@ -112,37 +159,67 @@ class Table:
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
         manifest = self._manifest()
-        adopted = self.partitions_of(self._scan(manifest.adopted)) if manifest.adopted else set()
-        return adopted | set(manifest.folders.values())
+        in_folders, manifest.folders = set(manifest.folders.values()), {}
+        elsewhere = self.partitions_of(self._read(manifest)) if manifest.adopted or manifest.patch else set()
+        return in_folders | elsewhere
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to. Only one name per day or bucket is collected."""
         return {name for (name,) in rows.select(self._partition_name()).distinct().collect()}
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> int:
-        """Add rows whose keys are known to be new."""
+        """Add rows whose keys have never been stored."""
         return self._write(rows, self._manifest(), batch)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, batch: BatchId | None = None) -> int:
         """Make ``rows`` the whole table."""
         manifest = self._manifest()
-        manifest.adopted, manifest.folders = None, {}
-        return self._write(rows, manifest)
+        manifest.adopted, manifest.folders, manifest.patch = None, {}, None
+        return self._write(rows, manifest, batch)
 
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, batch: BatchId | None = None
     ) -> int:
         """Drop ``partitions`` and add ``rows`` in one step."""
         manifest = self._manifest()
-        manifest.folders = {f: p for f, p in manifest.folders.items() if p not in partitions}
-        if manifest.adopted and partitions:
-            untouched = ~self._partition_name().isin(list(partitions))
-            rows = enforce(rows, self.spec).union(self._scan(manifest.adopted).where(untouched))
-            manifest.adopted = None
-        return self._write(rows, manifest, batch)
+        if manifest.patch:
+            return self.patch(rows, self.read(partitions), batch)
+        return self._rewrite(manifest, partitions, rows, batch)
+
+    def patch(
+        self, rows: DataFrame, deleted: DataFrame | None = None, batch: BatchId | None = None
+    ) -> int:
+        """Drop the keys of ``deleted`` and store ``rows``, one per key, in one step.
+
+        This writes the patch and nothing else, until that has grown too large.
+        """
+        if not self.has_files():
+            return self.append(rows, batch)
+        manifest = self._manifest()
+        if manifest.has_seen(batch):
+            return 0
+        patch = enforce(rows, self.spec).withColumn("_deleted", F.lit(False))
+        older = [self._read_patch(manifest)] if manifest.patch else []
+        if deleted is not None:
+            older.insert(0, deleted.select(*self._key, F.lit(True).alias("_deleted")))
+        for entries in older:
+            patch = checkpoint(patch)
+            patch = patch.unionByName(entries.join(patch, self._key, "left_anti"), True)
+        patch, count = checkpoint_and_count(patch)
+        if count > MAX_PATCH_ROWS:
+            manifest.patch = None
+            touched = self.partitions_of(self._read(manifest).join(patch, self._key, "left_semi"))
+            patched = self._patched(self._read(manifest, touched), patch, count)
+            return self._rewrite(manifest, touched, patched, batch)
+        if count:
+            with Draft(self._versions, manifest.version + 1) as draft:
+                patch.coalesce(1).write.parquet(f"{draft.path}/{_PATCH}")
+                manifest.patch, manifest.patch_rows = f"{version_name(draft.number)}/{_PATCH}", count
+                self._publish(draft, manifest, batch)
+        return count
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the keys of ``rows``. Only their partitions are searched."""
+        """The stored rows that have the keys of ``rows``. They are scanned for, not shuffled."""
         sizes = dict(rows.groupBy(self._partition_name()).count().collect())
         return self._matching(rows, sizes, sum(sizes.values()))
 
@@ -162,7 +239,7 @@ class Table:
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, self._key, "left_anti").unionByName(new)
 
-        return self._update(rows, prefer_new)
+        return self.patch(rows) if self.spec.scattered_updates else self._update(rows, prefer_new)
 
     def merge(
         self,
@@ -187,20 +264,56 @@ class Table:
             return self.rewrite([""], apply(self.read(), rows), batch)
         extent = F.struct(F.collect_set(self._partition_name()), F.count("*"))
         rows, (partitions, count) = checkpoint_and_measure(rows, extent)
-        clashing = self.partitions_of(self._matching(rows, partitions, count))
+        stored = self._matching(rows, partitions, count)
+        if self.spec.scattered_updates:
+            return self.patch(apply(stored, rows), batch=batch)
+        clashing = self.partitions_of(stored)
         return self.rewrite(clashing, apply(self.read(clashing), rows), batch)
 
+    def _rewrite(
+        self, manifest: _Manifest, partitions: Collection[str], rows: DataFrame, batch: BatchId | None
+    ) -> int:
+        manifest.folders = {f: p for f, p in manifest.folders.items() if p not in partitions}
+        if manifest.adopted and partitions:
+            untouched = ~self._partition_name().isin(list(partitions))
+            rows = enforce(rows, self.spec).union(self._scan(manifest.adopted).where(untouched))
+            manifest.adopted = None
+        return self._write(rows, manifest, batch)
+
     def _matching(self, rows: DataFrame, partitions: Collection[str], count: int) -> DataFrame:
         keys = broadcast_if_small(rows.select(self._key), count)
-        return self.read(partitions).join(keys, self._key, "left_semi")
+        return self.read(None if self.spec.keys_move else partitions).join(keys, self._key, "left_semi")
 
-    def _manifest(self) -> _Manifest:
-        version = self.version()
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = self.version() if version is None else version
         if not version:
-            return _Manifest([asdict(column) for column in self.spec.fields], self._buckets)
+            layout = asdict(self.spec)
+            del layout["name"]
+            return _Manifest(list(layout.pop("fields")), self._buckets, layout)
         text = self._versions.files.read_text(f"{self._versions.path(version)}/{_MANIFEST}")
         return _Manifest(**json.loads(text))
 
+    def _path(self, folder: str) -> str:
+        return f"{self.location}/{folder}"
+
+    def _read(self, manifest: _Manifest, partitions: Collection[str] | None = None) -> DataFrame:
+        wanted = [f for f, p in manifest.folders.items() if partitions is None or p in partitions]
+        rows = self._scan(*map(self._path, wanted))
+        in_wanted = F.lit(True) if partitions is None else self._partition_name().isin(list(partitions))
+        if manifest.adopted:
+            rows = rows.unionByName(self._scan(manifest.adopted).where(in_wanted))
+        if manifest.patch:
+            rows = self._patched(rows, self._read_patch(manifest), manifest.patch_rows).where(in_wanted)
+        return rows
+
+    def _read_patch(self, manifest: _Manifest) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.ddl}, _deleted boolean")
+        return reader.parquet(self._path(manifest.patch))
+
+    def _patched(self, rows: DataFrame, patch: DataFrame, count: int) -> DataFrame:
+        untouched = rows.join(broadcast_if_small(patch.select(self._key), count), self._key, "left_anti")
+        return patch.where("NOT _deleted").drop("_deleted").unionByName(untouched)
+
     def _scan(self, *paths: str) -> DataFrame:
         if paths:
             return self.spark.read.schema(self.spec.ddl).parquet(*paths)
@@ -218,22 +331,20 @@ class Table:
 
     def _write(self, rows: DataFrame, manifest: _Manifest, batch: BatchId | None = None) -> int:
         """Publish ``manifest`` extended by ``rows``, unless that would change nothing."""
-        if batch and manifest.last_batches.get(batch.stream, -1) >= batch.number:
+        if manifest.has_seen(batch):
             return 0
         only_adds = manifest == self._manifest()
-        part = _ADDED if only_adds else _REWRITTEN
         with Draft(self._versions, manifest.version + 1) as draft:
-            written = self._write_files(enforce(rows, self.spec), f"{draft.path}/{part}")
+            path = f"{draft.path}/{_ROWS}"
+            written = self._write_files(enforce(rows, self.spec), path)
             if written:
-                folders = self._data_folders(f"{draft.path}/{part}")
-                self._verify_key([f"{draft.path}/{part}/{folder}" for folder in folders])
-                home = f"{version_name(draft.number)}/{part}"
+                folders = self._data_folders(path)
+                self._verify_key([f"{path}/{folder}" for folder in folders])
+                home = f"{version_name(draft.number)}/{_ROWS}"
                 manifest.folders |= {f"{home}/{f}": f.partition("=")[2] for f in folders}
             elif only_adds and manifest.version:
                 return 0
-            if batch:
-                manifest.last_batches[batch.stream] = batch.number
-            self._publish(draft, manifest)
+            self._publish(draft, manifest, batch)
         return written
 
     def _write_files(self, rows: DataFrame, path: str) -> int:
@@ -266,7 +377,9 @@ class Table:
         if example := as_text(repeated).first():
             raise DuplicateKeyError(f"repeated key in {self.spec.name}: {example.asDict()}")
 
-    def _publish(self, draft: Draft, manifest: _Manifest) -> None:
+    def _publish(self, draft: Draft, manifest: _Manifest, batch: BatchId | None = None) -> None:
         manifest.version = draft.number
+        if batch:
+            manifest.last_batches[batch.stream] = batch.number
         self._versions.files.write_text(f"{draft.path}/{_MANIFEST}", json.dumps(asdict(manifest)))
         draft.publish()

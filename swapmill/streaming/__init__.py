@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
 Rows can be weeks late and must still count, so no job has a watermark. State lives in the stored
-tables instead of in executor memory, and each micro-batch is merged into the partitions it touches.
+tables instead of in executor memory, and a micro-batch writes in proportion to what it changes.
 """

@@ -16,7 +16,7 @@ from swapmill.session import in_parallel
 from swapmill.sources import feed
 from swapmill.sources.feed import CHAIN_ORDER, POSITION_KEY, FeedScope
 from swapmill.store import BatchId, Store, Table
-from swapmill.streaming.runner import Pace, Step, read_stream, run_stream
+from swapmill.streaming.runner import Lookup, Pace, Step, opened, read_stream, run_stream
 
 
 def _log_table(name: str, *columns: str) -> TableSpec:
@@ -61,6 +61,7 @@ LIQUIDITY_POSITIONS = TableSpec(
     ),
     key=POSITION_KEY,
     bucket_by=POSITION_KEY,
+    scattered_updates=True,
 )
 
 
@@ -72,7 +73,7 @@ def index_swaps(
     store: Store,
     path: str,
     scope: FeedScope,
-    pools: DataFrame,
+    pools: Lookup,
     run_time: datetime | None = None,
     pace: Pace = Pace(),
 ) -> Table:
@@ -81,28 +82,28 @@ def index_swaps(
     Invalid swaps go to the quarantine if they are, or for want of a pool might be, in a target.
     """
     swaps = _events(store, path, scope, pace).where(f"event_name = '{feed.SWAP}'")
-    targets = pools.select("pool_address", "is_target")
 
     def load(batch: DataFrame, _: BatchId) -> None:
-        wanted = batch.join(targets, "pool_address", "left").where("is_target OR pool_address IS NULL")
-        load_swap_events(store, wanted, pools, run_time)
+        listed = opened(pools)
+        marked = batch.join(listed.select("pool_address", "is_target"), "pool_address", "left")
+        load_swap_events(store, marked.where("is_target OR pool_address IS NULL"), listed, run_time)
 
     run_stream(store, "index_swaps", swaps, load, pace)
     return store.raw_swaps
 
 
 def route_events(
-    store: Store, path: str, scope: FeedScope, pools: DataFrame, pace: Pace = Pace()
+    store: Store, path: str, scope: FeedScope, pools: Lookup, pace: Pace = Pace()
 ) -> DataFrame:
     """Copy the target pools' events, unparsed, into one table per kind. Returns them all."""
-    events = in_target_pools(_events(store, path, scope, pace), pools)
+    events = _events(store, path, scope, pace)
     tables = {kind: store.table(spec) for kind, spec in EVENT_TABLES.items()}
 
     def route(batch: DataFrame, _: BatchId) -> None:
         def insert(kind: str) -> None:
             tables[kind].insert_new(once.where(f"event_name = '{kind}'"))
 
-        once = checkpoint(batch.distinct())
+        once = checkpoint(in_target_pools(batch, opened(pools)).distinct())
         in_parallel(store.spark, *[partial(insert, kind) for kind in tables])
 
     run_stream(store, "route_events", events.where(F.col("event_name").isin(*tables)), route, pace)

@@ -31,6 +31,8 @@ GAS_ANSWERS = TableSpec(
         Field("gas_price", "bigint"),
     ),
     key=("tx_hash",),
+    bucket_by=("tx_hash",),
+    sort_by=("tx_hash",),
 )
 
 LIVE_GAS = TableSpec(
@@ -43,6 +45,7 @@ LIVE_GAS = TableSpec(
     ),
     key=("tx_hash",),
     bucket_by=("tx_hash",),
+    scattered_updates=True,
 )
 
 CODE_CANDIDATES = TableSpec(
@@ -65,6 +68,8 @@ CODE_ANSWERS = TableSpec(
         Field("code_bytes", "int", required=True),
     ),
     key=("address",),
+    bucket_by=("address",),
+    sort_by=("address",),
 )
 
 

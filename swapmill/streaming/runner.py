@@ -1,18 +1,23 @@
-"""Reading landed files as a stream and handing each micro-batch to a job."""
+"""Following landed files or a stored table, and handing what is new to a job."""
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swapmill.schemas import TableSpec
-from swapmill.store import BatchId, Store
+from swapmill.store import BatchId, Changes, Store, Table
 
 Step = Callable[[DataFrame], DataFrame]
 Handler = Callable[[DataFrame, BatchId], None]
 
+# A table that a job looks things up in. Given as a function, it is opened anew for every batch.
+Lookup = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,8 +33,13 @@ class Pace:
     max_bytes: int = 256 << 30
 
 
+def opened(lookup: Lookup) -> DataFrame:
+    """The rows that a lookup table has now."""
+    return lookup() if callable(lookup) else lookup
+
+
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, pace: Pace) -> DataFrame:
-    """Stream the Parquet files at ``path``: one file, a landing folder or a table's arrivals."""
+    """Stream the Parquet files at ``path``: one file or a landing folder."""
     if pace.max_files:
         size = {"maxFilesPerTrigger": pace.max_files}
     else:
@@ -39,22 +49,76 @@ def read_stream(spark: SparkSession, path: str, spec: TableSpec, pace: Pace) ->
     return reader.schema(spec.ddl).parquet(path)
 
 
-def run_stream(store: Store, name: str, stream: DataFrame, handle: Handler, pace: Pace) -> None:
+def run_stream(
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    handle: Handler,
+    pace: Pace,
+    tick: Callable[[], object] = lambda: None,
+) -> None:
     """Feed ``stream`` to ``handle``, resuming where the store's stream ``name`` left off.
 
     After a stop, Spark offers the unfinished batch again under the same id. ``handle`` must
-    therefore either be harmless to repeat or pass the id on to its writes.
+    therefore either be harmless to repeat or pass the id on to its writes. ``tick`` is called once
+    per interval and at the end, whether or not anything has landed, but never during a batch.
     """
+    turn = threading.Lock()
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # The id changes if the checkpoint is ever lost, when batch numbers start over as well.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, BatchId(f"{name}/{query_id}", number))
+        with turn:
+            handle(batch, BatchId(f"{name}/{query_id}", number))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    seconds = _interval_seconds(store.spark, pace)
     writer = stream.writeStream.option("checkpointLocation", store.stream_checkpoint(name))
     query = writer.trigger(**trigger).foreachBatch(on_batch).start()
     try:
-        query.awaitTermination()
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(seconds) is not False
+            with turn:
+                tick()
     finally:
         query.stop()
+
+
+def follow(
+    store: Store,
+    source: str | Table,
+    spec: TableSpec,
+    target: Table,
+    handle: Callable[[Changes, BatchId], None],
+    pace: Pace,
+    tick: Callable[[], object] = lambda: None,
+) -> None:
+    """Feed ``handle``, which keeps ``target`` current, the changes of a landing path or a stored table.
+
+    Landed files only add rows. A table is followed from version to version, so the rows that it
+    adopted, corrected or withdrew count too. ``target`` remembers the last version as its batch.
+    """
+    if isinstance(source, str):
+        stream = read_stream(store.spark, source, spec, pace)
+        run_stream(
+            store, target.spec.name, stream, lambda rows, batch: handle(Changes(rows), batch), pace, tick
+        )
+        return
+    name, seconds = f"tables/{source.spec.name}", _interval_seconds(store.spark, pace)
+    while True:
+        since, until = target.last_batch(name) or 0, source.version()
+        if until > since:
+            handle(source.changes(since, until), BatchId(name, until))
+            target.acknowledge(BatchId(name, until))
+        tick()
+        if seconds is None:
+            return
+        time.sleep(seconds)
+
+
+def _interval_seconds(spark: SparkSession, pace: Pace) -> float | None:
+    if not pace.interval:
+        return None
+    length = "SELECT unix_millis(timestamp_millis(0) + CAST(? AS interval))"
+    return max(spark.sql(length, [pace.interval]).first()[0], 1) / 1000

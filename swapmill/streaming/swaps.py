@@ -1,21 +1,26 @@
-"""Jobs that follow the raw swaps, which the indexer delivers once each but in any order."""
+"""Jobs that follow the raw swaps, which the indexer delivers once each but in any order.
+
+Their ``source`` is a path where swaps land, or the stored table. If the table corrects or withdraws
+swaps, a job derives the transactions, days or signers that these belong to anew.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmill.analytics.volume import volume_totals
 from swapmill.functions.times import hours_between, period_number, seconds_between, utc_date, utc_hour
-from swapmill.operators.enrich import enrich, fact_swaps, unseen_hops
+from swapmill.operators.enrich import enrich_few, fact_swaps, unseen_hops
 from swapmill.operators.swaps import with_block_date, with_usd_volume
+from swapmill.plans.corrections import align_facts
 from swapmill.quality.checks import MAX_AGE_HOURS
 from swapmill.schemas import AMOUNT, RAW_SWAPS, Field, TableSpec
-from swapmill.scratch import checkpoint, lookup_table
-from swapmill.store import BatchId, Store, Table
-from swapmill.streaming.runner import Pace, read_stream, run_stream
+from swapmill.scratch import broadcast_if_small, checkpoint, checkpoint_and_count, lookup_table
+from swapmill.store import BatchId, Changes, Store, Table
+from swapmill.streaming.runner import Lookup, Pace, follow, opened
 
 # A signer's session ends after a pause of more than this.
 SESSION_GAP_SECONDS = 1800
@@ -69,64 +74,74 @@ SIGNER_SESSIONS = TableSpec(
     key=("origin", "session_start"),
     day_of="session_end",
     sort_by=("origin", "session_start"),
+    keys_move=True,
+    scattered_updates=True,
 )
 
 
 def refresh_facts(
-    store: Store, path: str, pools: DataFrame, pace: Pace = Pace(), same_day_legs: bool = False
+    store: Store, source: str | Table, pools: Lookup, pace: Pace = Pace(), same_day_legs: bool = False
 ) -> Table:
     """Enrich only the swaps that have arrived since the last run. A replayed swap adds nothing.
 
     Hop numbers count the transaction's legs from earlier batches, which are found among the keys
     of the stored facts. If all legs of a transaction are known to share a day, as they do on a
     chain without reorganizations, ``same_day_legs`` confines that search to the batch's days.
+    Stored keys, gas and labels are only scanned for the batch's own, and never shuffled whole.
     """
 
-    def insert(swaps: DataFrame, _: BatchId) -> None:
+    def insert(changes: Changes, batch_id: BatchId) -> None:
+        if changes.removed is not None:
+            touched = changes.removed.unionByName(changes.added)
+            align_facts(store, changes.current, opened(pools), touched, datetime.now(UTC), batch_id)
+            return
+        swaps, count = checkpoint_and_count(fact_swaps(changes.added, opened(pools)))
+        wanted = broadcast_if_small(swaps.select("tx_hash", "trader"), count)
         stored = store.facts.read(store.facts.partitions_of(swaps) if same_day_legs else None)
-        if store.facts.has_files():
-            arrived = lookup_table(swaps.select("tx_hash").distinct())
-            stored = stored.join(arrived, "tx_hash", "left_semi")
-        hops = unseen_hops(swaps, stored)
-        store.facts.append(enrich(hops, store.gas.read(), store.prices.read(), store.labels.read()))
-
-    arrivals = fact_swaps(read_stream(store.spark, path, RAW_SWAPS, pace), pools)
-    run_stream(store, "refresh_facts", arrivals, insert, pace)
+        hops = unseen_hops(swaps, stored.join(wanted, "tx_hash", "left_semi"))
+        store.facts.append(enrich_few(hops, wanted, store.gas.read(), store.prices.read(), store.labels.read()))
+
+    follow(store, source, RAW_SWAPS, store.facts, insert, pace)
     return store.facts
 
 
 def track_hourly_volume(
-    store: Store, path: str, tokens: DataFrame, prices: DataFrame, pace: Pace = Pace()
+    store: Store, source: str | Table, tokens: Lookup, prices: Lookup, pace: Pace = Pace()
 ) -> Table:
     """Keep each pool's swaps and volume per hour. A late swap corrects the hour it belongs to."""
     table = store.table(HOURLY_VOLUME)
 
+    def hours_of(swaps: DataFrame) -> DataFrame:
+        return (
+            with_usd_volume(swaps, opened(tokens), opened(prices))
+            .groupBy("pool_address", utc_hour("block_time").alias("hour_start"))
+            .agg(*volume_totals(), F.expr("sum(volume_usd) AS volume_usd"))
+        )
+
     def combine(hours: DataFrame) -> DataFrame:
         measures = [name for name in HOURLY_VOLUME.columns if name not in HOURLY_VOLUME.key]
         return hours.groupBy(*HOURLY_VOLUME.key).agg(*[F.sum(m).alias(m) for m in measures])
 
-    def add(swaps: DataFrame, batch_id: BatchId) -> None:
-        hours = (
-            with_usd_volume(swaps, tokens, prices)
-            .groupBy("pool_address", utc_hour("block_time").alias("hour_start"))
-            .agg(*volume_totals(), F.expr("sum(volume_usd) AS volume_usd"))
-        )
-        table.merge(hours, combine, batch_id)
+    def add(changes: Changes, batch_id: BatchId) -> None:
+        if changes.removed is None:
+            table.merge(hours_of(changes.added), combine, batch_id)
+        else:
+            days, swaps = _changed_days(store, changes)
+            table.rewrite(days, hours_of(swaps), batch_id)
 
-    arrivals = read_stream(store.spark, path, RAW_SWAPS, pace)
-    needed = arrivals.select("block_time", "pool_address", "token0", "amount0", "amount1")
-    run_stream(store, HOURLY_VOLUME.name, needed, add, pace)
+    follow(store, source, RAW_SWAPS, table, add, pace)
     return table
 
 
 def track_silences(
-    store: Store, path: str, now: datetime | None = None, pace: Pace = Pace()
+    store: Store, source: str | Table, now: datetime | None = None, pace: Pace = Pace()
 ) -> Table:
     """Keep an alert for every stretch of more than 24 hours in which a pool had no swap.
 
     Such a stretch cannot lie within one day, so each pool's first and last swap per day is all
-    the state there is. The alerts are derived from it anew, which also withdraws those that a
-    late swap disproves. An open silence runs up to ``now``, by default the current time.
+    the state there is. The alerts are derived from it anew at every interval, also when nothing has
+    arrived, which is just when silences grow. That withdraws those that a late swap disproves. An
+    open silence runs up to ``now``, by default the current time.
     """
     activity, alerts = store.table(POOL_ACTIVITY), store.table(POOL_SILENCES)
 
@@ -135,22 +150,31 @@ def track_silences(
             F.expr("min(first_swap) AS first_swap"), F.expr("max(last_swap) AS last_swap")
         )
 
-    def update(swaps: DataFrame, _: BatchId) -> None:
-        moments = with_block_date(swaps).selectExpr(
-            *POOL_ACTIVITY.key, "block_time AS first_swap", "block_time AS last_swap"
-        )
-        activity.merge(combine(moments), combine)
-        alerts.replace(silences(activity.read(), now))
+    def days_of(swaps: DataFrame) -> DataFrame:
+        moments = ["block_time AS first_swap", "block_time AS last_swap"]
+        return combine(with_block_date(swaps).selectExpr(*POOL_ACTIVITY.key, *moments))
 
-    version = alerts.version()
-    arrivals = read_stream(store.spark, path, RAW_SWAPS, pace).select("pool_address", "block_time")
-    run_stream(store, POOL_SILENCES.name, arrivals, update, pace)
-    if alerts.version() == version:
-        # Nothing has arrived, which is just when silences grow.
+    def update(changes: Changes, batch_id: BatchId) -> None:
+        if changes.removed is None:
+            activity.merge(days_of(changes.added), combine, batch_id)
+        else:
+            days, swaps = _changed_days(store, changes)
+            others = activity.read().where(~F.col("block_date").cast("string").isin(days))
+            activity.replace(others.unionByName(days_of(swaps)), batch_id)
+
+    def alert() -> None:
         alerts.replace(silences(activity.read(), now))
+
+    follow(store, source, RAW_SWAPS, activity, update, pace, tick=alert)
     return alerts
 
 
+def _changed_days(store: Store, changes: Changes) -> tuple[list[str], DataFrame]:
+    """The days on which swaps were removed or added, and all the swaps that they have now."""
+    days = list(store.raw_swaps.partitions_of(changes.removed.unionByName(changes.added)))
+    return days, changes.current.where(utc_date("block_time").cast("string").isin(days))
+
+
 def silences(activity: DataFrame, now: datetime | None) -> DataFrame:
     """The long gaps between a pool's active days, and after the last of them."""
     by_day = Window.partitionBy("pool_address").orderBy("block_date")
@@ -165,38 +189,50 @@ def silences(activity: DataFrame, now: datetime | None) -> DataFrame:
 
 
 def track_sessions(
-    store: Store, path: str, pace: Pace = Pace(), gap_seconds: int = SESSION_GAP_SECONDS
+    store: Store, source: str | Table, pace: Pace = Pace(), gap_seconds: int = SESSION_GAP_SECONDS
 ) -> Table:
     """Keep each signer's trading sessions. A late swap may extend a session or unite two.
 
-    Sessions are stored by the day on which they end. A batch cannot touch those that ended well
-    before its earliest swap, so their days are neither read nor rewritten.
+    Only the batch's signers are looked at, and only sessions that change are written. They are stored
+    by the day on which they end, so those that ended well before the batch's first swap are not read.
     """
-    table = store.table(SIGNER_SESSIONS)
-
-    def extend(swaps: DataFrame, batch_id: BatchId) -> None:
-        pieces, reachable = session_pieces(swaps, gap_seconds), set()
-        if table.has_files():
-            pieces = checkpoint(pieces)
-            reach = utc_date(F.expr(f"min(session_start) - INTERVAL {gap_seconds} SECONDS"))
-            (first_day,) = pieces.select(reach.cast("string")).first()
-            reachable = {day for day in table.partitions() if first_day and day >= first_day}
-        sessions = unite_sessions(pieces.unionByName(table.read(reachable)), gap_seconds)
-        table.rewrite(reachable, sessions, batch_id)
-
-    arrivals = read_stream(store.spark, path, RAW_SWAPS, pace)
-    signed = arrivals.where("origin IS NOT NULL").select("origin", "sender", "block_time")
-    run_stream(store, SIGNER_SESSIONS.name, signed, extend, pace)
+    table, key = store.table(SIGNER_SESSIONS), list(SIGNER_SESSIONS.key)
+
+    def extend(changes: Changes, batch_id: BatchId) -> None:
+        if changes.removed is None and not table.has_files():
+            table.append(unite_sessions(session_pieces(changes.added, gap_seconds), gap_seconds), batch_id)
+            return
+        stored, pieces = _sessions_at_stake(table, changes, gap_seconds)
+        sessions = checkpoint(unite_sessions(pieces, gap_seconds))
+        changed = sessions.join(stored, SIGNER_SESSIONS.columns, "left_anti")
+        table.patch(changed, stored.join(sessions, key, "left_anti"), batch_id)
+
+    follow(store, source, RAW_SWAPS, table, extend, pace)
     return table
 
 
+def _sessions_at_stake(table: Table, changes: Changes, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The stored sessions that ``changes`` may alter, and the pieces of those that take their place."""
+    if changes.removed is not None:
+        signers = lookup_table(changes.removed.unionByName(changes.added).select("origin").distinct())
+        swaps = changes.current.join(signers, "origin", "left_semi")
+        return checkpoint(table.read().join(signers, "origin", "left_semi")), session_pieces(swaps, gap_seconds)
+    pieces, count = checkpoint_and_count(session_pieces(changes.added, gap_seconds))
+    reach = utc_date(F.expr(f"min(session_start) - INTERVAL {gap_seconds} SECONDS"))
+    (first_day,) = pieces.select(reach.cast("string")).first()
+    reachable = table.read({day for day in table.partitions() if first_day and day >= first_day})
+    stored = checkpoint(reachable.join(broadcast_if_small(pieces, count), "origin", "left_semi"))
+    return stored, pieces.unionByName(stored)
+
+
 def session_pieces(swaps: DataFrame, gap_seconds: int) -> DataFrame:
     """Each signer's swaps summed per period of ``gap_seconds``, which no pause can split.
 
     Even the busiest signer is thereby reduced to a few dozen rows a day before any sorting.
     """
     return (
-        swaps.groupBy("origin", period_number("block_time", gap_seconds).alias("period"))
+        swaps.where("origin IS NOT NULL")
+        .groupBy("origin", period_number("block_time", gap_seconds).alias("period"))
         .agg(
             F.expr("min(block_time) AS session_start"),
             F.expr("max(block_time) AS session_end"),
