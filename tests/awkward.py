@@ -59,6 +59,9 @@ class Awkward:
             "account_code": self._code(),
             "labels_csv": self._label_lines(),
             "swaps_json": self._responses(),
+            "reorg_logs": self._reorg_logs(),
+            "liquidity_changes": self._liquidity_changes(),
+            "swap_states": self._swap_states(),
         }
 
     def _pick(self, choices):
@@ -262,3 +265,40 @@ class Awkward:
             return self._mostly(text, text[:-2], *BROKEN_JSON)
 
         return [{"response_id": 3 * n, "body": body(), "fetched_at": self._time()} for n in range(120)]
+
+    def _reorg_logs(self) -> list[dict]:
+        def delivery(swap: dict) -> dict:
+            block = {"block_number": 1_000_003 + self._random.randrange(7), "block_hash": self._pick([b"a", b"b"])}
+            mined_again = self._mostly({}, {"block_time": self._time()}, {"amount0": 5}, {"log_index": 77})
+            return swap | block | mined_again | {"removed": self._random.random() < 0.4}
+
+        logs = [delivery(self._pick(self._swaps[:200])) for _ in range(300)]
+        return [log | {"delivery_id": 1000 - 3 * number} for number, log in enumerate(logs)]
+
+    def _tick(self) -> int:
+        return self._mostly(self._pick([-61, -60, -1, 0, 12, 13, 60]), 887_272, -887_272, *self._far)
+
+    def _liquidity_changes(self) -> list[dict]:
+        changes = [
+            swap
+            | {
+                "provider": self._pick(self._accounts[:3]),
+                "tick_lower": self._mostly(self._pick([-60, 0]), self._tick()),
+                "tick_upper": self._mostly(self._pick([13, 60]), self._tick()),
+                "liquidity_delta": self._pick([1, 1, 1, -1]) * self._mostly(5, 0, 10**35 + 3),
+                "tick": self._tick(),
+            }
+            for swap in self._some(self._swaps, 0.3)
+        ]
+        return changes + self._some(changes, 0.2)
+
+    def _swap_states(self) -> list[dict]:
+        return [
+            swap
+            | {
+                "tick": self._tick(),
+                "fee_ppm": self._mostly(3000, 0, None),
+                "active_liquidity": self._pick([None, 0, 5, 20, 10**37]),
+            }
+            for swap in self._some(self._swaps, 0.9)
+        ]

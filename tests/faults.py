@@ -9,6 +9,8 @@ from itertools import count
 import pytest
 
 from swapmill.store import Table
+from swapmill.store.files import FileSystem
+from swapmill.store.versions import Draft
 
 
 @contextmanager
@@ -17,14 +19,14 @@ def failing_write(table_name: str, after: int = 0) -> Iterator[None]:
 
     The first ``after`` writes to the table still succeed.
     """
-    write_files, attempts = Table._write_files, count()
+    publish, attempts = Table._publish, count()
 
-    def write_then_stop(table: Table, *arguments: object) -> int:
-        written = write_files(table, *arguments)
-        if table.spec.name == table_name and next(attempts) == after:
+    def stop_or_publish(table: Table, draft: Draft, *arguments: object) -> None:
+        has_files = FileSystem(table.spark, draft.path).exists(draft.path)
+        if has_files and table.spec.name == table_name and next(attempts) == after:
             raise OSError("stopped by the test")
-        return written
+        publish(table, draft, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
-        patch.setattr(Table, "_write_files", write_then_stop)
+        patch.setattr(Table, "_publish", stop_or_publish)
         yield

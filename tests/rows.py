@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swapmill import schemas
 from swapmill.queries.common import FEED_SCOPE
 from swapmill.schemas import TableSpec
+from swapmill.store import Table
 
 INPUT_TABLES = (
     schemas.POOL_EVENTS,
@@ -30,6 +31,9 @@ INPUT_TABLES = (
     schemas.TOKEN_PRICES,
     schemas.TOKENS,
     schemas.POOLS,
+    schemas.REORG_LOGS,
+    schemas.LIQUIDITY_CHANGES,
+    schemas.SWAP_STATES,
 )
 
 _ARROW_TYPES = {
@@ -140,6 +144,10 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
     return spark.createDataFrame(arrow_table(spec, rows))
 
 
+def add(table: Table, *rows: Mapping) -> None:
+    table.append(frame(table.spark, table.spec, rows))
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables to ``folder``. Those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -40,6 +40,9 @@ def test_reports_show_the_stored_rows(places, capsys):
         (["volume", data, "--since=2024-01-30"], "2024-01-30", 1),
         (["traders"], address_of("trader").hex(), 1),
         (["gas"], "Other", 2),
+        (["explain", data], "largest_tx", 1),
+        (["work-list", data], f"0x{tx}", 2),
+        (["sql", "SELECT tx_hash, explode(sequence(1, 600)) FROM swap_facts"], tx, 1200),
     ]:
         assert main([*command, store]) == 0
         assert capsys.readouterr().out.count(shown) == times, command
@@ -51,8 +54,8 @@ def test_followers_fill_their_tables(spark, places):
         (["follow-facts", data], schemas.SWAP_FACTS, 2),
         (["follow-volume", data], swaps.HOURLY_VOLUME, 1),
         (["follow-silences"], swaps.POOL_SILENCES, 1),
-        (["follow-sessions", "--max-files=1"], swaps.SIGNER_SESSIONS, 1),
-        (["follow-events", data, *SCOPE], feed.EVENT_TABLES["Swap"], 2),
+        (["follow-sessions"], swaps.SIGNER_SESSIONS, 1),
+        (["follow-events", data, *SCOPE, "--max-files=1"], feed.EVENT_TABLES["Swap"], 2),
         (["follow-pools", data, *SCOPE], feed.POOL_STATE, 1),
         (["follow-liquidity", data, *SCOPE], feed.LIQUIDITY_POSITIONS, 0),
         (["follow-gas", data], lookups.LIVE_GAS, 0),
@@ -70,6 +73,8 @@ def test_upkeep_commands_leave_a_sound_store_sound(places, tmp_path):
         ["backfill-gas", data],
         ["import-labels", f"--file={tmp_path / 'labels.csv'}"],
         ["heal", data, *SCOPE],
+        ["rollback", data],
+        ["backfill-pools", data, *SCOPE],
         ["repair", data],
         ["cluster"],
         ["restore", f"--exports={store.partition('=')[2]}/exports", NOW],
@@ -81,7 +86,7 @@ def test_upkeep_commands_leave_a_sound_store_sound(places, tmp_path):
 def test_the_manual_export_and_a_query_write_where_they_are_told(spark, sample_dir, tmp_path):
     responses = f"--responses={sample_dir}/swaps_json.parquet"
     assert main(["export", responses, f"--exports={tmp_path}", NOW]) == 0
-    assert list(tmp_path.glob("swap_facts_20240131/*/*.csv"))
+    assert list(tmp_path.glob("swap_facts_20240131/*.csv"))
     output = str(tmp_path / "result")
     assert main(["query", "check_freshness", f"--data={sample_dir}", f"--output={output}"]) == 0
     assert tuples(spark.read.parquet(output), "status") == [("ok",)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from swapmill import schemas
+from swapmill.functions.columns import literal_rows
 from swapmill.plans.export import changes_between, export_facts, manual_export, restore_facts
 from swapmill.plans.intake import unpack_responses
 from swapmill.plans.validate import VALIDATION_REPORTS, validate
@@ -17,7 +18,7 @@ from swapmill.queries.common import RUN_DATE, RUN_TIME
 from swapmill.schemas import FACT_COLUMNS, SWAP_FACTS
 from swapmill.sources.responses import read_responses
 from swapmill.store import exports
-from swapmill.store.exports import BrokenExportError, export_path, read_export, read_export_lines
+from swapmill.store.exports import BrokenExportError, read_export_lines
 from tests.awkward import TEXTS
 from tests.rows import frame, pool, swap, tuples
 
@@ -35,7 +36,7 @@ def csv_files(path):
 
 def publish_text(folder, *files):
     """Put hand-written files where the export of the run date belongs."""
-    path = Path(folder, "swap_facts_20240131", "version-00000001")
+    path = Path(folder, "swap_facts_20240131")
     path.mkdir(parents=True)
     for number, text in enumerate(files):
         (path / f"part-{number}.csv").write_text(text)
@@ -45,7 +46,7 @@ def test_the_format_of_a_record(spark, tmp_path):
     ids = dict.fromkeys(["tx_hash", "pool_address", "token0", "token1"], b"\x0f")
     row = fact("a", 3, "05 07:08:09.999", amount0=-(10**37), flow_source=' a,"b"', **ids)
     export = export_facts(frame(spark, SWAP_FACTS, [row]), str(tmp_path), RUN_DATE)
-    assert Path(export.path).parent.name == "swap_facts_20240131"
+    assert Path(export.path).name == "swap_facts_20240131"
     assert [file.read_text() for file in csv_files(export.path)] == [
         f"{HEADER}\n2024-01-05 07:08:09,0f,3,0f,0f,0f,{-(10**37)},-200,"
         '0.00000000,0.00000001,ab,t," a,""b""",1,\n'
@@ -71,8 +72,25 @@ def test_a_rerun_replaces_the_export_of_its_own_day_only(spark, tmp_path):
     folder, yesterday = str(tmp_path), RUN_DATE - timedelta(days=1)
     for day, size in ((yesterday, 1), (RUN_DATE, 3), (RUN_DATE, 2)):
         export_facts(frame(spark, SWAP_FACTS, map(fact, range(size))), folder, day)
-    sizes = [read_export(spark, export_path(spark, folder, d)).count() for d in (yesterday, RUN_DATE)]
-    assert sizes == [1, 2]
+    dated = sorted(tmp_path.glob("swap_facts_*"))
+    assert [path.name[-4:] for path in dated] == ["0130", "0131"]
+    assert [spark.read.csv(str(path), header=True).count() for path in dated] == [1, 2]
+    assert spark.read.csv(folder, header=True, recursiveFileLookup=True).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("text", "verdict"),
+    [
+        (None, ("fail", False, None, HEADER)),
+        (HEADER.replace("trader", "sender"), ("fail", False, None, "trader")),
+        (f"{HEADER}\n{',' * 14}\n", ("ok", True, 1, "")),
+    ],
+)
+def test_the_export_check_reports_what_is_missing(spark, tmp_path, text, verdict):
+    if text:
+        publish_text(tmp_path, text)
+    checked = checks.check_export(spark, str(tmp_path), RUN_DATE)
+    assert tuples(checked, "status", "passed", "records", "missing_columns") == [verdict]
 
 
 def test_changes_between_two_exports(spark, tmp_path):
@@ -132,6 +150,25 @@ def test_the_manual_export_reads_plain_files_and_does_without_missing_ones(spark
     assert unpack_responses(read_responses(spark, str(responses))).failed == 1
 
 
+def test_the_manual_export_gives_hop_one_to_swaps_without_a_log_index(spark, tmp_path):
+    swaps = literal_rows(spark, [("0xB", "5"), ("0xB", "6")], "tx_hash string, amount0 string")
+    export = manual_export(spark, swaps, str(tmp_path), RUN_DATE)
+    lines = [line for file in csv_files(export.path) for line in file.read_text().splitlines()[1:]]
+    assert sorted(lines) == [f'"",0xB,"","","","",{n},"",0.00000000,0.00000000,"",f,Other,1,0' for n in (5, 6)]
+
+
+def test_bare_numbers_keep_every_digit_and_trailing_text_breaks_a_response(spark):
+    numbers = ["123456789012345678901234567890.50", "1234567890" * 4, "-1E+2"]
+    swaps = ", ".join(f'{{"amount0" : {number}, "sender": "\\"amount1\\":7,"}}' for number in numbers)
+    bodies = [f'{{"data":{{"swaps":[{swaps}{more}]}}}}' for more in ("", ", 5")]
+    bodies += [bodies[0] + ',"errors":[{}]', bodies[0].replace("-1E", "-01E")]
+    unpacked = unpack_responses(literal_rows(spark, enumerate(bodies), "response_id bigint, body string"))
+    assert unpacked.failed == 2
+    assert tuples(unpacked.swaps.where("item_no <= 3"), "response_id", "item_no", "amount0", "sender") == [
+        (response, place, number, '"amount1":7,') for response in (0, 1) for place, number in enumerate(numbers, 1)
+    ]
+
+
 def test_the_manual_export_writes_nothing_without_swaps(spark, tmp_path, empty_dir):
     assert manual_export(spark, f"{empty_dir}/swaps_json.parquet", str(tmp_path), RUN_DATE) is None
     assert list(tmp_path.iterdir()) == []

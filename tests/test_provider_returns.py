@@ -5,7 +5,10 @@ from collections import Counter
 
 import pytest
 
+from swapmill.queries.common import FEED_SCOPE
 from swapmill.queries.liquidity import liquidity_provider_returns
+from swapmill.sources.feed import POSITION_KEY, known_pools, liquidity_changes, valid_swaps
+from swapmill.sources.tables import Dataset
 from tests.rows import (
     address_of,
     at,
@@ -15,6 +18,7 @@ from tests.rows import (
     pool,
     records,
     swap_params,
+    tuples,
     write_dataset,
 )
 
@@ -48,6 +52,8 @@ def test_fees_go_to_the_positions_in_range_at_the_time(spark, tmp_path):
     pools = [pool("hooked", fee_bps=None), pool("static")]
     folder = write_dataset(tmp_path, pool_events=events + events[::7], pools=pools)
     found = records(liquidity_provider_returns(spark, folder))
+    assert Counter(row["status"] for row in found) == Counter(unpriced=len(fees), never_funded=len(held) - len(fees))
+    found = [row for row in found if row["status"] != "never_funded"]
     assert {tuple(row.values())[:4]: [row["liquidity"], row["fees0"], row["fees1"]] for row in found} == {
         position: [str(held[position]), *[pytest.approx(fee, abs=1e-6) for fee in earned]]
         for position, earned in fees.items()
@@ -75,3 +81,22 @@ def test_a_full_range_position_loses_a_fifth_against_holding_when_the_price_quad
     expected = {"deposited_usd": 5000, "versus_holding_usd": -1000, "fees_usd": 3}
     expected |= {"net_gain_usd": -997, "net_return": -997 / 5000}
     assert {name: row[name] for name in expected} == pytest.approx(expected, rel=1e-3)
+
+
+def test_every_position_has_a_status_and_no_pool_pays_out_more_than_it_charged(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    events, found = FEED_SCOPE.select(data.pool_events), records(liquidity_provider_returns(spark, sample_dir))
+    assert len(found) == liquidity_changes(events).select(*POSITION_KEY).distinct().count()
+    usable = [row for row in found if row["status"] == "estimated"]
+    assert usable and all(row["fees_usd"] <= row["deposited_usd"] <= 1e10 for row in usable)
+
+    fees = dict(tuples(known_pools(data.pools, events), "pool_address", "fee_bps"))
+    left, highest = Counter(), max(filter(None, fees.values()))
+    for pool_id, *amounts in tuples(valid_swaps(events), "pool_address", "amount0", "amount1"):
+        fee_bps = highest if fees.get(pool_id) is None else fees[pool_id]
+        for side, amount in enumerate(amounts):
+            left[pool_id.hex(), side] += max(float(amount), 0) * fee_bps / 10_000 * (1 + 1e-6)
+    for row in found:
+        for side in (0, 1):
+            left[row["pool_address"], side] -= row[f"fees{side}"] or 0
+    assert min(left.values()) >= 0

@@ -1,16 +1,26 @@
 """Properties of the physical plans that decide whether they hold up on a large cluster."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from swapmill import schemas
 from swapmill.operators import swaps
 from swapmill.operators.enrich import with_labels
-from swapmill.queries import prices, quality, reports, trading
-from swapmill.queries.common import FEED_SCOPE, all_facts
+from swapmill.operators.ordered import Ordering
+from swapmill.plans.refresh import insert_new_facts
+from swapmill.plans.setup import adopt_tables
+from swapmill.queries import liquidity, prices, quality, reports, trading
+from swapmill.queries.common import FEED_SCOPE, LOOKUP_TABLES, RUN_TIME, all_facts
+from swapmill.queries.sql import equivalent_sql
 from swapmill.sources.feed import valid_swaps
 from swapmill.sources.tables import Dataset
+from swapmill.store import Table
+from swapmill.streaming.swaps import refresh_facts
+from tests.compare import assert_matches_sql
+from tests.rows import address_of, event, liquidity_params, swap, write_dataset
 
 
 @pytest.fixture
@@ -66,6 +76,63 @@ def test_a_router_with_a_third_of_all_swaps_is_split_in_the_label_join(spark, se
     assert "skew=true" in plan_of(joined)
 
 
+def shuffled_rows(plan) -> list[int]:
+    """How many rows went through each shuffle of a plan that has run."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    return sum((shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size())), own)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_few_new_swaps_shuffle_neither_history_nor_gas_nor_labels(store, data, set_conf, monkeypatch, streamed):
+    def refresh():
+        if streamed:
+            refresh_facts(store, store.raw_swaps, data.pools)
+        else:
+            insert_new_facts(store, data.pools, RUN_TIME)
+
+    adopt_tables(store, data, schemas.RAW_SWAPS, *(set(LOOKUP_TABLES) - {schemas.TOKEN_PRICES}))
+    refresh()
+    late_legs = swaps.in_target_pools(data.raw_swaps, data.pools).orderBy("tx_hash").limit(5)
+    store.raw_swaps.append(late_legs.withColumn("log_index", F.col("log_index") + 100_000))
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    written = []
+    monkeypatch.setattr(Table, "append", lambda table, rows: written.append(rows) or 0)
+    refresh()
+    (facts,) = written
+    assert len(facts.collect()) == 5
+    assert max(shuffled_rows(facts._jdf.queryExecution().executedPlan())) < 30 < data.labels.count()
+
+
+@pytest.mark.parametrize("query", [trading.sandwiched_swaps, liquidity.just_in_time_liquidity])
+def test_a_block_with_a_third_of_all_rows_is_spread_over_tasks(spark, tmp_path, set_conf, monkeypatch, query):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draw, by_range, spread = random.Random(5), Ordering.by_range, []
+
+    def place(number: int) -> dict:
+        return {"block_number": 2_000_000 + (number % 50 if number % 3 else 0), "log_index": draw.randrange(6)}
+
+    def watched(*arguments):
+        placed, ordering = by_range(*arguments)
+        spread.append(placed.where("block_number = 2000000").select("_range").distinct().count())
+        return placed, ordering
+
+    trades = [swap(n, amount0=(side := draw.choice([1, -1])), amount1=-side, **place(n)) for n in range(900)]
+    changes = [liquidity_params(str(n % 47), 0, 60, draw.choice([5, -5])) for n in range(900)]
+    folder = write_dataset(
+        tmp_path,
+        raw_swaps=[trade | {"origin": address_of(draw.randrange(100))} for trade in trades],
+        pool_events=[event("ModifyLiquidity", n, change, **place(n)) for n, change in enumerate(changes)],
+    )
+    monkeypatch.setattr(Ordering, "by_range", watched)
+    result = query(spark, folder)
+    assert_matches_sql(result, equivalent_sql(query.__name__), folder)
+    assert min(spread) >= 3 and not result.where("block_number = 2000000").isEmpty()
+
+
 def test_event_parameters_are_parsed_once(data, plan_of):
     plan = plan_of(valid_swaps(FEED_SCOPE.select(data.pool_events)))
     assert (plan.count("from_json"), plan.count("RLIKE")) == (1, 3)

@@ -19,6 +19,7 @@ from swapmill.store import DuplicateKeyError
 from swapmill.store.exports import BrokenExportError, export_path, read_export
 from tests.faults import failing_write
 from tests.rows import (
+    add,
     address_of,
     at,
     event,
@@ -41,10 +42,6 @@ def pools(spark):
     return frame(spark, schemas.POOLS, POOLS)
 
 
-def add(table, *rows):
-    table.append(frame(table.spark, table.spec, rows))
-
-
 def price(day, token, usd):
     return {"price_date": date(2024, 1, day), "token_address": address_of(token), "price_usd": usd}
 
@@ -158,15 +155,19 @@ def test_gas_needs_both_lookups_and_takes_the_earliest(spark, store):
     assert tuples(store.gas.read(), "gas_used", "gas_price") == [(1, None), (50, None), (70, 9)]
 
 
-def test_a_cap_takes_the_smallest_ids(spark, store):
-    names = ["a", "b", "c"]
+@pytest.mark.parametrize("hours_apart", [0, 1])
+def test_capped_runs_get_past_unanswered_ids_and_known_accounts(spark, store, hours_apart):
+    names = list("abcdef")
     add(store.raw_swaps, *[swap(name, sender=address_of(name)) for name in names])
-    answers = frame(spark, schemas.RECEIPTS, [lookup(name, gasUsed=1) for name in names])
-    codes = frame(spark, schemas.ACCOUNT_CODE, [code(name, 0) for name in names])
-    refresh.backfill_gas(store, answers, answers, RUN_TIME, limit=1)
-    refresh.mark_contracts(store, codes, RUN_TIME, limit=1)
-    assert tuples(store.gas.read(), "tx_hash") == [(min(map(hash_of, names)),)]
-    assert tuples(store.labels.read(), "address") == [(min(map(address_of, names)),)]
+    txs, senders = sorted(names, key=hash_of)[2:], sorted(names, key=address_of)[2:]
+    answers = frame(spark, schemas.RECEIPTS, [lookup(name, gasUsed=1) for name in txs])
+    codes = frame(spark, schemas.ACCOUNT_CODE, [code(name, 0) for name in senders])
+    for run in (1, 2):
+        run_time = RUN_TIME + timedelta(hours=run * hours_apart)
+        refresh.backfill_gas(store, answers, answers, run_time, limit=2)
+        refresh.mark_contracts(store, codes, run_time, limit=2)
+        assert tuples(store.gas.read(), "tx_hash") == [(hash_of(name),) for name in txs[: 2 * run]]
+        assert tuples(store.labels.read(), "address") == [(address_of(name),) for name in senders[: 2 * run]]
 
 
 def test_a_second_setup_changes_nothing(spark, store):
@@ -241,15 +242,6 @@ def test_every_swap_event_is_either_stored_or_quarantined(spark, store, awkward_
     assert sorted(keys) == sorted(set(tuples(events.where("event_name = 'Swap'"), *schemas.LOG_KEY)))
 
 
-def test_healing_can_move_a_swap_to_another_day(spark, store, pools):
-    add(store.raw_swaps, swap("misdated", time="09 12:00"), swap("not in feed", time="09 13:00"))
-    events = [event("Swap", tx, swap_params(), "10 12:00") for tx in ("misdated", "lost")]
-    feed = FEED_SCOPE.select(frame(spark, schemas.POOL_EVENTS, events))
-    healed = [maintenance.heal_raw_swaps(store, feed, pools, RUN_TIME).count() for _ in range(2)]
-    assert healed == [2, 0]
-    assert tuples(store.raw_swaps.read(), "day(block_time)") == [(9,), (10,), (10,)]
-
-
 def test_importing_a_label_file_quarantines_bad_lines(spark, store, tmp_path, set_conf):
     known, new = (address_of(name).hex() for name in ("known", "new"))
     lines = [

@@ -42,6 +42,56 @@ def test_upsert_rewrites_only_the_days_with_a_clash(spark, store):
     assert second_day < files_of(table.read())
 
 
+@pytest.mark.parametrize("adopted", [False, True])
+def test_one_key_on_two_days_is_stored_once(spark, store, tmp_path, adopted):
+    first = frame(spark, RAW_SWAPS, [swap("a", time="01 10")])
+    first.write.parquet(str(tmp_path / "swaps"))
+    store.raw_swaps.create(adopt=str(tmp_path / "swaps") if adopted else None)
+    store.raw_swaps.insert_new(first)
+    store.raw_swaps.insert_new(frame(spark, RAW_SWAPS, [swap("a", time="02 10")]))
+    assert tuples(store.raw_swaps.read(), "day(block_time)") == [(1,)]
+
+
+def test_scattered_changes_write_a_small_patch_until_it_is_worked_in(spark, store, monkeypatch):
+    monkeypatch.setattr("swapmill.store.table.MAX_PATCH_ROWS", 20)
+    table, expected = store.labels, {}
+
+    def change(numbers, flow_source):
+        expected.update({f"n{n}": flow_source for n in numbers})
+        written = table.upsert(frame(spark, ADDRESS_LABELS, [label(f"n{n}", flow_source, False) for n in numbers]))
+        assert tuples(table.read(), "label", "flow_source") == sorted(expected.items())
+        return written
+
+    change(range(500), "first")
+    original = files_of(table.read())
+    assert [change(range(0, 500, 50), "second"), change([0, 1, 500], "third")] == [10, 12]
+    assert table.patch(frame(spark, ADDRESS_LABELS, []), table.read().where("label IN ('n1', 'n2')")) == 13
+    del expected["n1"], expected["n2"]
+    assert original < files_of(table.read()) and table.read().count() == 499
+    assert change(range(100, 110), "fourth") == 499
+    assert not original & files_of(table.read())
+
+
+def test_changes_between_versions_leave_out_rows_that_were_only_rewritten(spark, store):
+    table = store.raw_swaps
+    table.append(frame(spark, RAW_SWAPS, [swap("a", amount0=1), swap("b", amount0=2)]))
+    cluster_table(table)
+    table.upsert(frame(spark, RAW_SWAPS, [swap("b", amount0=3)]))
+    assert table.changes(1, 2).added.isEmpty() and table.changes(1, 2).removed is None
+    assert [tuples(rows, "amount0") for rows in table.changes(1, 3)] == [[(3,)], [(2,)], [(1,), (3,)]]
+
+
+def test_sql_sees_the_current_rows_of_every_table_and_cannot_write(spark, store):
+    notes = store.table(replace(ADDRESS_LABELS, name="notes"))
+    query = "WITH n AS (SELECT * FROM notes) SELECT flow_source, (SELECT count(*) FROM swap_facts) FROM n;"
+    for flow_source in ("old", "new"):
+        notes.upsert(frame(spark, ADDRESS_LABELS, [label("a", flow_source, False)]))
+        assert tuples(Store(spark, store.location).sql(query)) == [(flow_source, 0)]
+    for statement in ("INSERT INTO notes SELECT * FROM notes", "DROP VIEW notes"):
+        with pytest.raises(PySparkException, match="PARSE_SYNTAX_ERROR"):
+            store.sql(statement)
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     store.labels.replace(frame(spark, ADDRESS_LABELS, [label("old", "EOA", False)]))
     reader = store.labels.read()
