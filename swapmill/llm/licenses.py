@@ -169,7 +169,8 @@ def _calibrate(model: LicenseModel, examples: DataFrame) -> LicenseModel:
 
 def _with_logits(rows: DataFrame, model: LicenseModel) -> DataFrame:
     """The distinct rows with ``logits``: the intercepts plus the weights of their ``features``."""
-    weights = _constant_rows(rows.sparkSession, model.weights.items(), feature="string", weights="array<double>")
+    spark = rows.sparkSession
+    weights = _constant_rows(spark, model.weights.items(), feature="string", weights="array<double>")
     present = rows.distinct().withColumn("feature", F.explode_outer("features"))
     sums = (
         f"coalesce(sum(weights[{place}]), 0) + double('{intercept!r}')"

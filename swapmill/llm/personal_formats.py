@@ -27,12 +27,8 @@ _DATE_LAYOUTS = (
     rf"(?P<month>{'|'.join(MONTHS)}) (?P<day>\d\d?), (?P<year>\d{{4}})",
 )
 
-# The usual length of a payment card number, by its first digit.
-_CARD_LENGTHS = {"3": 15, "4": 16, "5": 16, "6": 16}
 # The areas, groups and serial numbers that a US social security number can have.
 _SOCIAL_SECURITY_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10000))
-# A North American area code or exchange starts with 2 to 9.
-_NORTH_AMERICAN_DIGITS = (DIGITS[2:], DIGITS, DIGITS) * 2 + (DIGITS,) * 4
 # The values of a part of an IPv4 address, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
@@ -64,17 +60,13 @@ def _refill(found: str, slot: str, values: Iterable) -> str:
 
 
 def _card(found: str, cipher: Feistel) -> str | None:
-    """The network's digit and the Luhn remainder stay.
-
-    A mistyped number gives the card away all the same, so a network's usual length is proof enough.
-    """
+    """The network's digit stays, and the check digit is made anew."""
     digits = _digits(found)
-    remainder = luhn_remainder(digits)
-    if remainder and _CARD_LENGTHS.get(digits[0]) != len(digits):
+    if luhn_remainder(digits):
         return None
     middle = cipher.permute_choices(digits[1:-1], [DIGITS] * (len(digits) - 2), f"card {digits[0]}")
     body = digits[0] + "".join(middle)
-    return _refill(found, r"\d", body + str((remainder - luhn_remainder(body + "0")) % 10))
+    return _refill(found, r"\d", body + str(-luhn_remainder(body + "0") % 10))
 
 
 def _bank_account(found: str, cipher: Feistel) -> str | None:
@@ -97,10 +89,16 @@ def _social_security(found: str, cipher: Feistel) -> str | None:
 
 
 def _phone(found: str, cipher: Feistel) -> str | None:
-    """A North American number stays a valid one. Any other keeps its first three digits."""
+    """A number from outside North America keeps its first three digits.
+
+    Within it, an area code or exchange that is in use starts with 2 to 9, and so does its stand-in.
+    One that does not is probably mistyped, and the number is hidden all the same.
+    """
     digits = _digits(found)
     if not re.match(r"\+[2-9]", found):
-        kept, options, tweak = digits[:-10], _NORTH_AMERICAN_DIGITS, "phone"
+        kept, options, tweak = digits[:-10], [DIGITS] * 10, "phone"
+        for place in (-10, -7):
+            options[place] = DIGITS[2:] if digits[place] in DIGITS[2:] else DIGITS[:2]
     elif 8 <= len(digits) <= 15:
         kept, options, tweak = digits[:3], [DIGITS] * (len(digits) - 3), f"phone {digits[:3]}"
     else:
@@ -155,7 +153,7 @@ def _standing_alone(*layouts: str) -> str:
 
 # Where several formats fit at one place, the first is taken.
 FORMATS = {
-    "email": Format(r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": Format(r"[\wÀ-ɏ.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "bank_account": Format(
         _standing_alone(r"[A-Z]{2}\d\d[A-Z0-9]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?"),
         _bank_account,
@@ -167,8 +165,9 @@ FORMATS = {
     "social_security": Format(_standing_alone(r"\d{3}-\d\d-\d{4}"), _social_security),
     "phone": Format(
         _standing_alone(
-            r"(?:\+?1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",
-            r"\+1[2-9]\d\d[2-9]\d{6}",
+            r"(?:\+?1[ .-])?\(\d{3}\) ?\d{3}[ .-]\d{4}",
+            r"(?:1[.-])?\d{3}[.-]\d{3}[.-]\d{4}",
+            r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}",
             r"\+[2-9](?:[ -]?\d){7,14}",
         ),
         _phone,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapmill.llm import text
-from swapmill.llm.arrays import GOLDEN, Ragged
+from swapmill.llm.arrays import GOLDEN, Ragged, changes
 from swapmill.llm.runtime import prepare, save, unused_name
 
 REPEAT_WINDOW_WORDS = 8
@@ -28,6 +28,7 @@ MEASUREMENTS = {
     "n_symbols": "characters among SYMBOLS",
     "n_dup_lines": "lines with a word that equal an earlier line",
     "n_repeat_words": "words in an eight-word window that occurs more than once",
+    "n_echoes": "words that equal the word before",
     "n_lines": "lines with a word",
     "n_letters": "ASCII letters and all characters beyond ASCII",
     "n_capitals": "the letters A to Z",
@@ -46,6 +47,7 @@ RULES = {
     "few_letters": "100 * n_letters < 50 * word_chars",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
     "control_characters": "100 * n_controls > word_chars",
+    "stuttering": "100 * n_echoes > 40 * n_words",
     "digit_heavy": "100 * n_digits > 15 * word_chars",
     "brief": "n_words < 50",
     "very_long": "n_words > 100000",
@@ -92,6 +94,7 @@ STANDARD = Policy(
         "few_letters",
         "odd_word_length",
         "control_characters",
+        "stuttering",
     ),
 )
 STRICT = Policy(3, (*STANDARD.rules, "digit_heavy", "brief", "very_long"))
@@ -192,12 +195,14 @@ def _measure(texts: Ragged) -> dict[str, np.ndarray]:
     }
     word_chars = Ragged(words.ends - words.starts, words.bounds).sums() - found["continuations"]
     filled_lines = text.span_hashes(texts, lines).where(text.has_word(lines, words))
+    hashes = text.span_hashes(texts, words)
     return found | {
-        "n_words": np.diff(words.bounds),
+        "n_words": hashes.sizes,
         "word_chars": word_chars,
         "n_lines": filled_lines.sizes,
         "n_dup_lines": filled_lines.sizes - filled_lines.distinct().sizes,
-        "n_repeat_words": _repeated_words(text.span_hashes(texts, words)),
+        "n_repeat_words": _repeated_words(hashes),
+        "n_echoes": hashes.where(~(changes(hashes.values) | changes(hashes.rows))).sizes,
         "n_letters": word_chars - found["punctuation"] - found["n_digits"] - found["n_controls"],
     }
 

@@ -28,6 +28,7 @@ WITH texts AS (
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
            coalesce(filled - different, 0) AS n_dup_lines,
            coalesce(repeated, 0) AS n_repeat_words,
+           len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS n_echoes,
            coalesce(filled, 0) AS n_lines,
            length(regexp_replace(body, '[\x00-\x40\x5B-\x60\x7B-\x7F]', '', 'g')) AS n_letters,
            len(regexp_extract_all(body, '[A-Z]')) AS n_capitals,
@@ -44,6 +45,7 @@ WITH texts AS (
         2 * n_letters < word_chars,
         word_chars NOT BETWEEN 2 * n_words AND 20 * n_words,
         100 * n_controls > word_chars,
+        100 * n_echoes > 40 * n_words,
         100 * n_digits > 15 * word_chars,
         n_words < 50,
         n_words > 100000
@@ -52,11 +54,13 @@ WITH texts AS (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        failed[1] OR failed[2] AS base_failed,
-       NOT list_contains(failed[1:8], true) AS kept,
-       list_sum(list_transform(failed, (fails, place) -> fails::BIGINT << (place - 1)))::BIGINT AS failures,
+       NOT list_contains(failed[1:9], true) AS kept,
+       list_sum(list_transform(failed, lambda fails, place: fails::BIGINT << (place - 1)))::BIGINT
+           AS failures,
        coalesce(array_to_string(list_where(
            ['too_short', 'repeated_passages', 'symbol_heavy', 'repeated_lines', 'shouting',
-            'few_letters', 'odd_word_length', 'control_characters'], failed[1:8]), ','), '') AS rejected_by
+            'few_letters', 'odd_word_length', 'control_characters', 'stuttering'],
+           failed[1:9]), ','), '') AS rejected_by
 FROM judged
 """
 

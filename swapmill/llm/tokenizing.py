@@ -111,7 +111,8 @@ class BatchEncoder:
 
     def _encode_apart(self, words: list[str]) -> Ragged:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return Ragged(np.array(encoded.ids, np.uint32), np.searchsorted(encoded.word_ids, range(len(words) + 1)))
+        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
+        return Ragged(np.array(encoded.ids, np.uint32), bounds)
 
     def _encode_in_one_text(self, words: list[str]) -> Ragged:
         """Twice as fast. The word pattern makes every digit a token, so zeros can part the pieces."""

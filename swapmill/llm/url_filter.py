@@ -21,7 +21,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Per row of ``pages``: ``page_id``, the ``host`` and ``path`` of its ``url``, a ``rule`` and a ``verdict``.
+    """Per page: ``page_id``, the ``host`` and ``path`` of its ``url``, a ``rule`` and a ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, whatever
     the case of A to Z, if the path starts with its own. The longest rule wins, then the one with the

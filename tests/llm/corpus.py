@@ -66,9 +66,8 @@ ODD_ROWS: Rows = [
 
 
 def documents_of(spark: SparkSession, rows: Iterable[tuple], names: tuple = ("doc_id", "text")) -> DataFrame:
-    rows = list(rows)
-    columns = [pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())]
-    return spark.createDataFrame(pa.table(columns, names=list(names)))
+    schema = pa.schema(zip(names, [pa.int64(), pa.string()]))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def test_pieces_encode_as_whole_texts_do_with_any_splitter(splitter):
     @settings(deadline=None, database=None, max_examples=300)
     @given(_TEXTS)
     def check(texts):
-        assert batch_ids(encoder, texts) == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+        expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+        assert batch_ids(encoder, texts) == expected
 
     check()
 
@@ -105,6 +106,7 @@ def test_the_query_gives_the_digests_of_ids_and_texts(spark, sample_dir, sample_
     expected = Counter()
     for doc_id, text in sample_rows:
         ids = rank_encoder(queries.BYTE_RANKS).encode_ordinary(text)
-        digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, text.encode())]
         expected[(doc_id, len(ids), *digests, len(text))] += 1
     assert counted(queries.byte_pair_round_trip(spark, sample_dir)) == expected

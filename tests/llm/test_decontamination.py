@@ -51,7 +51,8 @@ def test_items_of_all_sizes_are_found_whole_edited_and_scattered(spark, rule):
     for size, item in items:
         words = item.split()
         scattered = "".join(f" {' '.join(words[at : at + 14])} {prose(at, 30)}" for at in range(0, size, 10))
-        forms = [item, "“" + item.upper().replace(" ", ", ") + "”", scattered, " ".join(words[: size // 2 + 2])]
+        shouted = "“" + item.upper().replace(" ", ", ") + "”"
+        forms = [item, shouted, scattered, " ".join(words[: size // 2 + 2])]
         forms += [edited(item, size // share, size) for share in (4, 8, 20)]
         texts += [f"{prose(size, 1500)} {form} {prose(-size, 300)}" for form in forms]
     rows = list(enumerate(texts))

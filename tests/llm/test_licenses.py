@@ -47,7 +47,8 @@ _HELD_OUT += [
 def scanned(spark, odd_documents):
     more = [(1000 + number, f"{prose(number, 30)}.\n{text}") for number, (_, text) in enumerate(_HELD_OUT)]
     mit, closed = "Released under the MIT License.\n", "All rights reserved.\n"
-    more += [(900, f"{prose(1, 50_000)}.\n{mit}"), (901, mit + mit), (902, mit), (902, closed), (None, closed)]
+    more += [(900, f"{prose(1, 50_000)}.\n{mit}"), (901, mit + mit)]
+    more += [(902, mit), (902, closed), (None, closed)]
     documents = odd_documents.unionByName(documents_of(spark, more), allowMissingColumns=True)
     result = licenses.scan_licenses(documents)
     plan = result._jdf.queryExecution().executedPlan().toString()
@@ -87,9 +88,7 @@ def test_the_query_finds_the_notices_of_the_sample(spark, sample_dir, sample_row
     marks |= {"CC-BY-NC": "CC BY-NC", "proprietary": "All rights reserved"}
     found = {row.doc_id: row.licenses for row in queries.document_licenses(spark, sample_dir).collect()}
     for doc_id, text in sample_rows:
-        if lines := [line for line in text.split("\n") if re.match("Licensed|Released|This work|All rights", line)]:
-            assert found[doc_id] in ("", *(family for family, mark in marks.items() if mark in lines[0]))
-        elif not re.search("(?i)licen|reserved", text):
-            assert found[doc_id] == ""
-    planted = [doc_id for doc_id, text in sample_rows if any(mark in text for mark in marks.values())]
-    assert sum(bool(found[doc_id]) for doc_id in planted) >= 0.95 * len(planted) > 0
+        plain = [family for family, mark in marks.items() if mark in text]
+        if plain or not re.search("(?i)licen|reserved", text):
+            assert found[doc_id] == ",".join(sorted(plain))
+    assert set(marks) <= set(found.values())

@@ -82,7 +82,8 @@ def test_labels_share_regions_as_often_as_the_similarity_predicts():
 
 def test_crowded_regions_are_descended_and_sparse_ones_are_not(spark):
     first_digit = 1 << 39
-    entries = [(0, 0), (1, 0), (1, first_digit), (2, 0), (2, 1), (2, first_digit), (3, 5), (3, 5), (3, 5), (4, 0)]
+    entries = [(0, 0), (1, 0), (1, first_digit), (2, 0), (2, 1), (2, first_digit)]
+    entries += [(3, 5), (3, 5), (3, 5), (4, 0)]
     labelled = spark.createDataFrame(
         [(doc_id, [entry]) for doc_id, entry in enumerate(entries)],
         "doc_id long, labels array<struct<region: long, branch: long>>",

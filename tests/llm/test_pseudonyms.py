@@ -15,15 +15,15 @@ from tests.llm.corpus import ODD_ROWS, counted, documents_of, prose
 # The key and all personal data here are made up for the tests.
 KEY = b"a key made up for the tests"
 _VALUES = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4111111111111112"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "bank_account": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"],
     "social_security": ["123-45-6789"],
-    "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958"],
+    "phone": ["+1 (202) 555-0143", "202.555.0143", "+12025550143", "+44 20 7946 0958", "(102) 555-0143"],
     "ip_address": ["192.0.2.41", "203.0.113.255"],
     "date": ["2020-02-29", "29.02.2020", "02/29/2020", "29 February 2020", "February 29, 2020"],
     "email": ["Some.One42@example.com", "some.one42@EXAMPLE.com"],
 }
-_LOOK_ALIKES = "1234567890123456 4111111111112 GB83WEST12345698765432 666-45-6789 300.1.1.1 1.2.3.4.5"
+_LOOK_ALIKES = "1234567890123456 4111111111111112 GB83WEST12345698765432 666-45-6789 300.1.1.1 1.2.3.4.5"
 _LOOK_ALIKES += " 2021-02-29 1492-10-12 x4111111111111111 3.14159265358979 at@home 1999 42"
 
 
@@ -31,7 +31,7 @@ def stand_ins(spark, values: list[str], key: bytes = KEY) -> list[tuple[str, str
     rows = [(number, f"Été \U0001f600 1 May 1990\nsee ({value}).") for number, value in enumerate(values)]
     rewritten = pseudonymise(documents_of(spark, rows), key).orderBy("doc_id").collect()
     assert all(row.n_replaced == 2 for row in rewritten)
-    return [(row.replaced[1].kind, row.text[row.replaced[1].start : row.replaced[1].end]) for row in rewritten]
+    return [(span.kind, row.text[span.start : span.end]) for row in rewritten for span in row.replaced[1:]]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,7 @@ def test_values_change_but_keep_their_shape_and_validity(replaced):
     for kind, values in _VALUES.items():
         for value, stand_in in zip(values, replaced[kind], strict=True):
             assert stand_in != value and ("Feb" in value or shape(stand_in) == shape(value))
-    assert [luhn_remainder(digits(card)) for card in replaced["card"]] == [0, 0, 0, 1]
+    assert [luhn_remainder(digits(card)) for card in replaced["card"]] == [0, 0, 0]
     assert [iban_remainder(account.replace(" ", "")) for account in replaced["bank_account"]] == [1, 1]
 
 

@@ -18,6 +18,7 @@ _JUNK = {
     "few_letters": " ".join(f"{number:05d}" for number in range(60)),
     "odd_word_length": prose(6, 400).replace(" ", ""),
     "control_characters": prose(7, 60).replace("a", "\x07"),
+    "stuttering": " ".join(word for word in prose(8, 20).split() for _ in range(3)),
 }
 
 
@@ -48,7 +49,7 @@ def test_odd_rows_are_measured_as_by_hand(odd_documents):
 def test_each_kind_of_junk_fails_its_own_rule_and_prose_passes(ledger):
     judged = quality.apply_policy(ledger).orderBy("doc_id").collect()
     assert [row.rejected_by for row in judged[:-1]] == [*_JUNK, "", ""]
-    assert [row.doc_id for row in judged if row.kept] == [8, 9]
+    assert [row.doc_id for row in judged if row.kept] == [len(_JUNK), len(_JUNK) + 1]
 
 
 def test_ablations_tell_what_another_policy_would_keep(ledger):

@@ -18,6 +18,8 @@ from swapmill.llm.repeated_spans import remove_repeats
 from swapmill.llm.run_index import RunIndex
 from tests.llm.corpus import ODD_ROWS, Rows, counted, documents_of, edited, prose
 
+_FEW_BYTES = st.lists(st.sampled_from([0, 1, 255]), max_size=60).map(bytes)
+
 
 def removed_by_hand(rows: Rows, length: int) -> Counter:
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -42,7 +44,7 @@ def removed(documents, **options) -> Counter:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=60).map(bytes), min_size=1), st.integers(1, 20))
+@given(st.lists(_FEW_BYTES, min_size=1), st.integers(1, 20))
 def test_matching_statistics_are_those_of_the_sorted_suffixes(texts, limit):
     rows, lengths = RunIndex(Ragged.from_binary(pa.array(texts))).matching_statistics(limit)
     suffixes = [(text[at:], number) for number, text in enumerate(texts) for at in range(len(text))]
@@ -65,7 +67,7 @@ def test_odd_rows_match_brute_force(odd_documents):
 
 def test_the_length_is_exact_and_no_string_spans_documents(spark):
     text = prose("exact", 60).replace("é", "e")
-    rows = [(1, text[:120]), (2, text[120:]), (3, f"<{text[:49]}>"), (4, f"<{text[60:110]}>"), (5, text[90:150])]
+    rows = enumerate([text[:120], text[120:], f"<{text[:49]}>", f"<{text[60:110]}>", text[90:150]], 1)
     spans = {doc_id: found for doc_id, _, found, _ in removed(documents_of(spark, rows))}
     assert spans == {1: (), 2: (), 3: (), 4: ((1, 51),), 5: ()}
 
