@@ -110,7 +110,8 @@ def with_seen_liquidity(swaps: DataFrame, changes: DataFrame) -> DataFrame:
             *_CELL, *CHAIN_ORDER, "false AS is_swap", "liquidity_delta"
         )
     )
-    filed = cells_holding(swaps, "tick").join(lookup_table(ranges.select(_CELL).distinct()), _CELL, "left_semi")
+    in_use = lookup_table(ranges.select(_CELL).distinct())
+    filed = cells_holding(swaps, "tick").join(in_use, _CELL, "left_semi")
     both = ranges.union(filed.selectExpr(*_CELL, *CHAIN_ORDER, "true", "0"))
     placed, in_cell = Ordering.by_range(both, _CELL, _EVENT_ORDER)
     summed = in_cell.running_sum(placed, held="liquidity_delta").where("is_swap AND held <> 0")

@@ -81,7 +81,8 @@ def _best_blend(passed: DataFrame) -> tuple[Column, float, float]:
     def blended(terms: list[str], shares: list[float]) -> str:
         return " + ".join([terms[-1], *(f"{w!r}D * ({t} - {terms[-1]})" for w, t in zip(shares, terms))])
 
-    choices = [(blended(_MASSES[1:], w), blended(_RESIDUALS, w)) for w in ([], (weights / weights.sum()).tolist())]
+    last_pass, best_mix = [], (weights / weights.sum()).tolist()
+    choices = [(blended(_MASSES[1:], mix), blended(_RESIDUALS, mix)) for mix in (last_pass, best_mix)]
     measures = [f"array(sum(abs({residual})), sum({mass}))" for mass, residual in choices]
     outcomes = zip(passed.selectExpr(*measures).first(), choices)
     (residual, total), (mass, _) = min(outcomes, key=lambda outcome: outcome[0][0] or 0)

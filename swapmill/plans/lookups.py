@@ -83,7 +83,8 @@ def write_work_list(
         requests("transaction", without_answer("transaction_at"), transactions, "tx_hash"),
         requests("code", contract_candidates(swaps, store.labels.read()), account_code, "address"),
     ]
-    in_turn = number_rows(checkpoint(reduce(DataFrame.union, kinds)), ["request"], ["last_attempt", "lookup_id"])
+    waiting = checkpoint(reduce(DataFrame.union, kinds))
+    in_turn = number_rows(waiting, ["request"], ["last_attempt", "lookup_id"])
     table = store.table(WORK_LIST)
     table.replace(in_turn.withColumn("batch_no", F.expr(f"(place - 1) DIV {batch_size} + 1")))
     return table

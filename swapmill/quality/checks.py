@@ -172,7 +172,9 @@ def validation_details(swaps: DataFrame, facts: DataFrame, pools: DataFrame, lar
         targets = targets.join(counts, "pool_address", "left").fillna(0, name)
     filled = [f"count_if({name} > 0) AS {name}" for name in _ENRICHED.values()]
     coverage = facts.selectExpr("count(*) AS total", *filled).unpivot("total", None, "item", "hits")
-    mix = facts.groupBy("flow_source").agg(F.expr("count(*) AS total"), F.expr("count_if(is_contract) AS hits"))
+    mix = facts.groupBy("flow_source").agg(
+        F.expr("count(*) AS total"), F.expr("count_if(is_contract) AS hits")
+    )
     sections = [
         as_text(_notable_transactions(facts, largest)),
         as_text(targets).selectExpr("'pool'", "pool_address", "total", "hits", "pool_kind"),

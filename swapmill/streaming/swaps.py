@@ -99,7 +99,8 @@ def refresh_facts(
         wanted = broadcast_if_small(swaps.select("tx_hash", "trader"), count)
         stored = store.facts.read(store.facts.partitions_of(swaps) if same_day_legs else None)
         hops = unseen_hops(swaps, stored.join(wanted, "tx_hash", "left_semi"))
-        store.facts.append(enrich_few(hops, wanted, store.gas.read(), store.prices.read(), store.labels.read()))
+        lookups = store.gas.read(), store.prices.read(), store.labels.read()
+        store.facts.append(enrich_few(hops, wanted, *lookups))
 
     follow(store, source, RAW_SWAPS, store.facts, insert, pace)
     return store.facts
@@ -215,8 +216,8 @@ def _sessions_at_stake(table: Table, changes: Changes, gap_seconds: int) -> tupl
     """The stored sessions that ``changes`` may alter, and the pieces of those that take their place."""
     if changes.removed is not None:
         signers = lookup_table(changes.removed.unionByName(changes.added).select("origin").distinct())
-        swaps = changes.current.join(signers, "origin", "left_semi")
-        return checkpoint(table.read().join(signers, "origin", "left_semi")), session_pieces(swaps, gap_seconds)
+        stored, swaps = (t.join(signers, "origin", "left_semi") for t in (table.read(), changes.current))
+        return checkpoint(stored), session_pieces(swaps, gap_seconds)
     pieces, count = checkpoint_and_count(session_pieces(changes.added, gap_seconds))
     reach = utc_date(F.expr(f"min(session_start) - INTERVAL {gap_seconds} SECONDS"))
     (first_day,) = pieces.select(reach.cast("string")).first()

@@ -268,7 +268,8 @@ class Awkward:
 
     def _reorg_logs(self) -> list[dict]:
         def delivery(swap: dict) -> dict:
-            block = {"block_number": 1_000_003 + self._random.randrange(7), "block_hash": self._pick([b"a", b"b"])}
+            height = 1_000_003 + self._random.randrange(7)
+            block = {"block_number": height, "block_hash": self._pick([b"a", b"b"])}
             mined_again = self._mostly({}, {"block_time": self._time()}, {"amount0": 5}, {"log_index": 77})
             return swap | block | mined_again | {"removed": self._random.random() < 0.4}
 

@@ -71,7 +71,8 @@ def test_a_rollback_survives_stops_and_leaves_other_transactions_alone(spark, st
             corrections.rollback_reorged_blocks(store, deliveries, pools, LATER)
     corrections.rollback_reorged_blocks(store, deliveries, pools, LATER)
     assert tuples(store.raw_swaps.read(), "log_index", "day(block_time)") == [(1, 10), (3, 10), (4, 3)]
-    assert tuples(store.facts.read(), "log_index", "hop_index", "hour(created_at)") == [(1, 1, 3), (3, 1, 2), (4, 1, 2)]
+    facts = tuples(store.facts.read(), "log_index", "hop_index", "hour(created_at)")
+    assert facts == [(1, 1, 3), (3, 1, 2), (4, 1, 2)]
     assert store.facts.read(["2024-01-03"]).inputFiles() == untouched
     before = versions(store)
     corrections.rollback_reorged_blocks(store, deliveries, pools, LATER)
@@ -82,7 +83,7 @@ def test_indexing_goes_on_for_all_targets_after_a_backfill(spark, store, pools,
     landing, at_first = str(tmp_path / "feed"), frame(spark, schemas.POOLS, [pool("hooked")])
 
     def land(*legs):
-        events = [event("Swap", "A", params, log_index=n, pool_address=hash_of(name)) for n, name, params in legs]
+        events = [event("Swap", "A", args, log_index=n, pool_address=hash_of(name)) for n, name, args in legs]
         frame(spark, schemas.POOL_EVENTS, events).write.mode("append").parquet(landing)
 
     def backfill():

@@ -154,7 +154,8 @@ def test_the_manual_export_gives_hop_one_to_swaps_without_a_log_index(spark, tmp
     swaps = literal_rows(spark, [("0xB", "5"), ("0xB", "6")], "tx_hash string, amount0 string")
     export = manual_export(spark, swaps, str(tmp_path), RUN_DATE)
     lines = [line for file in csv_files(export.path) for line in file.read_text().splitlines()[1:]]
-    assert sorted(lines) == [f'"",0xB,"","","","",{n},"",0.00000000,0.00000000,"",f,Other,1,0' for n in (5, 6)]
+    record = '"",0xB,"","","","",{},"",0.00000000,0.00000000,"",f,Other,1,0'
+    assert sorted(lines) == [record.format(5), record.format(6)]
 
 
 def test_bare_numbers_keep_every_digit_and_trailing_text_breaks_a_response(spark):
@@ -165,7 +166,9 @@ def test_bare_numbers_keep_every_digit_and_trailing_text_breaks_a_response(spark
     unpacked = unpack_responses(literal_rows(spark, enumerate(bodies), "response_id bigint, body string"))
     assert unpacked.failed == 2
     assert tuples(unpacked.swaps.where("item_no <= 3"), "response_id", "item_no", "amount0", "sender") == [
-        (response, place, number, '"amount1":7,') for response in (0, 1) for place, number in enumerate(numbers, 1)
+        (response, place, number, '"amount1":7,')
+        for response in (0, 1)
+        for place, number in enumerate(numbers, 1)
     ]
 
 

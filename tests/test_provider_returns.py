@@ -52,7 +52,8 @@ def test_fees_go_to_the_positions_in_range_at_the_time(spark, tmp_path):
     pools = [pool("hooked", fee_bps=None), pool("static")]
     folder = write_dataset(tmp_path, pool_events=events + events[::7], pools=pools)
     found = records(liquidity_provider_returns(spark, folder))
-    assert Counter(row["status"] for row in found) == Counter(unpriced=len(fees), never_funded=len(held) - len(fees))
+    statuses = Counter(row["status"] for row in found)
+    assert statuses == Counter(unpriced=len(fees), never_funded=len(held) - len(fees))
     found = [row for row in found if row["status"] != "never_funded"]
     assert {tuple(row.values())[:4]: [row["liquidity"], row["fees0"], row["fees1"]] for row in found} == {
         position: [str(held[position]), *[pytest.approx(fee, abs=1e-6) for fee in earned]]
@@ -85,7 +86,8 @@ def test_a_full_range_position_loses_a_fifth_against_holding_when_the_price_quad
 
 def test_every_position_has_a_status_and_no_pool_pays_out_more_than_it_charged(spark, sample_dir):
     data = Dataset(spark, sample_dir)
-    events, found = FEED_SCOPE.select(data.pool_events), records(liquidity_provider_returns(spark, sample_dir))
+    events = FEED_SCOPE.select(data.pool_events)
+    found = records(liquidity_provider_returns(spark, sample_dir))
     assert len(found) == liquidity_changes(events).select(*POSITION_KEY).distinct().count()
     usable = [row for row in found if row["status"] == "estimated"]
     assert usable and all(row["fees_usd"] <= row["deposited_usd"] <= 1e10 for row in usable)

@@ -86,7 +86,7 @@ def shuffled_rows(plan) -> list[int]:
 
 
 @pytest.mark.parametrize("streamed", [False, True])
-def test_a_few_new_swaps_shuffle_neither_history_nor_gas_nor_labels(store, data, set_conf, monkeypatch, streamed):
+def test_a_few_new_swaps_shuffle_no_history_gas_or_labels(store, data, set_conf, monkeypatch, streamed):
     def refresh():
         if streamed:
             refresh_facts(store, store.raw_swaps, data.pools)
@@ -113,7 +113,8 @@ def test_a_block_with_a_third_of_all_rows_is_spread_over_tasks(spark, tmp_path,
     draw, by_range, spread = random.Random(5), Ordering.by_range, []
 
     def place(number: int) -> dict:
-        return {"block_number": 2_000_000 + (number % 50 if number % 3 else 0), "log_index": draw.randrange(6)}
+        block = 2_000_000 + (number % 50 if number % 3 else 0)
+        return {"block_number": block, "log_index": draw.randrange(6)}
 
     def watched(*arguments):
         placed, ordering = by_range(*arguments)

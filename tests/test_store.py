@@ -58,7 +58,8 @@ def test_scattered_changes_write_a_small_patch_until_it_is_worked_in(spark, stor
 
     def change(numbers, flow_source):
         expected.update({f"n{n}": flow_source for n in numbers})
-        written = table.upsert(frame(spark, ADDRESS_LABELS, [label(f"n{n}", flow_source, False) for n in numbers]))
+        rows = [label(f"n{n}", flow_source, False) for n in numbers]
+        written = table.upsert(frame(spark, ADDRESS_LABELS, rows))
         assert tuples(table.read(), "label", "flow_source") == sorted(expected.items())
         return written
 
