@@ -91,9 +91,10 @@ def test_odd_rows_and_look_alikes_stay_as_they_are(spark, odd_documents, no_docu
 
 
 def test_the_query_leaves_no_personal_value_in_place(spark, sample_dir, sample_rows):
-    personal = r"[\w.]+@[\w.]+\w|\b4\d{15}\b|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b"
+    personal = r"[\w.]+@[\w.]+\w|\b[2-6]\d{15}\b|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b"
     rewritten = {row.doc_id: row.text for row in queries.pseudonymised_texts(spark, sample_dir).collect()}
     for doc_id, text in sample_rows:
-        values = re.findall(personal, text)
-        assert not any(value in rewritten[doc_id] for value in values)
+        for value in re.findall(personal, text):
+            is_no_card = value.isdigit() and luhn_remainder(value) != 0
+            assert (value in rewritten[doc_id]) == is_no_card
         assert re.sub(personal, "", rewritten[doc_id]) == re.sub(personal, "", text)
