@@ -23,6 +23,7 @@ TICK_BASE = 1.0001
 MAX_TICK = 887_272
 
 _CELL = ["pool_address", "level", "cell"]
+_PLACE = ["pool_address", *CHAIN_ORDER, "tick"]
 _POOL_DAY = ["pool_address", "block_date"]
 
 # A change comes before a swap with the same place on the chain.
@@ -105,30 +106,58 @@ def with_seen_liquidity(swaps: DataFrame, changes: DataFrame) -> DataFrame:
     Swaps are never paired with positions. Both are filed under tick cells, and a swap adds up the
     running sums of the few cells that it lies in.
     """
-    ranges = checkpoint(
-        cells_covering(changes, "tick_lower", "tick_upper").selectExpr(
-            *_CELL, *CHAIN_ORDER, "false AS is_swap", "liquidity_delta"
-        )
-    )
-    in_use = lookup_table(ranges.select(_CELL).distinct())
-    filed = cells_holding(swaps, "tick").join(in_use, _CELL, "left_semi")
-    both = ranges.union(filed.selectExpr(*_CELL, *CHAIN_ORDER, "true", "0"))
-    placed, in_cell = Ordering.by_range(both, _CELL, _EVENT_ORDER)
-    summed = in_cell.running_sum(placed, held="liquidity_delta").where("is_swap AND held <> 0")
+    placed, in_cell = _filed_by_cell(changes.drop("provider"), swaps.select(*_PLACE))
+    summed = in_cell.running_sum(placed, held="coalesce(liquidity_delta, 0)").where("is_swap AND held <> 0")
     seen = summed.groupBy(*LOG_KEY).agg(F.expr("sum(held) AS seen_liquidity"))
     or_none = F.expr(f"CAST(coalesce(seen_liquidity, 0) AS {AMOUNT})")
     return swaps.join(seen, list(LOG_KEY), "left").withColumn("seen_liquidity", or_none)
 
 
+def accrued_fees(changes: DataFrame, swaps: DataFrame) -> DataFrame:
+    """What each position earned, as ``fees0`` and ``fees1``, from swaps with their ``seen_liquidity``.
+
+    Summing backwards in time gives what a unit of liquidity that was added or removed went on to earn.
+    """
+    yields = [f"{_fee_per_unit(side)} AS yield{side}" for side in (0, 1)]
+    paying = checkpoint(swaps.where("seen_liquidity > 0").selectExpr(*_PLACE, *yields))
+    placed, in_cell = _filed_by_cell(changes, paying)
+    later = in_cell.reversed().running_sum(placed, later0="coalesce(yield0, 0)", later1="coalesce(yield1, 0)")
+    fees = [F.expr(f"greatest(sum(liquidity_delta * later{side}), 0) AS fees{side}") for side in (0, 1)]
+    return later.where("NOT is_swap").groupBy(*POSITION_KEY).agg(*fees)
+
+
+def last_events(changes: DataFrame, swaps: DataFrame, *keys: str) -> DataFrame:
+    """Per pool, or pool and day, the ``last`` change or swap: its place on the chain, then its ``tick``."""
+    events = changes.selectExpr("block_time", *_PLACE, "false AS is_swap").union(
+        swaps.selectExpr("block_time", *_PLACE, "true")
+    )
+    return with_block_date(events).groupBy(*keys).agg(F.max(F.struct(*_EVENT_ORDER, "tick")).alias("last"))
+
+
+def _filed_by_cell(changes: DataFrame, swaps: DataFrame) -> tuple[DataFrame, Ordering]:
+    """Changes under the cells that make up their range, swaps under those around their tick, in order."""
+    ranges = checkpoint(cells_covering(changes.drop("block_time"), "tick_lower", "tick_upper"))
+    in_use = lookup_table(ranges.select(_CELL).distinct())
+    points = cells_holding(swaps, "tick").join(in_use, _CELL, "left_semi")
+    both = ranges.unionByName(points, allowMissingColumns=True).drop("tick")
+    return Ordering.by_range(both.withColumn("is_swap", F.isnull("liquidity_delta")), _CELL, _EVENT_ORDER)
+
+
+def _fee_per_unit(side: int) -> str:
+    """SQL for what a swap pays a unit of liquidity in one token; null if its fee is unknown.
+
+    It charges ``fee_ppm`` of what is paid in. That is shared by the reported liquidity, or by the
+    seen one if less or none is reported.
+    """
+    sharing = "double(greatest(seen_liquidity, active_liquidity))"
+    return f"double(greatest(amount{side}, 0)) * fee_ppm / 1e6 / {sharing}"
+
+
 def _daily_closes(changes: DataFrame, swaps: DataFrame) -> DataFrame:
     """Each pool's days, quiet ones included, with the ``close_tick`` and the pool's ``last_day``."""
-    place = ["pool_address", "block_time", *CHAIN_ORDER, "tick"]
-    events = changes.selectExpr(*place, "false AS is_swap").union(swaps.selectExpr(*place, "true"))
-    last = F.max(F.struct(*_EVENT_ORDER, "tick")).alias("last")
     pool = Window.partitionBy("pool_address")
     by_day = pool.orderBy("block_date")
-    active = with_block_date(events).groupBy(_POOL_DAY).agg(last)
-    spans = active.select(
+    spans = last_events(changes, swaps, *_POOL_DAY).select(
         *_POOL_DAY,
         F.max("last").over(by_day)["tick"].alias("close_tick"),
         F.max("block_date").over(pool).alias("last_day"),
@@ -164,16 +193,8 @@ def _holdings(funded: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def _daily_fees(swaps: DataFrame) -> DataFrame:
-    """Per pool and day, the base units that its swaps pay to the funded positions.
-
-    A swap charges ``fee_ppm`` of what is paid in, or nothing known if that is null. The positions get
-    their share of the reported liquidity, and all of it if less than theirs or none is reported.
-    """
-    share = "double(seen_liquidity) / double(greatest(seen_liquidity, active_liquidity))"
-    fees = [
-        F.expr(f"sum(double(greatest(amount{side}, 0)) * fee_ppm / 1e6 * {share}) AS fees{side}")
-        for side in (0, 1)
-    ]
+    """Per pool and day, the base units that its swaps pay to the funded positions."""
+    fees = [F.expr(f"sum(seen_liquidity * ({_fee_per_unit(side)})) AS fees{side}") for side in (0, 1)]
     return with_block_date(swaps.where("seen_liquidity > 0")).groupBy(_POOL_DAY).agg(*fees)
 
 

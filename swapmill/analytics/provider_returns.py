@@ -1,6 +1,6 @@
 """What liquidity positions earned in fees, and what they gained or lost against holding.
 
-The figures are estimates, because the feed does not tell everything:
+Figures from the feed alone are estimates, because it does not tell everything:
 
 * A swap's whole fee goes to the positions around the tick at which it ended, in proportion to
   their liquidity at that moment. Liquidity from before the feed's start is unknown and gets none.
@@ -15,10 +15,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmill.analytics.fee_attribution import IS_CHANGE, earned_fees, pool_history
-from swapmill.analytics.positions import root_price, root_price_in_range
+from swapmill.analytics.positions import (
+    accrued_fees,
+    funded_changes,
+    last_events,
+    root_price,
+    root_price_in_range,
+    valid_changes,
+    with_seen_liquidity,
+)
 from swapmill.functions.amounts import size
 from swapmill.operators.ordered import Ordering
-from swapmill.operators.swaps import SWAP_ORDER, two_sided, with_decimals
+from swapmill.operators.swaps import SWAP_ORDER, pool_kind, two_sided, with_decimals
 from swapmill.scratch import checkpoint, lookup_table
 from swapmill.sources.feed import POSITION_KEY, known_pools, liquidity_changes, valid_swaps
 
@@ -28,10 +36,10 @@ DEFAULT_FEE_BPS = 30
 # No real position has held more than this many USD.
 MAX_PLAUSIBLE_DEPOSIT_USD = 1e10
 
-# How far a position's figures can be trusted. Fees beyond the deposit mean that it was given the
-# share of liquidity that the feed never showed.
+# How far a position's figures can be trusted. Fees beyond the deposit come from a swap with an
+# absurd amount, or from the share of liquidity that the feed never showed.
 _STATUS = f"""CASE
-    WHEN liquidity IS NULL THEN 'never_funded'
+    WHEN liquidity IS NULL THEN 'unfunded'
     WHEN pool_kind IS NULL THEN 'unknown_pair'
     WHEN deposited_usd IS NULL THEN 'unpriced'
     WHEN deposited_usd > {MAX_PLAUSIBLE_DEPOSIT_USD} THEN 'implausible_size'
@@ -55,12 +63,35 @@ def provider_returns(
     history = pool_history(changes, _swap_fees(valid_swaps(events), terms))
     last_tick = F.max_by("pool_tick", F.struct(*SWAP_ORDER)).alias("last_tick")
     last_ticks = lookup_table(history.groupBy("pool_address").agg(last_tick))
-    positions = (
-        _token_flows(history.where(IS_CHANGE).join(last_ticks, "pool_address"))
-        .join(earned_fees(history), list(POSITION_KEY))
-        .join(all_changes.select(*POSITION_KEY).distinct(), list(POSITION_KEY), "right")
-        .join(terms, "pool_address", "left")
+    flows = _token_flows(history.where(IS_CHANGE).join(last_ticks, "pool_address"))
+    return _valued(all_changes, flows.join(earned_fees(history), list(POSITION_KEY)), terms)
+
+
+def position_returns(
+    changes: DataFrame, swaps: DataFrame, pools: DataFrame, tokens: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """As ``provider_returns``, from typed changes and the state that each swap reports.
+
+    These tell the fee charged and all the liquidity that shared it, so neither is assumed. A
+    position of which more was ever withdrawn than was seen to be added counts as 'unfunded'.
+    """
+    terms = lookup_table(_pool_terms(pools.select("*", pool_kind()), tokens, prices))
+    changes = valid_changes(changes)
+    funded = checkpoint(funded_changes(changes))
+    last_ticks = last_events(changes, swaps, "pool_address").select("pool_address", "last.tick")
+    flows = _token_flows(
+        funded.selectExpr(*POSITION_KEY, "liquidity_delta AS delta", "tick AS pool_tick").join(
+            lookup_table(last_ticks.withColumnRenamed("tick", "last_tick")), "pool_address"
+        )
     )
+    fees = accrued_fees(funded, with_seen_liquidity(swaps, funded))
+    return _valued(changes, flows.join(fees, list(POSITION_KEY)), terms).drop("fee_assumed")
+
+
+def _valued(changes: DataFrame, figures: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every position in ``changes``, with its token ``figures`` in USD and a status."""
+    every = changes.select(*POSITION_KEY).distinct()
+    positions = every.join(figures, list(POSITION_KEY), "left").join(terms, "pool_address", "left")
     valued = positions.withColumn("usd", F.expr("coalesce(unit0_usd, unit1_usd * rate)")).selectExpr(
         *POSITION_KEY,
         "pool_kind",

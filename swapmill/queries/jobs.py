@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swapmill.analytics.pools import pool_days
 from swapmill.functions.ids import as_text
@@ -137,7 +136,7 @@ def backfill_new_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a store that began with the hooked target pools and took on the rest an hour later."""
     data = Dataset(spark, data_dir)
     store = scratch_store(data, *LOOKUP_TABLES)
-    at_first = data.pools.withColumn("is_target", F.expr("is_target AND hooks IS NOT NULL"))
+    at_first = data.pools.where("hooks IS NOT NULL")
     index_swaps(store, data.path(POOL_EVENTS), FEED_SCOPE, at_first, RUN_TIME)
     refresh.insert_new_facts(store, at_first, RUN_TIME)
     before = store.facts.read().selectExpr(*LOG_KEY, "hop_index AS old_hop_index")

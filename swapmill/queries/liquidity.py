@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapmill.analytics import liquidity, positions
+from swapmill.analytics import liquidity, positions, provider_returns
 from swapmill.analytics.pools import launch_activity
-from swapmill.analytics.provider_returns import provider_returns
 from swapmill.functions.ids import as_text
 from swapmill.queries.common import FEED_SCOPE
 from swapmill.sources.feed import launched_pools, liquidity_changes
@@ -37,7 +36,7 @@ def liquidity_provider_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's estimated fees and result against simply holding, and how far to trust them."""
     data = Dataset(spark, data_dir)
     events = FEED_SCOPE.select(data.pool_events)
-    return as_text(provider_returns(events, data.pools, data.tokens, data.prices))
+    return as_text(provider_returns.provider_returns(events, data.pools, data.tokens, data.prices))
 
 
 def reconcile_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +50,10 @@ def pool_value_locked(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     events = data.liquidity_changes, data.swap_states
     return as_text(positions.value_locked(*events, data.pools, data.tokens, data.prices))
+
+
+def position_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's fees and result against holding, from the fees and liquidity that pools report."""
+    data = Dataset(spark, data_dir)
+    events = data.liquidity_changes, data.swap_states
+    return as_text(provider_returns.position_returns(*events, data.pools, data.tokens, data.prices))

@@ -17,7 +17,7 @@ from swapmill.operators.enrich import enrich_few, fact_swaps, unseen_hops
 from swapmill.operators.swaps import with_block_date, with_usd_volume
 from swapmill.plans.corrections import align_facts
 from swapmill.quality.checks import MAX_AGE_HOURS
-from swapmill.schemas import AMOUNT, RAW_SWAPS, Field, TableSpec
+from swapmill.schemas import AMOUNT, LOG_KEY, RAW_SWAPS, Field, TableSpec
 from swapmill.scratch import broadcast_if_small, checkpoint, checkpoint_and_count, lookup_table
 from swapmill.store import BatchId, Changes, Store, Table
 from swapmill.streaming.runner import Lookup, Pace, follow, opened
@@ -98,7 +98,9 @@ def refresh_facts(
         swaps, count = checkpoint_and_count(fact_swaps(changes.added, opened(pools)))
         wanted = broadcast_if_small(swaps.select("tx_hash", "trader"), count)
         stored = store.facts.read(store.facts.partitions_of(swaps) if same_day_legs else None)
-        hops = unseen_hops(swaps, stored.join(wanted, "tx_hash", "left_semi"))
+        if store.facts.has_files():
+            stored = checkpoint(stored.select(*LOG_KEY).join(wanted, "tx_hash", "left_semi"))
+        hops = unseen_hops(swaps, stored)
         lookups = store.gas.read(), store.prices.read(), store.labels.read()
         store.facts.append(enrich_few(hops, wanted, *lookups))
 

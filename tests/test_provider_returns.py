@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 
 from swapmill.queries.common import FEED_SCOPE
-from swapmill.queries.liquidity import liquidity_provider_returns
+from swapmill.queries.liquidity import liquidity_provider_returns, position_returns
+from swapmill.queries.sql import equivalent_sql
 from swapmill.sources.feed import POSITION_KEY, known_pools, liquidity_changes, valid_swaps
 from swapmill.sources.tables import Dataset
+from tests.compare import run_sql
 from tests.rows import (
     address_of,
     at,
@@ -53,8 +55,8 @@ def test_fees_go_to_the_positions_in_range_at_the_time(spark, tmp_path):
     folder = write_dataset(tmp_path, pool_events=events + events[::7], pools=pools)
     found = records(liquidity_provider_returns(spark, folder))
     statuses = Counter(row["status"] for row in found)
-    assert statuses == Counter(unpriced=len(fees), never_funded=len(held) - len(fees))
-    found = [row for row in found if row["status"] != "never_funded"]
+    assert statuses == Counter(unpriced=len(fees), unfunded=len(held) - len(fees))
+    found = [row for row in found if row["status"] != "unfunded"]
     assert {tuple(row.values())[:4]: [row["liquidity"], row["fees0"], row["fees1"]] for row in found} == {
         position: [str(held[position]), *[pytest.approx(fee, abs=1e-6) for fee in earned]]
         for position, earned in fees.items()
@@ -102,3 +104,20 @@ def test_every_position_has_a_status_and_no_pool_pays_out_more_than_it_charged(s
         for side in (0, 1):
             left[row["pool_address"], side] -= row[f"fees{side}"] or 0
     assert min(left.values()) >= 0
+
+
+def test_reported_fees_are_those_of_pairing_every_swap_with_every_position(spark, sample_dir):
+    paired = f"""
+        SELECT lower(hex(c.pool_address)), lower(hex(provider)), tick_lower, tick_upper,
+               sum(liquidity_delta::DOUBLE * greatest(amount0, 0)::DOUBLE * coalesce(fee_ppm, 0) / 1e6
+                   / greatest(seen, active_liquidity::HUGEINT))
+        FROM ({equivalent_sql("position_changes")}) c JOIN ({equivalent_sql("seen_liquidity")}) s
+          ON c.pool_address = s.pool_address AND tick_lower <= s.tick AND s.tick < tick_upper
+         AND (c.block_number, c.log_index, c.tx_hash) <= (s.block_number, s.log_index, s.tx_hash)
+        WHERE funded AND seen > 0 GROUP BY ALL"""
+    expected = {row[:4]: row[4] for row in zip(*run_sql(paired, sample_dir).to_pydict().values())}
+    found = records(position_returns(spark, sample_dir))
+    fees = {tuple(row.values())[:4]: row["fees0"] for row in found if row["status"] != "unfunded"}
+    assert fees == pytest.approx(dict.fromkeys(fees, 0) | expected, rel=1e-6, abs=1e-12 * max(fees.values()))
+    statuses = Counter(row["status"] for row in found)
+    assert statuses["estimated"] > len(found) / 2 and not statuses["implausible_size"]
