@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -31,6 +31,15 @@ BYTE_TO_CHARACTER = {byte: byte for byte in _VISIBLE_BYTES} | {
 }
 CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.items()}
 
+# What ``encode`` can deliver besides ``doc_id``.
+OUTPUTS = {
+    "token_ids": "array<int>",
+    "char_starts": "array<int>",
+    "char_ends": "array<int>",
+    "packed_ids": "binary",
+    "decoded_bytes": "binary",
+}
+
 _REPLACEMENT = "\ufffd".encode()
 
 
@@ -44,31 +53,30 @@ class ByteBpe:
 
     definition: str = field(repr=False)
 
-    def encode(self, documents: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, its ``token_ids``, and their ``char_starts`` and ``char_ends``.
+    def encode(
+        self, documents: DataFrame, outputs: Sequence[str] = ("token_ids", "char_starts", "char_ends")
+    ) -> DataFrame:
+        """Per row: ``doc_id`` and the chosen ``outputs``, which Spark cannot prune from a Python step.
+
+        The offsets of the ``token_ids`` count code points from 0, and an end is exclusive. Tokens that
+        hold parts of one character each span all of it. ``packed_ids`` are the ids as little-endian
+        unsigned 32-bit integers. ``decoded_bytes`` is what ``decode`` makes of them, without their
+        having to travel to a second Python step.
 
-        Offsets count code points from 0, and an end is exclusive. Tokens that hold parts of one
-        character each span all of it. No special tokens are added or recognised. A null or empty
-        text gives empty lists, and a long one is encoded whole. Repeated rows and rows without an
-        id are encoded like any other.
+        No special tokens are added or recognised. A null or empty text gives empty outputs, and a
+        long one is encoded whole. Repeated rows and rows without an id are encoded like any other.
         """
         texts = with_valid_text(texts_of(documents))
         shared = documents.sparkSession.sparkContext.broadcast(self.definition)
 
         def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = encoder_for(shared.value)
-            widths = Ragged.from_binary(_token_bytes(shared.value)).sizes
+            encoder, tokens = encoder_for(shared.value), _token_bytes(shared.value)
             for rows, part in text.text_slices(batches, BATCH_BYTES):
                 ids = encoder.encode(part)
-                starts, ends = _character_offsets(part, ids, widths)
-                lists = {"token_ids": ids.values, "char_starts": starts, "char_ends": ends}
-                columns = {
-                    name: Ragged(values.astype(np.int32), ids.bounds).to_lists()
-                    for name, values in lists.items()
-                }
+                columns = {name: _output(name, part, ids, tokens) for name in outputs}
                 yield pa.record_batch({"doc_id": rows["doc_id"]} | columns)
 
-        schema = "doc_id long, token_ids array<int>, char_starts array<int>, char_ends array<int>"
+        schema = ", ".join(["doc_id long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
         return texts.mapInArrow(encode_batches, schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -82,9 +90,7 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def join_tokens(lists: pa.Array) -> pa.Array:
-            tokens, ids = _token_bytes(shared.value), _ids_in(lists)
-            joined = Ragged.from_binary(tokens.take(np.minimum(ids.values, len(tokens) - 1)))
-            return Ragged(joined.values, joined.bounds[ids.bounds]).to_binary()
+            return _decoded(_ids_in(lists), _token_bytes(shared.value))
 
         decoded = encoded.withColumn("decoded_bytes", join_tokens(F.col("token_ids").cast("array<int>")))
         return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
@@ -106,16 +112,6 @@ def load_ranks(path: str) -> ByteBpe:
     return ByteBpe(tokenizer.to_str())
 
 
-def little_endian_ids(token_ids: Column) -> Column:
-    """A list of ids as the bytes of unsigned 32-bit integers, the form that trainers read."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return _ids_in(lists).to_binary()
-
-    return pack(token_ids.cast("array<int>"))
-
-
 def _spell(token: bytes) -> str:
     return token.decode("latin-1").translate(BYTE_TO_CHARACTER)
 
@@ -148,10 +144,24 @@ def _ids_in(lists: pa.Array) -> Ragged:
     return Ragged(pc.list_flatten(lists).fill_null(-1).to_numpy().view("<u4"), bounds_of(sizes))
 
 
-def _character_offsets(texts: Ragged, ids: Ragged, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+def _output(name: str, texts: Ragged, ids: Ragged, tokens: pa.Array) -> pa.Array:
+    if name == "packed_ids":
+        return Ragged(ids.values.astype("<u4", copy=False), ids.bounds).to_binary()
+    if name == "decoded_bytes":
+        return _decoded(ids, tokens)
+    values = ids.values if name == "token_ids" else _offsets(texts, ids, tokens, name == "char_ends")
+    return Ragged(values.astype(np.int32), ids.bounds).to_lists()
+
+
+def _decoded(ids: Ragged, tokens: pa.Array) -> pa.Array:
+    joined = Ragged.from_binary(tokens.take(np.minimum(ids.values, len(tokens) - 1)))
+    return Ragged(joined.values, joined.bounds[ids.bounds]).to_binary()
+
+
+def _offsets(texts: Ragged, ids: Ragged, tokens: pa.Array, of_ends: bool) -> np.ndarray:
     """The tokens tile the bytes of the texts, so their widths tell which characters they touch."""
     begun = np.zeros(len(texts.values) + 1, np.int32)
     np.cumsum(texts.values & 0xC0 != 0x80, out=begun[1:])
-    edges = bounds_of(widths[ids.values])
-    earlier = np.repeat(begun[texts.bounds[:-1]], ids.sizes)
-    return begun[1:][edges[:-1]] - 1 - earlier, begun[edges[1:]] - earlier
+    edges = bounds_of(Ragged.from_binary(tokens).sizes[ids.values])
+    in_batch = begun[edges[1:]] if of_ends else begun[edges[:-1] + 1] - 1
+    return in_batch - np.repeat(begun[texts.bounds[:-1]], ids.sizes)

@@ -82,13 +82,12 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every text, and give digests of the ids and of what came back."""
     tokenizer = byte_bpe.load_ranks(tokenizer_file(BYTE_RANKS))
-    decoded = tokenizer.decode(tokenizer.encode(read_table(spark, folder, "documents")))
-    return decoded.select(
+    encoded = tokenizer.encode(read_table(spark, folder, "documents"), ["packed_ids", "decoded_bytes"])
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.little_endian_ids(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        F.expr("bigint(coalesce(try_element_at(char_ends, -1), 0)) AS n_chars"),
+        "octet_length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
     )
 
 

@@ -108,5 +108,5 @@ def test_the_query_gives_the_digests_of_ids_and_texts(spark, sample_dir, sample_
         ids = rank_encoder(queries.BYTE_RANKS).encode_ordinary(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         digests = [hashlib.sha256(data).hexdigest() for data in (packed, text.encode())]
-        expected[(doc_id, len(ids), *digests, len(text))] += 1
+        expected[(doc_id, len(ids), *digests)] += 1
     assert counted(queries.byte_pair_round_trip(spark, sample_dir)) == expected
