@@ -47,7 +47,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The digest equals that of the text, with a null text counting as empty.
     """
     tokenizer = byte_bpe.load_ranks(tokenizer_file(BYTE_RANKS))
-    return tokenizer.decode(tokenizer.encode(docs)).selectExpr(
+    return tokenizer.encode(docs, ["token_ids", "decoded_bytes"]).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "token_ids",
