@@ -80,13 +80,11 @@ def find_near_duplicates(documents: DataFrame, search: Search = Search()) -> Dat
     leaves = placed.where("leader IS NOT NULL").selectExpr("xxhash64(leader) AS cell", "doc_id")
     families, n_members = save_and_count(_families(placed, sketches, search))
     with_hubs = families.selectExpr("block AS cell", "explode(array(doc_id, hub)) AS doc_id")
-    cells = save(leaves.union(with_hubs).distinct())
-    sets = _shingle_sets(texts, cells, search)
-    links = _confirm(cells, sets, search).union(copies.select("doc_id", "original"))
+    links = _confirm(leaves.union(with_hubs), texts, search).union(copies.select("doc_id", "original"))
     components = _components(save(links))
 
     if n_members:
-        components = _settle_families(families, components, sets, search)
+        components = _settle_families(families, components, texts, search)
     return sketches.join(components, "doc_id", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -167,7 +165,7 @@ def _in_blocks(members: DataFrame, keys: list[str], search: Search) -> DataFrame
 
 
 def _settle_families(
-    families: DataFrame, components: DataFrame, sets: DataFrame, search: Search
+    families: DataFrame, components: DataFrame, texts: DataFrame, search: Search
 ) -> DataFrame:
     """Add the links between family members that are neither in one group nor compared already."""
     members = save(
@@ -187,7 +185,7 @@ def _settle_families(
         .agg(F.expr("collect_list(region) AS regions"))
     )
     blocks = save(_in_blocks(save(involved), ["hub", "joined_hub"], search))
-    links = _confirm(_block_pairs(blocks).join(blocks, "block"), sets, search)
+    links = _confirm(_block_pairs(blocks).join(blocks, "block"), texts, search)
     between = (
         links.join(components.toDF("src", "a"), "src", "left")
         .join(components.toDF("dst", "b"), "dst", "left")
@@ -219,30 +217,29 @@ def _block_pairs(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_sets(texts: DataFrame, cells: DataFrame, search: Search) -> DataFrame:
-    """The whole ``shingles`` of the candidates. Keeping them for all would outweigh the corpus."""
+def _confirm(cells: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Links from ``src`` to ``dst`` that connect just what the similar pairs in each ``cell`` connect.
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, part in text.text_slices(batches):
-            shingles = _shingles(part, search).to_binary()
-            yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": shingles})
-
-    candidates = texts.join(lookup_table(cells.select("doc_id").distinct()), "doc_id", "left_semi")
-    return save(candidates.mapInArrow(pack, "doc_id long, shingles binary"))
-
-
-def _confirm(cells: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
-    """Links from ``src`` to ``dst`` that connect just what the similar pairs in each cell connect."""
+    Whole sets outweigh their texts, so they are made anew for the candidates and shuffled only once.
+    """
     least = Fraction(search.similarity).limit_denominator(10**6)
 
+    def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in text.text_slices(batches):
+            yield rows.drop_columns("text").append_column("shingles", _shingles(part, search).to_binary())
+
     def link(cell: pa.Table) -> pa.Table:
         ids = cell["doc_id"].to_numpy()
         similar = _similar(Ragged.from_binary(cell["shingles"], np.uint64), least)
         firsts = ids[_first_reachable(similar)]
         return pa.table({"src": ids[ids != firsts], "dst": firsts[ids != firsts]})
 
-    filled = cells.select("cell", "doc_id").join(sets, "doc_id")
-    return filled.groupBy("cell").applyInArrow(link, "src long, dst long")
+    seats, n_seats = save_and_count(cells.select("cell", "doc_id").distinct())
+    invited = broadcast_if_small(seats.groupBy("doc_id").agg(F.collect_list("cell").alias("cells")), n_seats)
+    candidates = texts.join(invited, "doc_id")
+    sets = candidates.mapInArrow(with_sets, "doc_id long, cells array<long>, shingles binary")
+    seated = sets.selectExpr("explode(cells) AS cell", "doc_id", "shingles")
+    return seated.groupBy("cell").applyInArrow(link, "src long, dst long")
 
 
 def _similar(sets: Ragged, least: Fraction) -> np.ndarray:
