@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from swapmill.llm import text
 from swapmill.llm.arrays import GOLDEN, Ragged, mix, run_bounds
-from swapmill.llm.runtime import ROW_KEY, keyed_texts, save, save_and_count, save_for_lookup, unused_name
+from swapmill.llm.runtime import (
+    ROW_KEY,
+    identified_texts,
+    save,
+    save_and_count,
+    save_for_lookup,
+    unused_name,
+    with_row_key,
+)
 from swapmill.scratch import broadcast_if_small
 
 _CHUNK = [*ROW_KEY, "first_line", "n_lines"]
@@ -43,7 +51,7 @@ class Chunking:
 
 def find_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every removable chunk, with its ``first_line`` (from 0), ``n_lines`` and ``fingerprint``."""
-    return keyed_texts(documents).mapInArrow(
+    return with_row_key(identified_texts(documents)).mapInArrow(
         partial(_cut, chunking=chunking),
         "doc_id long, text_hash long, first_line int, n_lines int, fingerprint long",
     )
@@ -63,7 +71,7 @@ def find_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking())
             ),
         )
 
-    holders = keyed_texts(documents).join(_listed_by_row(suspects, n_suspects), ROW_KEY)
+    holders = with_row_key(identified_texts(documents)).join(_listed_by_row(suspects, n_suspects), ROW_KEY)
     spelled = holders.select(*ROW_KEY, F.inline(_with_lines(F.col("text"), contents)))
     # Grouping compares the bytes, and each task sends on one copy of even the most frequent chunk.
     firsts = spelled.groupBy("content").agg(F.min(F.struct(*_CHUNK)).alias("first"))

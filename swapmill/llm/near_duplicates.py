@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 from swapmill.llm import lsh_forest, text
 from swapmill.llm.arrays import Ragged, changes, run_bounds
 from swapmill.llm.lsh_forest import SHARED_REGIONS
-from swapmill.llm.runtime import identified_texts, save, save_and_count, save_for_lookup, without_ids
+from swapmill.llm.runtime import (
+    distinct_texts,
+    save,
+    save_and_count,
+    save_for_lookup,
+    shared_ids,
+    without_ids,
+)
 from swapmill.operators.graph import connected_components
 from swapmill.scratch import broadcast_if_small, lookup_table
 
@@ -62,10 +69,10 @@ def find_near_duplicates(documents: DataFrame, search: Search = Search()) -> Dat
     words has one shingle, and one of any length is used whole. Shingles are compared by 64-bit
     hashes. The component is the smallest id that links lead to, and that document is kept.
 
-    A null or blank text has no shingles and no links. Rows without an id are left out. Rows that
-    share an id count as one document with the links of all of them, and each gets a result.
+    A null or blank text has no shingles and no links. Rows without an id are left out. A repeated
+    row counts once. Different texts under one id each get a result, and share their links.
     """
-    texts = identified_texts(documents)
+    texts = distinct_texts(documents)
     sketches = save(
         texts.mapInArrow(
             partial(_sketch, search=search),
@@ -98,14 +105,12 @@ def keep_one_per_group(documents: DataFrame, search: Search = Search()) -> DataF
 
     Of rows that share the kept id, the one with the smallest text stays. Rows without an id stay.
     """
-    verdicts = find_near_duplicates(documents, search).groupBy("doc_id", "kept").count()
-    single = without_ids(documents, verdicts.where("NOT kept OR count > 1"))
-    shared_ids, n_shared = save_and_count(verdicts.where("kept AND count > 1").select("doc_id"))
-    if not n_shared:
-        return single
-    rows = documents.select("doc_id", F.expr("coalesce(text, '') AS text"), F.struct("*").alias("row"))
-    rivals = rows.join(broadcast_if_small(shared_ids, n_shared), "doc_id")
-    return single.union(rivals.groupBy("doc_id").agg(F.expr("min_by(row, text) AS row")).select("row.*"))
+    kept = without_ids(documents, find_near_duplicates(documents, search).where("NOT kept"))
+    if (ids := shared_ids(documents)) is None:
+        return kept
+    rows = kept.select("doc_id", F.expr("coalesce(text, '') AS text"), F.struct("*").alias("row"))
+    chosen = rows.join(ids, "doc_id").groupBy("doc_id").agg(F.expr("min_by(row, text) AS row"))
+    return without_ids(kept, ids).union(chosen.select("row.*"))
 
 
 def _shingles(texts: Ragged, search: Search) -> Ragged:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from swapmill.llm import text
 from swapmill.llm.arrays import Ragged, bounds_of
 from swapmill.llm.run_index import RunIndex
-from swapmill.llm.runtime import ROW_KEY, keyed_texts, save, texts_of
+from swapmill.llm.runtime import ROW_KEY, distinct_texts, save, texts_of, with_row_key
 from swapmill.llm.shared_stretches import shared_pieces
 
 INDEX_BYTES = 1 << 18
@@ -30,7 +30,7 @@ INDEX_BYTES = 1 << 18
 
 def find_repeats(documents: DataFrame, min_bytes: int = 50, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Byte ranges, ``start`` up to ``end``, of strings that a smaller id has too. They may overlap."""
-    pieces = save(shared_pieces(keyed_texts(documents), min_bytes))
+    pieces = save(shared_pieces(with_row_key(distinct_texts(documents)), min_bytes))
     marks = save(
         pieces.orderBy("home", "doc_id", "start").mapInArrow(
             partial(_mark, length=min_bytes, index_bytes=index_bytes),
@@ -57,8 +57,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, index_bytes: int =
     """
     repeats = find_repeats(documents, min_bytes, index_bytes)
     listed = repeats.groupBy(ROW_KEY).agg(F.expr("sort_array(collect_list(struct(start, end))) AS repeats"))
-    texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
-    return texts.join(listed, ROW_KEY, "left").mapInArrow(
+    return with_row_key(texts_of(documents)).join(listed, ROW_KEY, "left").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     )
 

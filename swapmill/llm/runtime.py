@@ -63,9 +63,23 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return texts_of(documents).where("doc_id IS NOT NULL")
 
 
-def keyed_texts(documents: DataFrame) -> DataFrame:
-    """As ``identified_texts``, with the columns of ``ROW_KEY``."""
-    return identified_texts(documents).withColumn("text_hash", F.xxhash64("text"))
+def shared_ids(documents: DataFrame) -> DataFrame | None:
+    """Each ``doc_id`` that several rows have, ready for a join; None if, as usual, there is none."""
+    counts = documents.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    ids, count = save_and_count(counts.where("count > 1").select("doc_id"))
+    return broadcast_if_small(ids, count) if count else None
+
+
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """As ``identified_texts``, with repeated rows once. Only rows that share an id are compared."""
+    texts = identified_texts(documents)
+    if (ids := shared_ids(texts)) is None:
+        return texts
+    return texts.join(ids, "doc_id", "left_anti").union(save(texts.join(ids, "doc_id").distinct()))
+
+
+def with_row_key(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text_hash", F.xxhash64("text"))
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:

@@ -19,7 +19,7 @@ def shingles_of(text: str | None) -> set[str]:
 
 
 def grouped_by_hand(rows: Rows, percent: int) -> Counter:
-    sets = [(doc_id, shingles_of(text)) for doc_id, text in rows if doc_id is not None]
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in set(rows) if doc_id is not None]
     parents = {doc_id: doc_id for doc_id, _ in sets}
 
     def root(doc_id: int) -> int:
