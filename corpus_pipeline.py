@@ -6,6 +6,8 @@ the last return rows with the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from swapmill.llm import byte_bpe, decontamination, line_chunks, near_duplicates
 from swapmill.llm.queries import BYTE_RANKS, read_table
 from swapmill.llm.runtime import save
 from swapmill.llm.tokenizing import tokenizer_file
+from swapmill.session import start_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = save(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    call = parser.parse_args(arguments)
+    run(start_session(), call.data).write.parquet(call.output)
+
+
+if __name__ == "__main__":
+    main()
