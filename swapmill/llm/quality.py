@@ -110,16 +110,26 @@ def build_ledger(documents: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = prepare(documents.sparkSession)
     measured = documents.select("doc_id", _measurements(F.col("text")).alias("found"))
-    ledger = measured.select("doc_id", "found.*").withColumn("failures", _failures())
+    ledger = evaluate_rules(measured.select("doc_id", "found.*"))
     if path is None:
         return save(ledger)
     ledger.write.parquet(path)
     return spark.read.schema(ledger.schema).parquet(path)
 
 
+def evaluate_rules(ledger: DataFrame) -> DataFrame:
+    """Set the bits of the rules that were ``evaluated`` and of their ``failures`` from the measurements.
+
+    That also brings a ledger up to date which was stored before the newest rules existed.
+    """
+    bits = (f"IF({fails}, {1 << bit}L, 0L)" for bit, fails in enumerate(RULES.values()))
+    masks = {"evaluated": f"{mask_of(RULES)}L", "failures": " | ".join(bits)}
+    return ledger.withColumns({name: F.expr(mask) for name, mask in masks.items()})
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add ``kept``, the ``policy_version`` and the names of the rules that it was ``rejected_by``."""
-    failures = F.col("failures")
+    failures = _failures_of(policy.rules)
     names = [F.when(failures.bitwiseAND(mask_of([name])) != 0, name) for name in policy.rules]
     return ledger.withColumns(
         {
@@ -135,7 +145,8 @@ def keep_passing(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     prepare(documents.sparkSession)
     row = unused_name(documents, "row")
     measured = documents.select(F.struct("*").alias(row), _measurements(F.col("text")).alias("found"))
-    return measured.select(row, "found.*").where(policy.keeps(_failures())).select(f"{row}.*")
+    judged = apply_policy(evaluate_rules(measured.select(row, "found.*")), policy)
+    return judged.where("kept").select(f"{row}.*")
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
@@ -146,7 +157,9 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     enforcing another shuts them out. ``always_with`` has the bits of the rules that every failing
     document fails too, which shows redundant rules.
     """
-    patterns = ledger.groupBy("failures").agg(F.expr("count(*) AS n"), F.expr("sum(n_words) AS words"))
+    patterns = ledger.groupBy(_failures_of(RULES).alias("failures")).agg(
+        F.expr("count(*) AS n"), F.expr("sum(n_words) AS words")
+    )
     cases = ", ".join(
         f"struct({policy.version} AS policy_version, {policy.mask}L AS mask,"
         f" '{name}' AS rule, {mask_of([name])}L AS bit)"
@@ -168,9 +181,10 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     )
 
 
-def _failures() -> Column:
-    bits = (f"IF({fails}, {1 << bit}L, 0L)" for bit, fails in enumerate(RULES.values()))
-    return F.expr(" | ".join(bits))
+def _failures_of(rules: Iterable[str]) -> Column:
+    """The failure bits. A rule that was never evaluated fails the job rather than count as passed."""
+    mask, stale = mask_of(rules), "raise_error('the ledger is older than a rule; run evaluate_rules')"
+    return F.expr(f"IF(evaluated & {mask} = {mask}, failures, {stale})")
 
 
 def _measurements(texts: Column) -> Column:

@@ -8,11 +8,15 @@ from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Rows = list[tuple[int | None, str | None]]
 
+# Property tests draw the same examples in every run, however busy the machine is.
+repeatable = settings(derandomize=True, deadline=None, max_examples=200, suppress_health_check=[*HealthCheck])
+
 # Names that the operators use for their results or along the way.
 _CLASHING = """kept n_words failures found row _row text_hash _text_hash chunks _doc_id unwanted_id count
     component_id digest group start end token_ids features words family paragraph item_id host path

@@ -10,14 +10,14 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from swapmill.llm import byte_bpe, queries
 from swapmill.llm.arrays import Ragged
 from swapmill.llm.tokenizing import BatchEncoder, tokenizer_file
-from tests.llm.corpus import ODD_ROWS, counted, documents_of
+from tests.llm.corpus import ODD_ROWS, counted, documents_of, repeatable
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0 　.,!?'0aSé́Σİ日😀", "  ", "'ll", "the", "<|endoftext|>"]
@@ -44,7 +44,7 @@ def tokenizer() -> byte_bpe.ByteBpe:
 def test_pieces_encode_as_whole_texts_do_by_their_ranks(name):
     encoder = BatchEncoder(byte_bpe.load_ranks(tokenizer_file(name)).definition)
 
-    @settings(deadline=None, database=None, max_examples=300)
+    @repeatable
     @given(_TEXTS)
     def check(texts):
         assert batch_ids(encoder, texts) == [rank_encoder(name).encode_ordinary(text) for text in texts]
@@ -58,7 +58,7 @@ def test_pieces_encode_as_whole_texts_do_with_any_splitter(splitter):
     whole.pre_tokenizer = splitter or whole.pre_tokenizer
     encoder = BatchEncoder(whole.to_str())
 
-    @settings(deadline=None, database=None, max_examples=300)
+    @repeatable
     @given(_TEXTS)
     def check(texts):
         expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]

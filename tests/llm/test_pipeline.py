@@ -54,4 +54,5 @@ def test_each_stage_takes_out_its_own_cases_and_passes_on_the_rest(spark, odd_do
 
 def test_an_empty_corpus_runs_through(spark, no_documents, tmp_path):
     no_documents.write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, with_benchmark(spark, tmp_path)).isEmpty()
+    corpus_pipeline.main([with_benchmark(spark, tmp_path), f"{tmp_path}/encoded"])
+    assert spark.read.parquet(f"{tmp_path}/encoded").isEmpty()

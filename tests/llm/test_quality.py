@@ -3,6 +3,8 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from swapmill.llm import quality, queries
 from swapmill.llm.sql import QUALITY_VERDICTS_SQL
@@ -69,6 +71,15 @@ def test_ablations_tell_what_another_policy_would_keep(ledger):
             assert row.always_with == quality.mask_of(["brief"])
 
 
+def test_a_ledger_from_before_a_rule_is_refused_until_it_is_brought_up_to_date(ledger):
+    known = quality.BASE.mask
+    old = ledger.withColumns({"evaluated": F.lit(known), "failures": F.col("failures").bitwiseAND(known)})
+    assert quality.apply_policy(old, quality.BASE).where("NOT kept").count() == 3
+    with pytest.raises(PySparkException, match="older than a rule"):
+        quality.apply_policy(old).collect()
+    assert counted(quality.apply_policy(quality.evaluate_rules(old))) == counted(quality.apply_policy(ledger))
+
+
 def test_filtering_agrees_with_the_ledger_and_keeps_all_columns(odd_documents):
     passing = quality.keep_passing(odd_documents)
     judged = quality.apply_policy(quality.build_ledger(odd_documents))

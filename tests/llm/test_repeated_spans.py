@@ -9,14 +9,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from swapmill.llm import queries
 from swapmill.llm.arrays import Ragged
 from swapmill.llm.repeated_spans import remove_repeats
 from swapmill.llm.run_index import RunIndex
-from tests.llm.corpus import ODD_ROWS, Rows, counted, documents_of, edited, prose
+from tests.llm.corpus import ODD_ROWS, Rows, counted, documents_of, edited, prose, repeatable
 
 _FEW_BYTES = st.lists(st.sampled_from([0, 1, 255]), max_size=60).map(bytes)
 
@@ -43,7 +43,7 @@ def removed(documents, **options) -> Counter:
     return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
 
 
-@settings(deadline=None, database=None)
+@repeatable
 @given(st.lists(_FEW_BYTES, min_size=1), st.integers(1, 20))
 def test_matching_statistics_are_those_of_the_sorted_suffixes(texts, limit):
     rows, lengths = RunIndex(Ragged.from_binary(pa.array(texts))).matching_statistics(limit)

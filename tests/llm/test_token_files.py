@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -16,7 +16,7 @@ from swapmill.llm import queries, simple8b
 from swapmill.llm.arrays import Ragged
 from swapmill.llm.token_files import TokenFile, read_token_files, write_token_files
 from swapmill.llm.tokenizing import tokenizer_file
-from tests.llm.corpus import ODD_ROWS, Rows, counted, documents_of, prose
+from tests.llm.corpus import ODD_ROWS, Rows, counted, documents_of, prose, repeatable
 
 _RUNS = st.tuples(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1)), st.integers(1, 300))
 _IDS = st.lists(_RUNS | st.tuples(st.integers(0, 70_000), st.just(1)), max_size=30)
@@ -37,7 +37,7 @@ def write(documents, folder, **options) -> str:
     return str(folder)
 
 
-@settings(deadline=None, database=None)
+@repeatable
 @given(_IDS, st.integers(1, 600), st.integers(1, 32))
 def test_any_ids_survive_coding(runs, block_ids, code_bits):
     ids = np.array([value for value, count in runs for _ in range(count)], np.uint32)
