@@ -140,7 +140,7 @@ class Table:
         """
         old, new = self._manifest(since), self._manifest(until)
         current = self._read(new)
-        if old.patch == new.patch:
+        if not old.patch and not new.patch:
             for folder in old.folders.keys() & new.folders.keys():
                 del old.folders[folder], new.folders[folder]
             if old.adopted == new.adopted:
@@ -191,7 +191,8 @@ class Table:
     ) -> int:
         """Drop the keys of ``deleted`` and store ``rows``, one per key, in one step.
 
-        This writes the patch and nothing else, until that has grown too large.
+        This writes the patch and nothing else. A full patch first moves its new keys to the folders,
+        which are rewritten only if it is still too large.
         """
         if not self.has_files():
             return self.append(rows, batch)
@@ -206,17 +207,18 @@ class Table:
             patch = checkpoint(patch)
             patch = patch.unionByName(entries.join(patch, self._key, "left_anti"), True)
         patch, count = checkpoint_and_count(patch)
-        if count > MAX_PATCH_ROWS:
-            manifest.patch = None
-            touched = self.partitions_of(self._read(manifest).join(patch, self._key, "left_semi"))
-            patched = self._patched(self._read(manifest, touched), patch, count)
-            return self._rewrite(manifest, touched, patched, batch)
-        if count:
-            with Draft(self._versions, manifest.version + 1) as draft:
-                patch.coalesce(1).write.parquet(f"{draft.path}/{_PATCH}")
-                manifest.patch, manifest.patch_rows = f"{version_name(draft.number)}/{_PATCH}", count
-                self._publish(draft, manifest, batch)
-        return count
+        if count <= MAX_PATCH_ROWS:
+            return self._write_patch(patch, count, manifest, batch) if count else 0
+        manifest.patch = None
+        keys = broadcast_if_small(patch.select(self._key), count)
+        outdated, n_outdated = checkpoint_and_count(self._read(manifest).join(keys, self._key, "left_semi"))
+        if n_outdated <= MAX_PATCH_ROWS:
+            new = patch.where("NOT _deleted").join(outdated, self._key, "left_anti")
+            changed = checkpoint(patch.join(outdated, self._key, "left_semi"))
+            return self._write_patch(changed, n_outdated, manifest, batch, new)
+        touched = self.partitions_of(outdated)
+        patched = self._patched(self._read(manifest, touched), patch, count)
+        return self._rewrite(manifest, touched, patched, batch)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the keys of ``rows``. They are scanned for, not shuffled."""
@@ -335,16 +337,36 @@ class Table:
             return 0
         only_adds = manifest == self._manifest()
         with Draft(self._versions, manifest.version + 1) as draft:
-            path = f"{draft.path}/{_ROWS}"
-            written = self._write_files(enforce(rows, self.spec), path)
-            if written:
-                folders = self._data_folders(path)
-                self._verify_key([f"{path}/{folder}" for folder in folders])
-                home = f"{version_name(draft.number)}/{_ROWS}"
-                manifest.folders |= {f"{home}/{f}": f.partition("=")[2] for f in folders}
-            elif only_adds and manifest.version:
-                return 0
+            written = self._add_folders(rows, draft, manifest)
+            if written or not only_adds or not manifest.version:
+                self._publish(draft, manifest, batch)
+        return written
+
+    def _write_patch(
+        self,
+        patch: DataFrame,
+        count: int,
+        manifest: _Manifest,
+        batch: BatchId | None,
+        new: DataFrame | None = None,
+    ) -> int:
+        """Publish ``manifest`` with a patch of ``count`` rows, and extended by any ``new`` rows."""
+        with Draft(self._versions, manifest.version + 1) as draft:
+            added = 0 if new is None else self._add_folders(new, draft, manifest)
+            if count:
+                patch.coalesce(1).write.parquet(f"{draft.path}/{_PATCH}")
+                manifest.patch, manifest.patch_rows = f"{version_name(draft.number)}/{_PATCH}", count
             self._publish(draft, manifest, batch)
+        return added + count
+
+    def _add_folders(self, rows: DataFrame, draft: Draft, manifest: _Manifest) -> int:
+        path = f"{draft.path}/{_ROWS}"
+        written = self._write_files(enforce(rows, self.spec), path)
+        if written:
+            folders = self._data_folders(path)
+            self._verify_key([f"{path}/{folder}" for folder in folders])
+            home = f"{version_name(draft.number)}/{_ROWS}"
+            manifest.folders |= {f"{home}/{f}": f.partition("=")[2] for f in folders}
         return written
 
     def _write_files(self, rows: DataFrame, path: str) -> int:

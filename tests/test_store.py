@@ -69,7 +69,8 @@ def test_scattered_changes_write_a_small_patch_until_it_is_worked_in(spark, stor
     assert table.patch(frame(spark, ADDRESS_LABELS, []), table.read().where("label IN ('n1', 'n2')")) == 13
     del expected["n1"], expected["n2"]
     assert original < files_of(table.read()) and table.read().count() == 499
-    assert change(range(100, 110), "fourth") == 499
+    assert change(range(600, 630), "new") == 43 and original < files_of(table.read())
+    assert change(range(100, 110), "fourth") == 529
     assert not original & files_of(table.read())
 
 
