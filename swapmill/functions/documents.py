@@ -32,13 +32,15 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnLike, fields: str)
     """
     enveloped = F.concat(F.lit(f'{{"{_MARKER}":['), column(text), F.lit(f',{{"{_MARKER}":true}}]}}'))
     parsed = parse_json(enveloped, f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>")
-    elements = F.col(name)[_MARKER]
-    alone = (F.size(elements) == 2) & F.get(elements, 1)[_MARKER]
-    unwrapped = F.when(alone, F.get(elements, 0).dropFields(_MARKER))
-    return with_computed_once(rows, **{name: parsed}).withColumn(name, unwrapped)
+
+    def unwrapped(elements: Column) -> Column:
+        alone = (F.size(elements) == 2) & F.get(elements, 1)[_MARKER]
+        return F.when(alone, F.get(elements, 0).dropFields(_MARKER))
+
+    return with_computed_once(rows, **{name: F.transform(F.array(parsed[_MARKER]), unwrapped)[0]})
 
 
 def with_numbers_quoted(text: ColumnLike, keys: Iterable[str]) -> Column:
     """The JSON text with the numbers under ``keys`` as strings, which keep every digit when read."""
-    value = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
-    return F.regexp_replace(column(text), value, '$1"$2"')
+    value = rf'"({"|".join(keys)})"\s*+:\s*+({_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(column(text), value, '"$1":"$2"')
