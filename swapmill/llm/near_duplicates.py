@@ -43,6 +43,9 @@ from swapmill.scratch import broadcast_if_small, lookup_table
 # The most entries of a cell's set-by-shingle matrix that are held at a time.
 _MATRIX_ENTRIES = 1 << 22
 
+# Blocks of fewer sets than this cost more to move than spreading them saves.
+_SMALLEST_SPREAD_BLOCK = 128
+
 
 @dataclass(frozen=True)
 class Search:
@@ -158,13 +161,21 @@ def _families(placed: DataFrame, sketches: DataFrame, search: Search) -> DataFra
     centres = seats.groupBy("region").agg(F.expr("max(struct(centrality, doc_id)) AS centre"))
     offers = seats.join(lookup_table(centres), "region")
     hubs = offers.groupBy("doc_id").agg(F.expr("max(centre).doc_id AS hub"))
-    return _in_blocks(save(members.join(hubs, "doc_id")), ["hub"], search)
+    return _in_blocks(members.join(hubs, "doc_id"), ["hub"], search)
 
 
 def _in_blocks(members: DataFrame, keys: list[str], search: Search) -> DataFrame:
-    """Deal the members with equal ``keys`` over as many values of ``block`` as their size asks for."""
-    share = F.greatest(F.col("n_shingles") / search.block_shingles, F.lit(1 / search.block_sets))
-    counts = lookup_table(members.groupBy(*keys).agg(F.ceil(F.sum(share)).alias("n_blocks")))
+    """Deal the members with equal ``keys`` over as many values of ``block`` as their size asks for.
+
+    A family with a large share of all members is cut finer, until its pairs of blocks can keep the
+    same share of the tasks busy.
+    """
+    members, total = save_and_count(members)
+    size, tasks = F.count("*"), int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_fit = F.sum(F.greatest(F.col("n_shingles") / search.block_shingles, F.lit(1 / search.block_sets)))
+    to_spread = F.least(F.sqrt(2 * tasks * size / max(total, 1)), size / _SMALLEST_SPREAD_BLOCK)
+    n_blocks = F.greatest(F.ceil(to_fit), F.floor(to_spread)).alias("n_blocks")
+    counts = lookup_table(members.groupBy(*keys).agg(n_blocks))
     block = F.xxhash64(*keys, F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
     return members.join(counts, keys).withColumn("block", block).drop("n_blocks")
 
@@ -189,7 +200,7 @@ def _settle_families(
         .groupBy("doc_id", "n_shingles", "hub", "joined_hub", "component_id")
         .agg(F.expr("collect_list(region) AS regions"))
     )
-    blocks = save(_in_blocks(save(involved), ["hub", "joined_hub"], search))
+    blocks = save(_in_blocks(involved, ["hub", "joined_hub"], search))
     links = _confirm(_block_pairs(blocks).join(blocks, "block"), texts, search)
     between = (
         links.join(components.toDF("src", "a"), "src", "left")
