@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from swapmill.llm import text
 from swapmill.llm.arrays import Ragged, changes, odd_multipliers, ranges, run_bounds
-from swapmill.llm.runtime import save, texts_of, without_ids
+from swapmill.llm.runtime import save, texts_of
+from swapmill.llm.sieve import without_ids
 
 # Larger items still get windows of this size, which only makes them easier to find.
 _LARGEST_WINDOW = 64

@@ -28,6 +28,7 @@ from swapmill.llm.runtime import (
     unused_name,
     with_row_key,
 )
+from swapmill.llm.sieve import sift
 from swapmill.scratch import broadcast_if_small
 
 _CHUNK = [*ROW_KEY, "first_line", "n_lines"]
@@ -71,7 +72,8 @@ def find_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking())
             ),
         )
 
-    holders = with_row_key(identified_texts(documents)).join(_listed_by_row(suspects, n_suspects), ROW_KEY)
+    likely, _ = sift(identified_texts(documents), suspects, n_suspects)
+    holders = with_row_key(likely).join(_listed_by_row(suspects, n_suspects), ROW_KEY)
     spelled = holders.select(*ROW_KEY, F.inline(_with_lines(F.col("text"), contents)))
     # Grouping compares the bytes, and each task sends on one copy of even the most frequent chunk.
     firsts = spelled.groupBy("content").agg(F.min(F.struct(*_CHUNK)).alias("first"))
@@ -113,11 +115,14 @@ def _listed_by_row(chunks: DataFrame, count: int) -> DataFrame:
 
 def _with_removals(documents: DataFrame, chunking: Chunking) -> tuple[DataFrame, Column]:
     """The documents with working columns appended, and the one that lists the chunks to remove."""
-    removals = _listed_by_row(*save_and_count(find_repeated_chunks(documents, chunking)))
+    repeated, n_repeated = save_and_count(find_repeated_chunks(documents, chunking))
+    removals = _listed_by_row(repeated, n_repeated)
     names = [unused_name(documents, name) for name in removals.columns]
     doc_id, text_hash, chunks = map(F.col, names)
     same_row = (F.col("doc_id") == doc_id) & (F.xxhash64("text") == text_hash)
-    return documents.join(removals.toDF(*names), same_row, "left"), chunks
+    likely, untouched = sift(documents, repeated, n_repeated)
+    joined = likely.join(removals.toDF(*names), same_row, "left")
+    return joined.union(untouched.select("*", *[F.lit(None).alias(name) for name in names])), chunks
 
 
 def _with_lines(whole: Column, use: Callable[[Column], Column]) -> Column:

@@ -29,14 +29,8 @@ from pyspark.sql import functions as F
 from swapmill.llm import lsh_forest, text
 from swapmill.llm.arrays import Ragged, changes, run_bounds
 from swapmill.llm.lsh_forest import SHARED_REGIONS
-from swapmill.llm.runtime import (
-    distinct_texts,
-    save,
-    save_and_count,
-    save_for_lookup,
-    shared_ids,
-    without_ids,
-)
+from swapmill.llm.runtime import distinct_texts, save, save_and_count, save_for_lookup, shared_ids
+from swapmill.llm.sieve import sift, without_ids
 from swapmill.operators.graph import connected_components
 from swapmill.scratch import broadcast_if_small, lookup_table
 
@@ -252,7 +246,8 @@ def _confirm(cells: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
 
     seats, n_seats = save_and_count(cells.select("cell", "doc_id").distinct())
     invited = broadcast_if_small(seats.groupBy("doc_id").agg(F.collect_list("cell").alias("cells")), n_seats)
-    candidates = texts.join(invited, "doc_id")
+    likely, _ = sift(texts, seats, n_seats)
+    candidates = likely.join(invited, "doc_id")
     sets = candidates.mapInArrow(with_sets, "doc_id long, cells array<long>, shingles binary")
     seated = sets.selectExpr("explode(cells) AS cell", "doc_id", "shingles")
     return seated.groupBy("cell").applyInArrow(link, "src long, dst long")

@@ -119,9 +119,3 @@ def save(rows: DataFrame) -> DataFrame:
 def save_for_lookup(rows: DataFrame) -> DataFrame:
     """Save narrow rows for a join: broadcast if they count few enough, and shuffled otherwise."""
     return broadcast_if_small(*save_and_count(rows))
-
-
-def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns in place."""
-    ids = save_for_lookup(unwanted.select(F.col("doc_id").alias("unwanted_id")))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["unwanted_id"]), "left_anti")
