@@ -34,8 +34,8 @@ def pool_history(changes: DataFrame, swaps: DataFrame) -> DataFrame:
     swaps = swaps.join(with_positions, "pool_address", "left_semi")
     both = changes.unionByName(swaps, allowMissingColumns=True)
     last_change = f"IF({IS_CHANGE}, struct({', '.join(SWAP_ORDER)}), NULL)"
-    in_pool = Ordering.by_time(["pool_address"], SWAP_ORDER)
-    return checkpoint(in_pool.last_seen(checkpoint(both), pool_tick="tick", last_change=last_change))
+    both, in_pool = Ordering.by_range(both, ["pool_address"], SWAP_ORDER)
+    return checkpoint(in_pool.last_seen(both, pool_tick="tick", last_change=last_change))
 
 
 def earned_fees(history: DataFrame) -> DataFrame:
@@ -51,20 +51,22 @@ def earned_fees(history: DataFrame) -> DataFrame:
     ranges = checkpoint(cells_covering(changes, "first_step", "end_step"))
     funded_cells = lookup_table(ranges.select(_CELL).distinct())
 
-    def among_changes(runs: DataFrame) -> DataFrame:
+    def among_changes(runs: DataFrame) -> tuple[DataFrame, Ordering]:
         filed = cells_holding(runs, "step").join(funded_cells, _CELL, "left_semi")
         both = filed.unionByName(ranges, allowMissingColumns=True)
-        return both.withColumn("is_run", F.expr(f"NOT {IS_CHANGE}"))
+        both = both.withColumn("is_run", F.expr(f"NOT {IS_CHANGE}"))
+        return Ordering.by_range(both, _CELL, [*SWAP_ORDER, "is_run"])
 
-    timeline = Ordering.by_time(_CELL, [*SWAP_ORDER, "is_run"])
+    with_fees, timeline = among_changes(_swap_runs(spaced))
     per_unit = checkpoint(
-        timeline.running_sum(among_changes(_swap_runs(spaced)), in_cell="coalesce(delta, 0)")
+        timeline.running_sum(with_fees, in_cell="coalesce(delta, 0)")
         .where("is_run AND in_cell > 0")
         .groupBy("pool_address", *SWAP_ORDER, "step")
         .agg(*[F.expr(f"max(fee{side}) / sum(double(in_cell)) AS yield{side}") for side in (0, 1)])
     )
+    with_yields, timeline = among_changes(per_unit)
     accrued = timeline.reversed().running_sum(
-        among_changes(per_unit), later0="coalesce(yield0, 0)", later1="coalesce(yield1, 0)"
+        with_yields, later0="coalesce(yield0, 0)", later1="coalesce(yield1, 0)"
     )
     fees = [F.expr(f"greatest(sum(delta * later{side}), 0) AS fees{side}") for side in (0, 1)]
     return accrued.where(IS_CHANGE).groupBy(*POSITION_KEY).agg(*fees)

@@ -90,10 +90,10 @@ def sandwiched_swaps(swaps: DataFrame) -> DataFrame:
 
 def round_trip_swaps(swaps: DataFrame, max_seconds: int = HOUR_SECONDS) -> DataFrame:
     """Swaps that their signer's next swap in the pool soon undoes to within 1% of token0."""
-    paired = Ordering.by_time(["origin", "pool_address"], SWAP_ORDER).following(
-        two_sided(swaps.where("origin IS NOT NULL")),
-        next="struct(block_time, tx_hash, log_index, amount0, amount1)",
-    )
+    book = ["origin", "pool_address"]
+    trades = two_sided(swaps.where("origin IS NOT NULL")).select(*book, *SWAP_ORDER, "amount0", "amount1")
+    trades, in_book = Ordering.by_range(trades, book, SWAP_ORDER)
+    paired = in_book.following(trades, next="struct(block_time, tx_hash, log_index, amount0, amount1)")
     held_seconds = seconds_between("block_time", "next.block_time")
     # Whatever overflows here is far more than 1%, so its null drops the right rows.
     left_over = F.try_multiply(magnitude("try_add(amount0, next.amount0)"), F.lit(100))

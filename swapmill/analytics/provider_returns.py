@@ -119,7 +119,7 @@ def covered_changes(changes: DataFrame) -> DataFrame:
 
     The balance that never goes below 0 is the plain running sum less its lowest point so far.
     """
-    history = Ordering.by_time(POSITION_KEY, SWAP_ORDER)
+    changes, history = Ordering.by_range(changes, POSITION_KEY, SWAP_ORDER)
     balances = checkpoint(history.running_sum(changes, balance="delta"))
     lows = history.running_min(balances, low_before="least(balance - delta, 0)")
     held_before = "balance - delta - low_before"

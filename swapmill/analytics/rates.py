@@ -60,10 +60,10 @@ def off_market_swaps(swaps: DataFrame, band: tuple[float, float] = MARKET_BAND)
 def hooked_static_rate_gap(facts: DataFrame, pools: DataFrame) -> DataFrame:
     """Each hooked-pool swap's rate beside the last rate in any static pool of the same pair."""
     kinds = pools.selectExpr("pool_address", "hooks IS NOT NULL AS hooked")
-    compared = Ordering.by_time(["token0", "token1"], SWAP_ORDER).last_seen(
-        with_rate(facts).join(kinds, "pool_address"),
-        static="IF(hooked, NULL, struct(rate, block_time))",
-    )
+    pair = ["token0", "token1"]
+    rated = with_rate(facts).select("pool_address", *pair, *SWAP_ORDER, "rate")
+    rated, in_pair = Ordering.by_range(rated.join(kinds, "pool_address"), pair, SWAP_ORDER)
+    compared = in_pair.last_seen(rated, static="IF(hooked, NULL, struct(rate, block_time))")
     return compared.where("hooked").select(
         "tx_hash",
         "log_index",
@@ -98,8 +98,10 @@ def markouts(facts: DataFrame, seconds: int = MARKOUT_SECONDS) -> DataFrame:
         )
         .withColumn("is_quote", F.lit(False))
     )
-    backwards = Ordering.by_time(["pool_address"], ["block_time", "is_quote"]).reversed()
-    timeline = questions.unionByName(quotes, allowMissingColumns=True)
+    timeline, in_pool = Ordering.by_range(
+        questions.unionByName(quotes, allowMissingColumns=True), ["pool_address"], ["block_time", "is_quote"]
+    )
+    backwards = in_pool.reversed()
     marked = "sum(IF(later_rate IS NULL, 0, swaps))"
     return (
         backwards.last_seen(timeline, later_rate="quote")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapmill.functions.amounts import magnitude, negate, size
-from swapmill.functions.times import period_number, utc_date
+from swapmill.functions.times import utc_date
 from swapmill.operators.enrich import with_labels
 from swapmill.operators.labels import MAX_PLAIN_CODE_BYTES, named_addresses
-from swapmill.operators.ordered import SLICE_SECONDS, Ordering
+from swapmill.operators.ordered import Ordering
 from swapmill.operators.ranking import number_rows, top_per_group, top_rows
 from swapmill.operators.swaps import SWAP_ORDER, two_sided, with_block_date
 from swapmill.scratch import lookup_table
@@ -58,8 +58,8 @@ def trader_positions(swaps: DataFrame) -> DataFrame:
 def realized_gains(swaps: DataFrame) -> DataFrame:
     """Per signer and pool, what the token0 both bought and sold cost and fetched in token1.
 
-    Matching first in, first out uses the first so many units of either side. Totals per slice of
-    time show where that quota runs out, so a busy signer's swaps are only ever sorted by slice.
+    Matching first in, first out uses the first so many units of either side. Totals per slice of a
+    range sort show where that quota runs out, so a busy signer's swaps are only ever sorted by slice.
     """
     book = ["origin", "pool_address"]
     lot = [*book, "buys", "slice"]
@@ -67,10 +67,11 @@ def realized_gains(swaps: DataFrame) -> DataFrame:
         *book,
         *SWAP_ORDER,
         F.expr("amount0 < 0 AS buys"),
-        period_number("block_time", SLICE_SECONDS).alias("slice"),
         magnitude("amount0").alias("units"),
         size("amount1").alias("price"),
     )
+    trades, in_side = Ordering.by_range(trades, [*book, "buys"], SWAP_ORDER)
+    trades = trades.withColumn("slice", in_side.slice_by)
     whole_book = Window.partitionBy(book)
     slices = trades.groupBy(lot).agg(F.sum("units").alias("slice_units"))
     slices = slices.withColumns(

@@ -14,12 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swapmill.functions.columns import ColumnLike, column
-from swapmill.functions.times import period_number
 from swapmill.scratch import checkpoint
 
-# Ten minutes of blocks make a slice, and a year makes some 53,000 slices per key.
-SLICE_SECONDS = 600
-
 # The number of log indexes or ticks in a slice. Real ones all fit into the slices next to 0.
 SLICE_POSITIONS = 1 << 20
 
@@ -38,11 +34,6 @@ class Ordering:
     slice_by: Column | None = None
     descending: bool = False
 
-    @classmethod
-    def by_time(cls, keys: Sequence[str], order: Sequence[str]) -> Ordering:
-        """An ordering whose first column is a timestamp."""
-        return cls(keys, order, period_number(order[0], SLICE_SECONDS))
-
     @classmethod
     def by_position(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
         """An ordering whose first column is an integer that tells a key's rows apart.

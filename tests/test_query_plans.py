@@ -134,6 +134,29 @@ def test_a_block_with_a_third_of_all_rows_is_spread_over_tasks(spark, tmp_path,
     assert min(spread) >= 3 and not result.where("block_number = 2000000").isEmpty()
 
 
+@pytest.mark.parametrize("query", [trading.round_trip_swaps, trading.signer_realized_gains])
+def test_one_signers_burst_within_a_moment_is_spread_over_tasks(spark, tmp_path, set_conf, monkeypatch, query):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draw, by_range, sizes = random.Random(6), Ordering.by_range, []
+    burst = {"origin": address_of(0), "block_time": swap(0)["block_time"]}
+
+    def trade(number: int) -> dict:
+        side = draw.choice([1, -1])
+        usual = swap(number, amount0=100 * side, amount1=-side * draw.randint(1, 99))
+        return usual | ({"origin": address_of(1 + number % 40)} if number % 3 else burst)
+
+    def watched(*arguments):
+        placed, ordering = by_range(*arguments)
+        sizes.extend(row["count"] for row in placed.groupBy("origin", ordering.slice_by).count().collect())
+        return placed, ordering
+
+    folder = write_dataset(tmp_path, raw_swaps=[trade(number) for number in range(900)])
+    monkeypatch.setattr(Ordering, "by_range", watched)
+    result = query(spark, folder)
+    assert_matches_sql(result, equivalent_sql(query.__name__), folder)
+    assert max(sizes) < 150 and not result.isEmpty()
+
+
 def test_event_parameters_are_parsed_once(data, plan_of):
     plan = plan_of(valid_swaps(FEED_SCOPE.select(data.pool_events)))
     assert (plan.count("from_json"), plan.count("RLIKE")) == (1, 3)
