@@ -39,7 +39,10 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(documents: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymise``. Every value comes back, though a date may gain or lose a leading zero."""
+    """Undo ``pseudonymise``, though a date may gain or lose a leading zero.
+
+    A stand-in is misread if, by chance, it makes another valid value with a number right next to it.
+    """
     return _rewrite(documents, Feistel(key, inverse=True))
 
 
@@ -70,11 +73,25 @@ def _rewrite_batches(batches: Iterable[pa.RecordBatch], cipher: Feistel) -> Iter
 def _replace(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     parts, spans, copied, growth = [], [], 0, 0
     for cue in _REST_OF_LINE_WITH_CUE.finditer(text):
-        for found in _FINDER.finditer(text, text.rfind("\n", 0, cue.start()) + 1, cue.end()):
-            stand_in = FORMATS[found.lastgroup].replace(found[0], cipher)
-            if stand_in is not None:
-                start = found.start() + growth
-                parts += [text[copied : found.start()], stand_in]
-                spans.append((found.lastgroup, start, start + len(stand_in)))
-                copied, growth = found.end(), growth + len(stand_in) - len(found[0])
+        for found, stand_in in _valid_values(text, text.rfind("\n", 0, cue.start()) + 1, cue.end(), cipher):
+            start = found.start() + growth
+            parts += [text[copied : found.start()], stand_in]
+            spans.append((found.lastgroup, start, start + len(stand_in)))
+            copied, growth = found.end(), growth + len(stand_in) - len(found[0])
     return "".join([*parts, text[copied:]]), spans
+
+
+def _valid_values(text: str, start: int, end: int, cipher: Feistel) -> Iterator[tuple[re.Match, str]]:
+    """The values between ``start`` and ``end``, each with its stand-in.
+
+    A match may be invalid only because it took in a number next to a value. So it is tried again
+    without its last groups, and then the search goes on inside it.
+    """
+    while found := _FINDER.search(text, start, end):
+        start = found.start() + 1
+        while found and (stand_in := FORMATS[found.lastgroup].replace(found[0], cipher)) is None:
+            last_gap = text.rfind(" ", *found.span())
+            found = _FINDER.match(text, found.start(), last_gap) if last_gap >= 0 else None
+        if found:
+            start = found.end()
+            yield found, stand_in

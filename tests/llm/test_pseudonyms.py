@@ -83,6 +83,16 @@ def test_only_the_key_gives_these_stand_ins_and_undoes_them(spark, replaced):
         Feistel(b"short")
 
 
+def test_a_number_next_to_a_value_does_not_hide_it(spark):
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    cases = [("paid 2023 {} twice", card), ("to {} 2024", account), ("{} EURO 50", account)]
+    cases += [("AB12 {}", card), ("666-45-6789 {}", "123-45-6789")]
+    alone = [stand_in for _, stand_in in stand_ins(spark, [value for _, value in cases])]
+    rows = enumerate(frame.format(value) for frame, value in cases)
+    expected = enumerate(frame.format(stand_in) for (frame, _), stand_in in zip(cases, alone, strict=True))
+    assert counted(pseudonymise(documents_of(spark, rows), KEY), "doc_id", "text") == Counter(expected)
+
+
 def test_odd_rows_and_look_alikes_stay_as_they_are(spark, odd_documents, no_documents):
     documents = odd_documents.unionByName(documents_of(spark, [(99, _LOOK_ALIKES)]), allowMissingColumns=True)
     expected = Counter((*row, 0) for row in [*ODD_ROWS, (99, _LOOK_ALIKES)])
