@@ -4,6 +4,9 @@ A rolling hash over the hashes of the last few lines decides where a chunk ends.
 at nothing further away, so a block is cut alike wherever it stands, and an inserted line disturbs
 only the chunks next to it. Chunk hashes merely nominate repeats: a chunk goes only if an earlier
 one has the same bytes.
+
+A line that the corpus has only once would spoil any chunk that it fell into. So the rolling hash
+runs over the *stretches* between such lines, and even a short block is found up to its edges.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapmill.llm import text
-from swapmill.llm.arrays import GOLDEN, Ragged, mix, run_bounds
+from swapmill.llm.arrays import GOLDEN, Ragged, changes, mix, run_bounds
 from swapmill.llm.runtime import (
     ROW_KEY,
     identified_texts,
@@ -39,7 +42,7 @@ class Chunking:
     """How texts are cut into chunks.
 
     The hash of the last ``window_lines`` lines proposes a cut after one line in ``cut_one_in``. It is
-    made unless another proposal or an end of the text is less than ``min_lines`` away; the defaults
+    made unless another proposal or an end of the stretch is less than ``min_lines`` away; the defaults
     give chunks of four lines on average. Only chunks of which ``min_lines`` lines have a word can be
     removed. Fewer ``fingerprint_bits`` nominate more chunks, but never change the result.
     """
@@ -51,8 +54,16 @@ class Chunking:
 
 
 def find_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every removable chunk, with its ``first_line`` (from 0), ``n_lines`` and ``fingerprint``."""
-    return with_row_key(identified_texts(documents)).mapInArrow(
+    """The removable chunks of all stretches, with ``first_line`` (from 0), ``n_lines`` and ``fingerprint``."""
+    texts = with_row_key(identified_texts(documents))
+    hashed = save(texts.mapInArrow(_hash_lines, "doc_id long, text_hash long, hashes array<long>"))
+    lines = hashed.select(*ROW_KEY, F.posexplode("hashes").alias("line", "hash"))
+    # Places are compared instead of counted, so that a repeated row does not repeat its lines.
+    place = F.xxhash64(*ROW_KEY, "line")
+    recurring = lines.groupBy("hash").agg((F.min(place) < F.max(place)).alias("recurs")).where("recurs")
+    in_stretches = lines.join(save_for_lookup(recurring.select("hash")), "hash")
+    listed = in_stretches.groupBy(ROW_KEY).agg(F.expr("sort_array(collect_set((line, hash))) AS lines"))
+    return listed.mapInArrow(
         partial(_cut, chunking=chunking),
         "doc_id long, text_hash long, first_line int, n_lines int, fingerprint long",
     )
@@ -83,9 +94,11 @@ def find_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking())
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_removed_chunks`` and ``n_removed_lines``.
 
-    The first copy of a chunk stays, so the corpus loses no line altogether. A text of any length is
-    used whole, and may end up empty. Null and empty texts and rows without an id are left as they
-    are. Rows equal in id and text count as one document, and each gets its result.
+    The first copy of a chunk stays, so the corpus loses no line altogether. A block without blank lines
+    that stands between unique lines goes whole from every later place where it does so again.
+
+    A text of any length is used whole, and may end up empty. Null and empty texts and rows without an
+    id are left as they are. Rows equal in id and text count as one document, and each gets its result.
     """
     rows, chunks = _with_removals(documents.select("doc_id", "text"), chunking)
     return rows.select(
@@ -140,30 +153,37 @@ def _remaining(whole: Column, chunks: Column) -> Column:
     return F.when(chunks.isNull(), whole).otherwise(_with_lines(whole, between_chunks))
 
 
-def _cut(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
+def _hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's line ``hashes``, whose last bit says whether the line has a word."""
     for rows, texts in text.text_slices(batches):
         lines = text.line_spans(texts)
-        hashes = text.span_hashes(texts, lines)
-        chunks = run_bounds(_opens_chunk(hashes, chunking))
-        filled = Ragged(text.has_word(lines, text.word_spans(texts)), chunks).sums()
-        removable = filled >= chunking.min_lines
-        firsts, ends = chunks[:-1][removable], chunks[1:][removable]
-        spans = text.Spans(lines.starts[firsts], lines.ends[ends - 1], firsts.searchsorted(lines.bounds))
-        fingerprints = text.span_hashes(texts, spans)
-        owners = fingerprints.rows
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(owners),
-                "text_hash": rows["text_hash"].take(owners),
-                "first_line": (firsts - lines.bounds[owners]).astype(np.int32),
-                "n_lines": (ends - firsts).astype(np.int32),
-                "fingerprint": (fingerprints.values >> 64 - chunking.fingerprint_bits).view(np.int64),
-            }
-        )
+        hashes = text.span_hashes(texts, lines).values << 1 | text.has_word(lines, text.word_spans(texts))
+        listed = Ragged(hashes.view(np.int64), lines.bounds).to_lists()
+        yield rows.drop_columns("text").append_column("hashes", listed)
+
+
+def _cut(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines, owners = batch["lines"].flatten(), batch["lines"].value_parent_indices().to_numpy()
+        numbers, hashes = lines.field("line").to_numpy(), lines.field("hash").to_numpy().view(np.uint64)
+        places = np.arange(len(lines))
+        stretches = Ragged(hashes, run_bounds(changes(owners) | changes(numbers - places)))
+        chunks = Ragged(hashes, run_bounds(_opens_chunk(stretches, chunking)))
+        firsts = chunks.bounds[:-1]
+        offsets = (places - firsts[chunks.rows]).astype(np.uint64)
+        fingerprints = np.add.reduceat(mix(hashes + offsets * GOLDEN), firsts)
+        found = {
+            "doc_id": batch["doc_id"].take(owners[firsts]),
+            "text_hash": batch["text_hash"].take(owners[firsts]),
+            "first_line": numbers[firsts],
+            "n_lines": chunks.sizes.astype(np.int32),
+            "fingerprint": (fingerprints >> 64 - chunking.fingerprint_bits).view(np.int64),
+        }
+        yield pa.record_batch(found).filter(np.add.reduceat(hashes & 1, firsts) >= chunking.min_lines)
 
 
 def _opens_chunk(lines: Ragged, chunking: Chunking) -> np.ndarray:
-    """Marks the first line of every chunk, given the hashes of the lines."""
+    """Marks the first line of every chunk, given the line hashes of each stretch."""
     rows = lines.rows
     before = np.arange(len(rows)) - lines.bounds[rows]
     rolling = np.zeros(len(rows), np.uint64)

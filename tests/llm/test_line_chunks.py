@@ -43,11 +43,30 @@ def test_a_block_is_found_at_any_shift_and_unique_lines_stay(spark):
     rows = [(shift, "\n".join([*lines[3:], block, *lines[:3]])) for shift, lines in own.items()]
     for row in remove_repeated_chunks(documents_of(spark, rows)).collect():
         assert set(own[row.doc_id]) <= set(row.text.split("\n"))
-        assert row.n_removed_lines >= 45 if row.doc_id else row.text == rows[0][1]
+        assert row.n_removed_lines == 60 if row.doc_id else row.text == rows[0][1]
 
 
-def test_chunks_tile_a_text_and_have_several_lines(spark):
-    chunks = sorted(counted(find_chunks(documents_of(spark, [(1, prose(1, 6000))])), "first_line", "n_lines"))
+def test_short_blocks_go_whole_and_single_lines_stay(spark):
+    def framed(doc_id: int, *middle: str) -> str:
+        return "\n".join([prose((doc_id, "head"), 12 * (1 + doc_id % 3)), *middle, prose((doc_id, "tail"), 9)])
+
+    sizes = {10 * size + copy: size for size in range(1, 9) for copy in range(3)}
+    rows = [(doc_id, framed(doc_id, prose(size, 12 * size))) for doc_id, size in sizes.items()]
+    rows += rows[::4]
+    expected = [(doc_id, framed(doc_id) if doc_id % 10 and sizes[doc_id] > 1 else text) for doc_id, text in rows]
+    assert counted(remove_repeated_chunks(documents_of(spark, rows)), "doc_id", "text") == Counter(expected)
+
+
+def test_cuts_fall_into_step_wherever_an_excerpt_starts(spark):
+    lines = prose("book", 200 * 12).split("\n")
+    rows = [(0, "\n".join(lines)), *((start, "\n".join(lines[start:][:100])) for start in range(1, 100, 7))]
+    removed = dict(counted(remove_repeated_chunks(documents_of(spark, rows)), "doc_id", "n_removed_lines").keys())
+    assert removed.pop(0) == 0 and min(removed.values()) >= 80
+
+
+def test_chunks_tile_a_repeated_text_and_have_several_lines(spark):
+    copies = documents_of(spark, [(1, prose(1, 6000)), (2, prose(1, 6000))])
+    chunks = sorted(counted(find_chunks(copies), "first_line", "n_lines"))
     assert [first for first, _ in chunks] + [500] == [0] + [first + count for first, count in chunks]
     assert min(count for _, count in chunks) == 2 and 100 < len(chunks) < 150
 
