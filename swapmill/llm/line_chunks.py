@@ -54,7 +54,7 @@ class Chunking:
 
 
 def find_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The removable chunks of all stretches, with ``first_line`` (from 0), ``n_lines`` and ``fingerprint``."""
+    """The stretches' removable chunks, with ``first_line`` (from 0), ``n_lines`` and ``fingerprint``."""
     texts = with_row_key(identified_texts(documents))
     hashed = save(texts.mapInArrow(_hash_lines, "doc_id long, text_hash long, hashes array<long>"))
     lines = hashed.select(*ROW_KEY, F.posexplode("hashes").alias("line", "hash"))

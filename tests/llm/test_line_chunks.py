@@ -48,19 +48,22 @@ def test_a_block_is_found_at_any_shift_and_unique_lines_stay(spark):
 
 def test_short_blocks_go_whole_and_single_lines_stay(spark):
     def framed(doc_id: int, *middle: str) -> str:
-        return "\n".join([prose((doc_id, "head"), 12 * (1 + doc_id % 3)), *middle, prose((doc_id, "tail"), 9)])
+        head, tail = prose((doc_id, "head"), 12 * (1 + doc_id % 3)), prose((doc_id, "tail"), 9)
+        return "\n".join([head, *middle, tail])
 
     sizes = {10 * size + copy: size for size in range(1, 9) for copy in range(3)}
     rows = [(doc_id, framed(doc_id, prose(size, 12 * size))) for doc_id, size in sizes.items()]
     rows += rows[::4]
-    expected = [(doc_id, framed(doc_id) if doc_id % 10 and sizes[doc_id] > 1 else text) for doc_id, text in rows]
+    later_blocks = {doc_id for doc_id, size in sizes.items() if doc_id % 10 and size > 1}
+    expected = [(doc_id, framed(doc_id) if doc_id in later_blocks else text) for doc_id, text in rows]
     assert counted(remove_repeated_chunks(documents_of(spark, rows)), "doc_id", "text") == Counter(expected)
 
 
 def test_cuts_fall_into_step_wherever_an_excerpt_starts(spark):
     lines = prose("book", 200 * 12).split("\n")
     rows = [(0, "\n".join(lines)), *((start, "\n".join(lines[start:][:100])) for start in range(1, 100, 7))]
-    removed = dict(counted(remove_repeated_chunks(documents_of(spark, rows)), "doc_id", "n_removed_lines").keys())
+    cleaned = remove_repeated_chunks(documents_of(spark, rows))
+    removed = {row.doc_id: row.n_removed_lines for row in cleaned.collect()}
     assert removed.pop(0) == 0 and min(removed.values()) >= 80
 
 

@@ -35,7 +35,8 @@ def test_every_listed_id_and_few_others_are_picked(spark, monkeypatch, max_pages
 def test_more_ids_than_bits_send_all_documents_to_the_join(spark, monkeypatch):
     monkeypatch.setattr(sieve, "MAX_PAGES", 1)
     documents = spark.range(50_000).toDF("doc_id")
-    assert [side.count() for side in sieve.sift(documents, documents.where("doc_id > 9"), 49_990)] == [50_000, 0]
+    picked, passed = sieve.sift(documents, documents.where("doc_id > 9"), 49_990)
+    assert (picked.count(), passed.count()) == (50_000, 0)
 
 
 @pytest.mark.parametrize("ids", [[], [7, 7, -(2**63), 99], [None, 8]])
