@@ -135,7 +135,7 @@ def test_a_block_with_a_third_of_all_rows_is_spread_over_tasks(spark, tmp_path,
 
 
 @pytest.mark.parametrize("query", [trading.round_trip_swaps, trading.signer_realized_gains])
-def test_one_signers_burst_within_a_moment_is_spread_over_tasks(spark, tmp_path, set_conf, monkeypatch, query):
+def test_a_burst_by_one_signer_is_spread_over_tasks(spark, tmp_path, set_conf, monkeypatch, query):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     draw, by_range, sizes = random.Random(6), Ordering.by_range, []
     burst = {"origin": address_of(0), "block_time": swap(0)["block_time"]}
