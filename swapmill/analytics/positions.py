@@ -6,11 +6,16 @@ never seen. Only funded positions are counted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swapmill.analytics.fee_attribution import tick_spacings
+from swapmill.functions.amounts import negate
 from swapmill.operators.ordered import Ordering
-from swapmill.operators.ranges import cells_covering, cells_holding
+from swapmill.operators.ranges import cells_covering, cells_holding, with_cell_bounds
+from swapmill.operators.ranking import number_stretches
 from swapmill.operators.swaps import with_block_date, with_decimals
 from swapmill.schemas import AMOUNT, LOG_KEY
 from swapmill.scratch import checkpoint, lookup_table
@@ -25,6 +30,7 @@ MAX_TICK = 887_272
 _CELL = ["pool_address", "level", "cell"]
 _PLACE = ["pool_address", *CHAIN_ORDER, "tick"]
 _POOL_DAY = ["pool_address", "block_date"]
+_STRETCH = ["stretch", "pool_address"]
 
 # A change comes before a swap with the same place on the chain.
 _EVENT_ORDER = [*CHAIN_ORDER, "is_swap"]
@@ -51,7 +57,8 @@ def reconcile_liquidity(changes: DataFrame, swaps: DataFrame) -> DataFrame:
         WHEN seen_liquidity = active_liquidity THEN 'equal'
         ELSE 'excess'
     END"""
-    return with_seen_liquidity(swaps, funded_changes(valid_changes(changes))).selectExpr(
+    reports = swaps.select(*_PLACE, "active_liquidity")
+    return with_seen_liquidity(reports, funded_changes(valid_changes(changes))).selectExpr(
         *LOG_KEY, "pool_address", "active_liquidity", "seen_liquidity", f"{verdict} AS verdict"
     )
 
@@ -103,14 +110,21 @@ def funded_changes(changes: DataFrame) -> DataFrame:
 def with_seen_liquidity(swaps: DataFrame, changes: DataFrame) -> DataFrame:
     """Add ``seen_liquidity``: the sum of the earlier ``changes`` whose range holds the swap's tick.
 
-    Swaps are never paired with positions. Both are filed under tick cells, and a swap adds up the
-    running sums of the few cells that it lies in.
+    Swaps are never paired with positions. Within a *stretch*, which ends at a pool's next change at
+    the latest, liquidity depends only on the tick. Its steps are found once per stretch, and a swap
+    adds up those up to its own tick. All columns of ``swaps`` are shuffled, so pass no spare ones.
     """
-    placed, in_cell = _filed_by_cell(changes.drop("provider"), swaps.select(*_PLACE))
-    summed = in_cell.running_sum(placed, held="coalesce(liquidity_delta, 0)").where("is_swap AND held <> 0")
-    seen = summed.groupBy(*LOG_KEY).agg(F.expr("sum(held) AS seen_liquidity"))
-    or_none = F.expr(f"CAST(coalesce(seen_liquidity, 0) AS {AMOUNT})")
-    return swaps.join(seen, list(LOG_KEY), "left").withColumn("seen_liquidity", or_none)
+    changes = changes.select("pool_address", *CHAIN_ORDER, "tick_lower", "tick_upper", "liquidity_delta")
+    events = _as_events(changes.where("liquidity_delta <> 0"), swaps)
+    changes, placed = number_stretches(events, ["pool_address", *_EVENT_ORDER], starts="NOT is_swap")
+    both = _as_events(_liquidity_steps(changes, placed), placed.select("stretch", *swaps.columns))
+    # At one tick, steps down come before steps up, so that no sum overflows on the way.
+    upwards = Ordering(_STRETCH, ["tick", "is_swap", "step"])
+    seen = upwards.running_sum(both, seen_liquidity="coalesce(step, 0)").where("is_swap")
+    if not _have_own_keys(swaps):
+        by_key = seen.groupBy(*LOG_KEY).agg(F.expr("sum(seen_liquidity) AS seen_liquidity"))
+        seen = swaps.join(by_key, list(LOG_KEY), "left")
+    return seen.selectExpr(*swaps.columns, f"CAST(coalesce(seen_liquidity, 0) AS {AMOUNT}) AS seen_liquidity")
 
 
 def accrued_fees(changes: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -120,7 +134,9 @@ def accrued_fees(changes: DataFrame, swaps: DataFrame) -> DataFrame:
     """
     yields = [f"{_fee_per_unit(side)} AS yield{side}" for side in (0, 1)]
     paying = checkpoint(swaps.where("seen_liquidity > 0").selectExpr(*_PLACE, *yields))
-    placed, in_cell = _filed_by_cell(changes, paying)
+    ranges = checkpoint(cells_covering(changes.drop("block_time"), "tick_lower", "tick_upper"))
+    in_use = lookup_table(ranges.select(_CELL).distinct())
+    placed, in_cell = _filed_by_cell(ranges, cells_holding(paying, "tick"), in_use, CHAIN_ORDER)
     later = in_cell.reversed().running_sum(placed, later0="coalesce(yield0, 0)", later1="coalesce(yield1, 0)")
     fees = [F.expr(f"greatest(sum(liquidity_delta * later{side}), 0) AS fees{side}") for side in (0, 1)]
     return later.where("NOT is_swap").groupBy(*POSITION_KEY).agg(*fees)
@@ -134,13 +150,54 @@ def last_events(changes: DataFrame, swaps: DataFrame, *keys: str) -> DataFrame:
     return with_block_date(events).groupBy(*keys).agg(F.max(F.struct(*_EVENT_ORDER, "tick")).alias("last"))
 
 
-def _filed_by_cell(changes: DataFrame, swaps: DataFrame) -> tuple[DataFrame, Ordering]:
-    """Changes under the cells that make up their range, swaps under those around their tick, in order."""
-    ranges = checkpoint(cells_covering(changes.drop("block_time"), "tick_lower", "tick_upper"))
-    in_use = lookup_table(ranges.select(_CELL).distinct())
-    points = cells_holding(swaps, "tick").join(in_use, _CELL, "left_semi")
-    both = ranges.unionByName(points, allowMissingColumns=True).drop("tick")
-    return Ordering.by_range(both.withColumn("is_swap", F.isnull("liquidity_delta")), _CELL, _EVENT_ORDER)
+def _as_events(changes: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Both in one table, told apart by ``is_swap``."""
+    changes, swaps = changes.selectExpr("*", "false AS is_swap"), swaps.selectExpr("*", "true AS is_swap")
+    return changes.unionByName(swaps, allowMissingColumns=True)
+
+
+def _have_own_keys(swaps: DataFrame) -> bool:
+    """Whether short hashes prove that no log key is null or repeated, which spares a sum by key."""
+    key = "IF(tx_hash IS NULL OR log_index IS NULL, NULL, xxhash64(tx_hash, log_index))"
+    return swaps.selectExpr(f"count(DISTINCT {key}) = count(*)").first()[0]
+
+
+def _liquidity_steps(changes: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Per stretch, the ``step`` by which liquidity rises or falls at each ``tick`` around its swaps.
+
+    Every cell that a swap lies in steps up by its running sum where it starts, and down again
+    where it ends. Cells count in units of the pool's tick spacing, so that a range needs few.
+    """
+    # Spacings are handed out by stretch, as a join by pool would give a busy pool to one task.
+    stretches = changes.select(_STRETCH).union(swaps.select(_STRETCH)).distinct()
+    spacings = checkpoint(stretches.join(checkpoint(tick_spacings(changes)), "pool_address"))
+    bounds = ["tick_lower DIV spacing AS low", "tick_upper DIV spacing AS high"]
+    spans = changes.join(spacings, _STRETCH).selectExpr(*_STRETCH, *bounds, "liquidity_delta")
+    ticks = swaps.join(spacings, _STRETCH).selectExpr(*_STRETCH, "spacing", "floor(tick / spacing) AS tick")
+
+    # A stretch is filed under a cell just once, by the lowest of its ticks in that cell.
+    ticks = Ordering(_STRETCH, ["tick"]).previous(ticks, below="tick").where("tick IS DISTINCT FROM below")
+    around = with_cell_bounds(cells_holding(ticks, "tick"), "low", "high")
+    points = checkpoint(around.where("below IS NULL OR below < low").select(*_CELL, "stretch", "spacing"))
+    ranges = checkpoint(cells_covering(spans, "low", "high").drop("low", "high"))
+    kinds = _as_events(ranges, points).groupBy(_CELL).agg(F.expr("min(is_swap) < max(is_swap) AS has_both"))
+    in_use = lookup_table(kinds.where("has_both").select(_CELL))
+
+    placed, in_cell = _filed_by_cell(ranges.join(in_use, _CELL, "left_semi"), points, in_use, ["stretch"])
+    summed = in_cell.running_sum(placed, held="coalesce(liquidity_delta, 0)").where("is_swap AND held <> 0")
+    cells = with_cell_bounds(summed, "low", "high").withColumn("reversed", negate("held"))
+    return cells.selectExpr(
+        *_STRETCH, "stack(2, int(low * spacing), held, int(high * spacing), reversed) AS (tick, step)"
+    )
+
+
+def _filed_by_cell(
+    ranges: DataFrame, points: DataFrame, in_use: DataFrame, order: Sequence[str]
+) -> tuple[DataFrame, Ordering]:
+    """The cells that make up the changes' ranges, and those ``in_use`` around the swaps' ticks, in order."""
+    both = ranges.unionByName(points.join(in_use, _CELL, "left_semi"), allowMissingColumns=True).drop("tick")
+    both = both.withColumn("is_swap", F.isnull("liquidity_delta"))
+    return Ordering.by_range(both, _CELL, [*order, "is_swap"])
 
 
 def _fee_per_unit(side: int) -> str:

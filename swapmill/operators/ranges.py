@@ -37,3 +37,12 @@ def cells_holding(points: DataFrame, point: str) -> DataFrame:
     """One row per ``level`` with the ``cell`` in which each point lies."""
     levels = points.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
     return levels.selectExpr("*", f"shiftright(CAST({point} AS bigint), {_BITS} * level) AS cell")
+
+
+def with_cell_bounds(cells: DataFrame, lower: str, upper: str) -> DataFrame:
+    """Add the range that each ``level`` and ``cell`` stand for, from ``lower`` up to ``upper``."""
+    return cells.selectExpr(
+        "*",
+        f"shiftleft(cell, {_BITS} * level) AS {lower}",
+        f"shiftleft(cell + 1, {_BITS} * level) AS {upper}",
+    )

@@ -19,6 +19,9 @@ TASK_ROWS = 250_000
 _SKETCH_ACCURACY = 2000
 _BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
 
+# ``monotonically_increasing_id`` counts a partition's rows from this many times its index.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def top_rows(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``place``. A leading minus sorts descending."""
@@ -55,6 +58,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return numbered.selectExpr(*rows.columns, "_row + _shift AS place")
 
 
+def number_stretches(rows: DataFrame, order: Sequence[str], starts: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet ``starts``, never null, and the other rows, each with its ``stretch``.
+
+    Along ``order``, the number rises at every row that meets ``starts``. It also rises at every
+    partition of the range sort, so no stretch outgrows a task and no further shuffle is needed.
+    """
+    row = "monotonically_increasing_id()"
+    placed = checkpoint(rows.orderBy(*order).selectExpr("*", f"{row} AS _row"))
+    starting = placed.where(starts).selectExpr(*rows.columns, f"{row} + 1 AS stretch")
+    # A row's position among all rows, less that among the others, counts the starts before it.
+    stretch = f"_row - {row} % {_IDS_PER_PARTITION} AS stretch"
+    return starting, placed.where(f"NOT ({starts})").selectExpr(*rows.columns, stretch)
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
