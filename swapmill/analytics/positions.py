pool_value_locked: work out fees before swaps are shuffled

Symptom: pool_value_locked shuffled 298 MB for 24 MB of input.
Evidence: 228 MB came from the per-swap cell lookup that the previous commit replaced; swaps also went through a 39 MB shuffle with their timestamp, fee rate and three 38-digit numbers, although daily fees need only a date and three doubles.
Fix: Reduce each swap to its day, its two fees and the reported liquidity as doubles before the liquidity lookup, with the same arithmetic in the same order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 467 s, shuffle 3.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.69 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 2588 -> 1133 s, shuffle 36.69 -> 4.20 GB, spill 0.09 -> 0.00 GB, read 2.84 -> 4.11 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 542 -> 593 s, shuffle 3.75 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.69 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 470 -> 151 MB.

@@ -76,7 +76,7 @@ def value_locked(
     funded, closes = checkpoint(funded_changes(changes)), lookup_table(_daily_closes(changes, swaps))
     days = (
         closes.join(_holdings(funded, closes), _POOL_DAY, "left")
-        .join(_daily_fees(with_seen_liquidity(swaps, funded)), _POOL_DAY, "left")
+        .join(_daily_fees(swaps, funded), _POOL_DAY, "left")
         .fillna(0, ["positions", "locked0", "locked1", "fees0", "fees1"])
         .join(pools.select("pool_address", "token0", "token1"), "pool_address")
     )
@@ -132,7 +132,7 @@ def accrued_fees(changes: DataFrame, swaps: DataFrame) -> DataFrame:
 
     Summing backwards in time gives what a unit of liquidity that was added or removed went on to earn.
     """
-    yields = [f"{_fee_per_unit(side)} AS yield{side}" for side in (0, 1)]
+    yields = [f"{_fee_per_unit(_fee_charged(side))} AS yield{side}" for side in (0, 1)]
     paying = checkpoint(swaps.where("seen_liquidity > 0").selectExpr(*_PLACE, *yields))
     ranges = checkpoint(cells_covering(changes.drop("block_time"), "tick_lower", "tick_upper"))
     in_use = lookup_table(ranges.select(_CELL).distinct())
@@ -200,14 +200,17 @@ def _filed_by_cell(
     return Ordering.by_range(both, _CELL, [*order, "is_swap"])
 
 
-def _fee_per_unit(side: int) -> str:
-    """SQL for what a swap pays a unit of liquidity in one token; null if its fee is unknown.
+def _fee_charged(side: int) -> str:
+    """SQL for a swap's fee in one token, which is ``fee_ppm`` of what is paid in; null if unknown."""
+    return f"double(greatest(amount{side}, 0)) * fee_ppm / 1e6"
 
-    It charges ``fee_ppm`` of what is paid in. That is shared by the reported liquidity, or by the
-    seen one if less or none is reported.
+
+def _fee_per_unit(fee: str) -> str:
+    """SQL for what a unit of liquidity gets of a swap's ``fee``.
+
+    It is shared by the reported liquidity, or by the seen one if less or none is reported.
     """
-    sharing = "double(greatest(seen_liquidity, active_liquidity))"
-    return f"double(greatest(amount{side}, 0)) * fee_ppm / 1e6 / {sharing}"
+    return f"{fee} / double(greatest(seen_liquidity, active_liquidity))"
 
 
 def _daily_closes(changes: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -249,10 +252,19 @@ def _holdings(funded: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
-def _daily_fees(swaps: DataFrame) -> DataFrame:
-    """Per pool and day, the base units that its swaps pay to the funded positions."""
-    fees = [F.expr(f"sum(seen_liquidity * ({_fee_per_unit(side)})) AS fees{side}") for side in (0, 1)]
-    return with_block_date(swaps.where("seen_liquidity > 0")).groupBy(_POOL_DAY).agg(*fees)
+def _daily_fees(swaps: DataFrame, funded: DataFrame) -> DataFrame:
+    """Per pool and day, the base units that its swaps pay to the funded positions.
+
+    Swaps are cut down to their day and the doubles that fees are made of before they are shuffled.
+    """
+    charged = with_block_date(swaps).selectExpr(
+        *_PLACE,
+        "block_date",
+        "double(active_liquidity) AS active_liquidity",
+        *[f"{_fee_charged(side)} AS fees{side}" for side in (0, 1)],
+    )
+    fees = [F.expr(f"sum(seen_liquidity * ({_fee_per_unit(fee)})) AS {fee}") for fee in ("fees0", "fees1")]
+    return with_seen_liquidity(charged, funded).where("seen_liquidity > 0").groupBy(_POOL_DAY).agg(*fees)
 
 
 def _with_last_unit_price(

@@ -4,11 +4,13 @@ import random
 
 import pytest
 
+from swapmill.analytics import positions
 from swapmill.operators.ordered import Ordering
-from swapmill.queries.liquidity import position_returns, reconcile_liquidity
+from swapmill.queries.liquidity import pool_value_locked, position_returns, reconcile_liquidity
 from swapmill.queries.sql import equivalent_sql
+from swapmill.schemas import AMOUNT
 from tests.compare import assert_matches_sql
-from tests.rows import address_of, hash_of, swap, tuples, write_dataset
+from tests.rows import address_of, at, hash_of, pool, swap, tuples, write_dataset
 
 
 def change(tx, block, lower, upper, delta, **values):
@@ -99,3 +101,35 @@ def test_a_position_that_no_swap_reaches_keeps_its_liquidity_and_earns_nothing(s
         tmp_path, liquidity_changes=[change("deposit", 1, -60, 60, 7)], swap_states=[state("outside", 2, 600)]
     )
     assert tuples(position_returns(spark, folder), "liquidity", "fees0", "fees1") == [("7", 0.0, 0.0)]
+
+
+def test_daily_fees_shuffle_no_exact_amounts_and_cope_with_odd_rows(spark, tmp_path, monkeypatch):
+    with_seen_liquidity, types, tokens = positions.with_seen_liquidity, [], ("T0", "T1")
+
+    def watched(swaps, changes):
+        types.extend(kind for _, kind in swaps.dtypes)
+        return with_seen_liquidity(swaps, changes)
+
+    folder = write_dataset(
+        tmp_path,
+        liquidity_changes=[change("twice", 1, -60, 60, 7)] * 2,
+        swap_states=[
+            state("usual", 2, 0, active_liquidity=70),
+            state("less reported", 3, 0),
+            state("none reported", 4, 0, active_liquidity=None),
+            state("no fee", 5, 0, fee_ppm=None, block_time=at("11 00:00")),
+            state("both paid in", 6, 0, amount1=50, block_time=at("13 23:59")),
+            state("huge", 7, 0, amount0=10**37 + 1, active_liquidity=10**37 + 3, block_time=at("14 00:00")),
+            state("out of range", 8, 60, block_time=at("15 00:00")),
+            state("unlisted", 9, 0, pool_address=hash_of("unlisted")),
+        ],
+        pools=[pool("hooked")],
+        tokens=[{"address": address_of(name), "decimals": 0} for name in tokens],
+        token_prices=[
+            {"price_date": at("10 00").date(), "token_address": address_of(name), "price_usd": 2}
+            for name in tokens
+        ],
+    )
+    monkeypatch.setattr(positions, "with_seen_liquidity", watched)
+    assert_matches_sql(pool_value_locked(spark, folder), equivalent_sql("pool_value_locked"), folder)
+    assert types and not {AMOUNT, "timestamp"} & set(types)
