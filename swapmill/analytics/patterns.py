sandwiched_swaps: number only the swaps near a reversal

Symptom: sandwiched_swaps wrote 188 MB and read 194 MB of shuffle for 26 MB of input.
Evidence: Nearly all 397,000 swaps went through five wide shuffles (24, 23, 31, 43 and 45 MB) to be numbered and paired, although only 11,000 belong to a signer who trades both ways in a block and pool.
Fix: After one shuffle by block, keep only the swaps from the first to the last one of such signers; blocks with more than a task's share of the rows skip this filter and are sliced as before.
Effect: at 1 GB of input CPU 320 -> 249 s, shuffle 1.92 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.28 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 829 -> 440 s, shuffle 11.45 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 1122 -> 1039 s, shuffle 3.69 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 117 -> 75 MB.

@@ -15,6 +15,7 @@ from swapmill.operators.swaps import (
     with_block_date,
     with_usd_value,
 )
+from swapmill.scratch import checkpoint, checkpoint_and_measure
 
 
 def cyclic_arbitrage(swaps: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def sandwiched_swaps(swaps: DataFrame) -> DataFrame:
     """
     venue, order = ["block_number", "pool_address"], ["log_index", "tx_hash"]
     legs = two_sided(swaps).selectExpr(*venue, *order, "origin", "amount0 < 0 AS buys")
+    legs = checkpoint(_near_reversals(legs, _crowded_blocks(swaps)))
     legs, in_venue = Ordering.by_range(legs, venue, order)
     counted = in_venue.running_sum(legs, buys_seen="int(buys)", sales_seen="int(NOT buys)")
     numbered = counted.withColumns(
@@ -111,3 +113,33 @@ def round_trip_swaps(swaps: DataFrame, max_seconds: int = HOUR_SECONDS) -> DataF
         held_seconds.alias("held_seconds"),
         F.expr("amount1 + next.amount1 AS net_amount1"),
     )
+
+
+def _crowded_blocks(swaps: DataFrame) -> list[int]:
+    """The blocks with more than one task's share of the swaps. There are fewer of them than tasks."""
+    tasks = int(swaps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = swaps.where("block_number IS NOT NULL").groupBy("block_number").count()
+    sizes, total = checkpoint_and_measure(sizes, F.expr("coalesce(sum(count), 0)"))
+    return [block for block, _ in sizes.where(F.col("count") > total / tasks).collect()]
+
+
+def _near_reversals(legs: DataFrame, crowded_blocks: list[int]) -> DataFrame:
+    """Per block and pool, the swaps from the first to the last one of any signer who trades both ways.
+
+    No other swap can be a front, a back or a victim. Each block is sifted by a single task, so the
+    ``crowded_blocks`` are passed on whole instead.
+    """
+    venue = ["block_number", "pool_address"]
+    in_venue, of_signer = Window.partitionBy(*venue), Window.partitionBy(*venue, "origin")
+    crowded = F.col("block_number").isin(crowded_blocks)
+    both_ways = F.col("origin").isNotNull() & (F.min("buys").over(of_signer) != F.max("buys").over(of_signer))
+    inside = F.col("log_index").between(F.min("bound").over(in_venue), F.max("bound").over(in_venue))
+    sifted = (
+        legs.dropna(subset=venue)
+        .where(~crowded)
+        .repartition("block_number")
+        .withColumn("bound", F.when(both_ways, F.col("log_index")))
+        .withColumn("inside", inside)
+        .where("inside")
+    )
+    return sifted.select(*legs.columns).union(legs.where(crowded))
